@@ -58,7 +58,8 @@ def trim_to_length(df: DataFrame, length: Column, sensors=SENSORS) -> DataFrame:
 
 
 def trim_cycles(cycles: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
-                over_all_sensors: bool = False, key: str = KEY) -> DataFrame:
+                over_all_sensors: bool = False, key: str = KEY,
+                dedupe: bool = True) -> DataFrame:
     """The trim job: cut every series to the stage-wide common length.
 
     The length is the shortest anchor series, or the shortest of all series
@@ -66,7 +67,7 @@ def trim_cycles(cycles: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
     trimming twice changes nothing.
     """
     m = common_length_column(cycles, sensors if over_all_sensors else (anchor,))
-    out = trim_to_length(dedupe_cycles(cycles, key), m, sensors)
+    out = trim_to_length(dedupe_cycles(cycles, key) if dedupe else cycles, m, sensors)
     return out.select(key, "fault_class", "individual", *sensors, "kind")
 
 

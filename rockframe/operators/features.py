@@ -32,6 +32,11 @@ def feature_names(sensors=SENSORS) -> list[str]:
     return cols
 
 
+def feature_table_columns(key: str = KEY, sensors=SENSORS) -> list[str]:
+    """Column order of the feature table."""
+    return [key, "fault_class", "individual", *sensors, *feature_names(sensors)]
+
+
 def _summary_col(s: str) -> str:
     return f"__{s}_summary"
 
@@ -114,9 +119,7 @@ def feature_table(cycles: DataFrame, key: str = KEY, sensors=SENSORS,
     base = base.select(
         key, label_to_class("fault_class").alias("fault_class"), "individual", *sensors
     )
-    return add_features(base, sensors, anchor).select(
-        key, "fault_class", "individual", *sensors, *feature_names(sensors)
-    )
+    return add_features(base, sensors, anchor).select(*feature_table_columns(key, sensors))
 
 
 def feature_values(cycles: DataFrame, columns: list[str], extra=(), key: str = KEY,

@@ -58,9 +58,9 @@ def align_sensors(raw: DataFrame, sensors=SENSORS, anchor: str = ANCHOR) -> Data
     others = [s for s in sensors if s != anchor]
     return aligned.select(
         *LINE_KEY,
-        *[F.col(f"has_{o}") == True for o in others],  # noqa: E712
+        *[F.coalesce(F.col(f"has_{o}"), F.lit(False)).alias(f"has_{o}") for o in others],
         *[F.col(f"{s}_label") for s in sensors],
-    ).toDF(*LINE_KEY, *[f"has_{o}" for o in others], *[f"{s}_label" for s in sensors])
+    )
 
 
 def label_conflicts(raw: DataFrame) -> DataFrame:
@@ -262,13 +262,12 @@ def late_deliveries(raw: DataFrame, late_after_s: int = 24 * 3600) -> DataFrame:
     )
     keyed = with_file_keys(arrival)
     first = F.min("arrived").over(Window.partitionBy(*GROUP))
-    delay = F.floor(
-        (F.unix_micros(F.col("arrived")) - F.unix_micros(F.col("__first"))) / 1_000_000
-    ).cast("long")
+    delay_us = F.unix_micros(F.col("arrived")) - F.unix_micros(F.col("__first"))
     return (
         keyed.withColumn("__first", first)
-        .withColumn("delay_s", delay)
-        .where(F.col("delay_s") > late_after_s)
+        .withColumn("__delay_us", delay_us)
+        .where(F.col("__delay_us") > F.lit(late_after_s).cast("long") * 1_000_000)
+        .withColumn("delay_s", F.floor(F.col("__delay_us") / 1_000_000).cast("long"))
         .select("file_path", *GROUP, "sensor", "delay_s")
     )
 
