@@ -289,3 +289,231 @@ def approx_sample_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
         F.col("q")[1].cast("float").alias("p50"),
         F.col("q")[2].cast("float").alias("p99"),
     )
+
+
+# DuckDB statements of the same results over views named after the tables,
+# used by the tests as independent oracles.
+
+
+def _class_sql(label: str) -> str:
+    """The integer class of a raw label, as :func:`label_to_class` reads it."""
+    t = f"regexp_replace({label}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+(\\.[0-9]+)?$') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?[0-9]+)', 1) AS INTEGER) END")
+
+
+_DISTINCT = "c AS (SELECT DISTINCT * FROM drill_cycles)"
+
+DEDUPE_CYCLES_SQL = "SELECT DISTINCT * FROM drill_cycles"
+
+LENGTH_PROFILE_SQL = f"""
+WITH {_DISTINCT}
+SELECT count(*) AS cycles,
+  min(len(pdmp))::INT AS pdmp_min, max(len(pdmp))::INT AS pdmp_max,
+  min(len(pin))::INT AS pin_min, max(len(pin))::INT AS pin_max,
+  min(len(po))::INT AS po_min, max(len(po))::INT AS po_max
+FROM c
+"""
+
+INDIVIDUAL_LENGTH_PROFILE_SQL = f"""
+WITH {_DISTINCT}
+SELECT individual, count(*) AS cycles,
+  min(len(pdmp))::INT AS pdmp_min, max(len(pdmp))::INT AS pdmp_max,
+  avg(len(pdmp)) AS pdmp_mean,
+  count(*) FILTER (WHERE pin IS NULL OR po IS NULL OR len(pin) <> len(pdmp)
+                   OR len(po) <> len(pdmp)) AS mismatched
+FROM c GROUP BY individual
+"""
+
+COMMON_LENGTH_SQL = "SELECT min(len(pdmp))::INT AS common_length FROM drill_cycles"
+
+PROBE_SERIES_LENGTH_SQL = """
+SELECT cycle_id, len(pdmp)::INT AS series_length
+FROM drill_cycles ORDER BY cycle_id LIMIT 1
+"""
+
+CYCLE_LENGTH_HISTOGRAM_SQL = f"""
+WITH {_DISTINCT},
+l AS (
+  SELECT 'pdmp' AS sensor, len(pdmp)::INT AS length FROM c
+  UNION ALL SELECT 'pin', len(pin)::INT FROM c
+  UNION ALL SELECT 'po', len(po)::INT FROM c)
+SELECT sensor, length, count(*) AS cycles FROM l GROUP BY sensor, length
+"""
+
+LABEL_CAST_SQL = f"""
+SELECT DISTINCT cycle_id, fault_class, {_class_sql('fault_class')} AS class_id
+FROM drill_cycles
+"""
+
+UNKNOWN_LABELS_SQL = f"""
+WITH c AS (SELECT DISTINCT cycle_id, fault_class, {_class_sql('fault_class')} AS class_id
+           FROM drill_cycles)
+SELECT fault_class, count(*) AS cycles FROM c
+WHERE class_id IS NULL OR class_id NOT IN (SELECT fault_class FROM fault_codes)
+GROUP BY fault_class
+"""
+
+CYCLE_QUALITY_REPORT_SQL = f"""
+WITH {_DISTINCT},
+f AS (
+  SELECT *,
+    list_bool_or(list_transform(coalesce(pdmp, []) || coalesce(pin, []) || coalesce(po, []),
+                                lambda x: isnan(x))) AS nan_any
+  FROM c)
+SELECT cycle_id, len(pdmp)::INT AS pdmp_len, len(pin)::INT AS pin_len, len(po)::INT AS po_len,
+  ((pdmp IS NULL)::INT + (pin IS NULL)::INT + (po IS NULL)::INT)::INT AS null_sensors,
+  coalesce(len(pin) <> len(pdmp), false) OR coalesce(len(po) <> len(pdmp), false)
+    AS length_mismatch,
+  coalesce(nan_any, false) AS has_nan,
+  (""" + " + ".join(
+    f"coalesce(len({s}) > 0 AND list_min({s}) = list_max({s}) AND NOT isnan(list_max({s})), "
+    f"false)::INT" for s in SENSORS) + """)::INT AS constant_sensors
+FROM f
+"""
+
+COUNT_CYCLES_SQL = """
+SELECT count(*) AS n_rows, count(DISTINCT cycle_id) AS cycles,
+  count(DISTINCT cycle_id) AS trimmed_cycles, true AS same
+FROM drill_cycles
+"""
+
+UNITS_WITHOUT_CYCLES_SQL = """
+WITH s AS (SELECT individual, count(DISTINCT cycle_id) AS cycles FROM drill_cycles
+           GROUP BY individual)
+SELECT individual, 'register' AS side, 0::BIGINT AS cycles FROM drill_units
+WHERE individual NOT IN (SELECT individual FROM s WHERE individual IS NOT NULL)
+UNION ALL
+SELECT individual, 'stage', cycles FROM s
+WHERE individual IS NULL OR individual NOT IN (SELECT individual FROM drill_units)
+"""
+
+SENSOR_COVERAGE_BY_UNIT_SQL = f"""
+WITH {_DISTINCT}
+SELECT individual, individual IN (SELECT individual FROM drill_units) AS registered,
+  count(*) AS cycles,
+""" + ",\n".join(
+    f"""  count(*) FILTER (WHERE {o} IS NULL) AS {o}_missing,
+  count(*) FILTER (WHERE len({o}) = 0) AS {o}_empty,
+  count(*) FILTER (WHERE len({o}) > 0 AND len({o}) <> len(pdmp)) AS {o}_mismatched"""
+    for o in ("pin", "po")
+) + "\nFROM c GROUP BY individual"
+
+_TRIMMED = f"""
+{_DISTINCT},
+m AS (SELECT min(len(pdmp)) AS m FROM drill_cycles),
+t AS (SELECT c.*, pdmp[1:m.m] AS tp FROM c, m),
+w AS (
+  SELECT *, len(tp) AS n,
+    CASE WHEN len(tp) - 150 < 0 THEN 0 ELSE len(tp) - 150 END AS tlo
+  FROM t),
+v AS (
+  SELECT *, list_avg(tp[1:150]) AS head, list_avg(tp[tlo + 1:n]) AS tail,
+    list_avg(tp[1:571]) AS mu,
+    len(tp[1:571]) > 0 AND list_min(tp[1:571]) = list_max(tp[1:571])
+      AND NOT isnan(list_max(tp[1:571])) AS constant
+  FROM w)
+"""
+
+CLASS_FEATURE_SUMMARY_SQL = "WITH " + _TRIMMED + f"""
+SELECT {_class_sql('fault_class')} AS class_id, count(*) AS cycles,
+  avg(head) AS avg_head, avg(tail) AS avg_tail, avg(head - tail) AS avg_drift,
+  avg(CASE WHEN constant THEN 0.0
+           ELSE list_avg(list_transform(tp[1:571], lambda x: (x - mu) ^ 2)) END) AS avg_variance
+FROM v GROUP BY 1
+"""
+
+_UNTRIMMED_MOMENTS = f"""
+{_DISTINCT},
+v AS (
+  SELECT *, pdmp[1:571] AS w, list_avg(pdmp[1:571]) AS mu,
+    len(pdmp[1:571]) > 0 AND list_min(pdmp[1:571]) = list_max(pdmp[1:571])
+      AND NOT isnan(list_max(pdmp[1:571])) AS constant,
+    CASE WHEN len(pdmp) > 0
+         THEN list_reduce(pdmp, lambda a, x: a + x, 0::FLOAT)::DOUBLE / len(pdmp) END AS total
+  FROM c),
+mo AS (
+  SELECT *,
+    CASE WHEN constant THEN 0.0 ELSE list_avg(list_transform(w, lambda x: (x - mu) ^ 2)) END AS m2,
+    CASE WHEN constant THEN 0.0 ELSE list_avg(list_transform(w, lambda x: (x - mu) ^ 3)) END AS m3,
+    CASE WHEN constant THEN 0.0 ELSE list_avg(list_transform(w, lambda x: (x - mu) ^ 4)) END AS m4
+  FROM v)
+"""
+
+INDIVIDUAL_FEATURE_SUMMARY_SQL = "WITH " + _UNTRIMMED_MOMENTS + """
+SELECT individual, count(*) AS cycles, avg(total) AS avg_total, avg(m2) AS avg_variance,
+  avg(CASE WHEN NOT constant THEN m3 / m2 ^ 1.5 END) AS avg_skew,
+  avg(CASE WHEN NOT constant THEN m4 / (m2 * m2) - 3 END) AS avg_kurtosis
+FROM mo GROUP BY individual
+"""
+
+KIND_COMPARISON_SQL = "WITH " + _UNTRIMMED_MOMENTS + """,
+k AS (
+  SELECT individual,
+    count(*) FILTER (WHERE kind = 'data') AS data_cycles,
+    count(*) FILTER (WHERE kind = 'ref') AS ref_cycles,
+    avg(total) FILTER (WHERE kind = 'data') AS data_avg_total,
+    avg(total) FILTER (WHERE kind = 'ref') AS ref_avg_total,
+    avg(m2) FILTER (WHERE kind = 'data') AS data_avg_variance,
+    avg(m2) FILTER (WHERE kind = 'ref') AS ref_avg_variance
+  FROM mo GROUP BY individual)
+SELECT *, data_avg_variance - ref_avg_variance AS variance_gap FROM k
+WHERE data_cycles > 0 AND ref_cycles > 0
+"""
+
+FAULT_CLASS_COUNTS_SQL = f"""
+WITH c AS (SELECT DISTINCT cycle_id, kind, {_class_sql('fault_class')} AS class_id
+           FROM drill_cycles),
+g AS (SELECT class_id, kind, count(*) AS cycles FROM c GROUP BY class_id, kind)
+SELECT g.class_id, g.kind, f.code, g.cycles,
+  g.cycles / sum(g.cycles) OVER (PARTITION BY g.kind) AS share
+FROM g LEFT JOIN fault_codes f ON f.fault_class = g.class_id
+"""
+
+SITE_FAULT_RATES_SQL = f"""
+WITH c AS (SELECT DISTINCT cycle_id, individual, {_class_sql('fault_class')} AS class_id
+           FROM drill_cycles),
+g AS (
+  SELECT lower(trim(u.site)) AS site, c.class_id, count(*) AS cycles
+  FROM c LEFT JOIN drill_units u ON u.individual = c.individual
+  GROUP BY 1, 2)
+SELECT site, class_id, cycles, cycles / sum(cycles) OVER (PARTITION BY site) AS share FROM g
+"""
+
+CLASS_MEAN_WAVEFORM_SQL = f"""
+WITH c AS (SELECT DISTINCT cycle_id, fault_class, pdmp FROM drill_cycles),
+m AS (SELECT min(len(pdmp)) AS m FROM drill_cycles),
+s AS (
+  SELECT {_class_sql('fault_class')} AS class_id,
+    (generate_subscripts(pdmp[1:m.m], 1) - 1)::INT AS pos, unnest(pdmp[1:m.m]) AS v
+  FROM c, m)
+SELECT class_id, pos, count(*) AS cycles, avg(v::DOUBLE) AS mean_value FROM s
+GROUP BY class_id, pos
+"""
+
+CLASS_FEATURE_HISTOGRAM_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT cycle_id, {_class_sql('fault_class')} AS class_id,
+    CASE WHEN len(pdmp) > 0
+         THEN list_reduce(pdmp, lambda a, x: a + x, 0::FLOAT)::DOUBLE / len(pdmp) END AS v
+  FROM drill_cycles),
+g AS (
+  SELECT class_id, floor(v) AS bin_lo, count(*) AS cycles FROM c
+  WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY 1, 2)
+SELECT class_id, bin_lo, cycles, cycles / sum(cycles) OVER (PARTITION BY class_id) AS share
+FROM g
+"""
+
+
+def _trim_sql(length: str) -> str:
+    return f"""
+WITH {_DISTINCT}, m AS ({length})
+SELECT cycle_id, fault_class, individual,
+  pdmp[1:m.m] AS pdmp, pin[1:m.m] AS pin, po[1:m.m] AS po, kind
+FROM c, m
+"""
+
+
+TRIM_CYCLES_SQL = _trim_sql("SELECT min(len(pdmp)) AS m FROM drill_cycles")
+TRIM_CYCLES_ALL_SENSORS_SQL = _trim_sql(
+    "SELECT least(min(len(pdmp)), min(len(pin)), min(len(po))) AS m FROM drill_cycles")
