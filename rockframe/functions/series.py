@@ -1,7 +1,13 @@
 """Column functions on one sensor series (an ``array<float>`` column).
 
 Everything here is a native Spark expression: slices and folds run inside the
-JVM, row by row, with no Python worker and no shuffle.
+JVM, row by row, with no Python worker and no shuffle. Folds are written as
+Spark SQL higher-order functions and parsed once with ``F.expr``: a deep fold
+built call by call through the Column API costs seconds of driver time per
+column, the same fold as SQL text costs one parse.
+
+Series are passed by column name. Window bounds are Python ints or Spark SQL
+expressions given as text (for example ``"array_size(pdmp) - 150"``).
 """
 
 from __future__ import annotations
@@ -10,14 +16,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Bound = int | str
 
 
 def col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _lit(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v)
+def ident(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def series_length(x: ColumnOrName) -> Column:
@@ -25,57 +33,59 @@ def series_length(x: ColumnOrName) -> Column:
     return F.array_size(col(x))
 
 
-def window_bounds(n: Column, a, b) -> tuple[Column, Column]:
-    """0-based half-open bounds ``[a, b)`` resolved like a Python slice.
-
-    A negative bound counts from the end and is floored at 0; every bound is
-    capped at the length ``n``. Returns ``(lo, hi)``; the window is empty when
-    ``hi <= lo``.
-    """
-    a, b = _lit(a), _lit(b)
+def resolve_bound(n: str, i: Bound) -> str:
+    """SQL text of a Python slice bound ``i`` for a series of length ``n``:
+    a negative bound counts from the end and is floored at 0; every bound is
+    capped at ``n``."""
+    i = str(i)
+    return f"(CASE WHEN ({i}) < 0 THEN greatest({n} + ({i}), 0) ELSE least({i}, {n}) END)"
 
-    def resolve(i: Column) -> Column:
-        return F.when(i < 0, F.greatest(n + i, F.lit(0))).otherwise(F.least(i, n))
 
-    return resolve(a), resolve(b)
+def slice_window_sql(x: str, a: Bound, b: Bound) -> str:
+    """SQL text of ``x[a:b]`` with Python slice semantics."""
+    n = f"array_size({ident(x)})"
+    lo, hi = resolve_bound(n, a), resolve_bound(n, b)
+    return f"slice({ident(x)}, {lo} + 1, greatest({hi} - {lo}, 0))"
 
 
-def slice_window(x: ColumnOrName, a, b) -> Column:
+def slice_window(x: str, a: Bound, b: Bound) -> Column:
     """Samples of ``x[a:b]`` with Python slice semantics; NULL for NULL."""
-    x = col(x)
-    lo, hi = window_bounds(F.array_size(x), a, b)
-    return F.slice(x, lo + 1, F.greatest(hi - lo, F.lit(0)))
-
-
-def mean(x: ColumnOrName) -> Column:
-    """Double mean of an array in one fold; NULL if NULL or empty, NaN on NaN."""
-    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n"))
-    return F.aggregate(
-        col(x),
-        zero,
-        lambda acc, v: F.struct(
-            (acc["s"] + v.cast("double")).alias("s"), (acc["n"] + 1).alias("n")
-        ),
-        lambda acc: F.try_divide(acc["s"], acc["n"]),
+    return F.expr(slice_window_sql(x, a, b))
+
+
+def mean_sql(arr: str) -> str:
+    """SQL text of the double mean of an array expression: NULL if NULL or
+    empty, NaN if a sample is NaN, NULL if a sample is NULL."""
+    return (
+        f"aggregate({arr}, named_struct('s', 0D, 'n', 0L), "
+        f"(a, v) -> named_struct('s', a.s + CAST(v AS DOUBLE), 'n', a.n + 1), "
+        f"a -> try_divide(a.s, a.n))"
     )
 
 
-def window_mean(x: ColumnOrName, a, b) -> Column:
+def mean(x: str) -> Column:
+    """Double mean of a whole series."""
+    return F.expr(mean_sql(ident(x)))
+
+
+def window_mean(x: str, a: Bound, b: Bound) -> Column:
     """Mean of ``x[a:b]`` (Python slice bounds)."""
-    return mean(slice_window(x, a, b))
+    return F.expr(mean_sql(slice_window_sql(x, a, b)))
+
+
+def tail_mean(x: str, anchor: str, width: int = 150) -> Column:
+    """Mean of ``x[L - width : L]`` where ``L`` is the anchor series' length."""
+    n = f"array_size({ident(anchor)})"
+    return window_mean(x, f"{n} - {width}", n)
 
 
-def single_precision_mean(x: ColumnOrName) -> Column:
+def single_precision_mean(x: str) -> Column:
     """Sum left to right rounding every partial sum to float, then divide by n
     in double. This is how the stored ``_total_avg`` feature is defined."""
-    zero = F.struct(F.lit(0.0).cast("float").alias("s"), F.lit(0).cast("long").alias("n"))
-    return F.aggregate(
-        col(x),
-        zero,
-        lambda acc, v: F.struct(
-            (acc["s"] + v).cast("float").alias("s"), (acc["n"] + 1).alias("n")
-        ),
-        lambda acc: F.try_divide(acc["s"].cast("double"), acc["n"]),
+    return F.expr(
+        f"aggregate({ident(x)}, named_struct('s', CAST(0 AS FLOAT), 'n', 0L), "
+        f"(a, v) -> named_struct('s', CAST(a.s + v AS FLOAT), 'n', a.n + 1), "
+        f"a -> try_divide(CAST(a.s AS DOUBLE), a.n))"
     )
 
 

@@ -1,11 +1,13 @@
 """Statistics of one series and between series, as native array folds.
 
 Each statistic is a Spark ``aggregate`` (a fold over the array inside one
-row). A value needed by every element, such as the mean in a centred-moment
-pass, is bound once in the fold's zero value, so it is never recomputed per
-element. Undefined statistics (empty window, zero spread) are NULL; NaN
-samples give NaN; NULL samples (invalid tokens) make every statistic that
-covers them NULL.
+row), written as Spark SQL text and parsed once. A value needed by every
+element, such as the mean in a centred-moment pass, is carried in the fold's
+state, so it is never recomputed per element. Undefined statistics (empty
+window, zero spread) are NULL; NaN samples give NaN; NULL samples (invalid
+tokens) make every statistic that covers them NULL.
+
+Series are passed by column name.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rockframe.functions.series import ColumnOrName, col, slice_window, window_bounds
+from rockframe.functions.series import ident, resolve_bound
 
 # Window defaults of the feature job: head [0, 150), fixed mid range
 # [200, 500), a tail of 150 samples ending at the anchor length, and a cap of
@@ -24,72 +26,56 @@ TAIL = 150
 MOMENT_CAP = 571
 
 
-def _d(v: Column) -> Column:
-    return v.cast("double")
+def _struct(fields: dict[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields.items()) + ")"
+
 
+def _constant(n: str, s: str, mn: str, mx: str) -> str:
+    """Non-empty, no NULL sample, one repeated value, and that value not NaN."""
+    return f"({n} > 0 AND {s} IS NOT NULL AND {mn} = {mx} AND NOT isnan({mx}))"
 
-def moments(x: ColumnOrName, cap: int | None = None) -> Column:
-    """Central moments of ``x[0:cap]`` (whole series when ``cap`` is None).
 
-    Returns ``struct(n, mean, m2, m3, m4, constant)`` where ``m_k`` is the
-    mean of ``(x - mean)^k``; ``constant`` is true for a non-empty window of
-    one repeated value (NaN is never equal to itself here).
+def moments_sql(arr: str) -> str:
+    """SQL text of ``struct(n, mean, m2, m3, m4, constant)`` of an array.
+
+    ``m_k`` is the mean of ``(x - mean)^k``; ``constant`` marks a non-empty
+    window of one repeated value, whose moments are exactly 0.
     """
-    w = col(x) if cap is None else F.slice(col(x), 1, cap)
-    first = F.aggregate(
-        w,
-        F.struct(
-            F.lit(0).cast("long").alias("n"),
-            F.lit(0.0).alias("s"),
-            F.lit(None).cast("float").alias("mn"),
-            F.lit(None).cast("float").alias("mx"),
-        ),
-        lambda a, v: F.struct(
-            (a["n"] + 1).alias("n"),
-            (a["s"] + _d(v)).alias("s"),
-            F.least(a["mn"], v).alias("mn"),
-            F.greatest(a["mx"], v).alias("mx"),
-        ),
-        lambda a: F.struct(
-            a["n"].alias("n"),
-            F.try_divide(a["s"], a["n"]).alias("mu"),
-            (
-                (a["n"] > 0)
-                & a["s"].isNotNull()
-                & (a["mn"] == a["mx"])
-                & ~F.isnan(a["mx"])
-            ).alias("constant"),
-        ),
+    first = (
+        f"aggregate({arr}, "
+        + _struct({"n": "0L", "s": "0D", "mn": "CAST(NULL AS FLOAT)",
+                   "mx": "CAST(NULL AS FLOAT)"})
+        + ", (a, v) -> "
+        + _struct({"n": "a.n + 1", "s": "a.s + CAST(v AS DOUBLE)",
+                   "mn": "least(a.mn, v)", "mx": "greatest(a.mx, v)"})
+        + ", a -> "
+        + _struct({"n": "a.n", "mu": "try_divide(a.s, a.n)",
+                   "constant": _constant("a.n", "a.s", "a.mn", "a.mx")})
+        + ")"
     )
-    zero = F.struct(
-        first.alias("f"),
-        F.lit(0.0).alias("p2"),
-        F.lit(0.0).alias("p3"),
-        F.lit(0.0).alias("p4"),
+    d = "(CAST(v AS DOUBLE) - b.f.mu)"
+    return (
+        f"aggregate({arr}, "
+        + _struct({"f": first, "p2": "0D", "p3": "0D", "p4": "0D"})
+        + ", (b, v) -> "
+        + _struct({"f": "b.f", "p2": f"b.p2 + {d} * {d}", "p3": f"b.p3 + {d} * {d} * {d}",
+                   "p4": f"b.p4 + {d} * {d} * {d} * {d}"})
+        + ", b -> "
+        + _struct({
+            "n": "b.f.n", "mean": "b.f.mu",
+            "m2": "IF(b.f.constant, 0D, try_divide(b.p2, b.f.n))",
+            "m3": "IF(b.f.constant, 0D, try_divide(b.p3, b.f.n))",
+            "m4": "IF(b.f.constant, 0D, try_divide(b.p4, b.f.n))",
+            "constant": "b.f.constant",
+        })
+        + ")"
     )
 
-    def step(a, v):
-        d = _d(v) - a["f"]["mu"]
-        return F.struct(
-            a["f"].alias("f"),
-            (a["p2"] + d * d).alias("p2"),
-            (a["p3"] + d * d * d).alias("p3"),
-            (a["p4"] + d * d * d * d).alias("p4"),
-        )
-
-    def finish(a):
-        n = a["f"]["n"]
-        const = a["f"]["constant"]
-        return F.struct(
-            n.alias("n"),
-            a["f"]["mu"].alias("mean"),
-            F.when(const, F.lit(0.0)).otherwise(F.try_divide(a["p2"], n)).alias("m2"),
-            F.when(const, F.lit(0.0)).otherwise(F.try_divide(a["p3"], n)).alias("m3"),
-            F.when(const, F.lit(0.0)).otherwise(F.try_divide(a["p4"], n)).alias("m4"),
-            const.alias("constant"),
-        )
-
-    return F.aggregate(w, zero, step, finish)
+
+def moments(x: str, cap: int | None = None) -> Column:
+    """Central moments of ``x[0:cap]`` (whole series when ``cap`` is None)."""
+    arr = ident(x) if cap is None else f"slice({ident(x)}, 1, {int(cap)})"
+    return F.expr(moments_sql(arr))
 
 
 def variance_of(m: Column) -> Column:
@@ -128,7 +114,7 @@ def pooled_t(na, ma, ssa, nb, mb, ssb) -> Column:
     )
 
 
-def pooled_t_of(a: ColumnOrName, b: ColumnOrName) -> Column:
+def pooled_t_of(a: str, b: str) -> Column:
     """Pooled two-sample t of two whole series (standalone form)."""
     ma, mb = moments(a), moments(b)
     return pooled_t(
@@ -136,7 +122,55 @@ def pooled_t_of(a: ColumnOrName, b: ColumnOrName) -> Column:
     )
 
 
-def kruskal_wallis(*series: ColumnOrName) -> Column:
+def kruskal_wallis_sql(*series: str) -> str:
+    """SQL text of the Kruskal-Wallis H of several series (see
+    :func:`kruskal_wallis`)."""
+    cols = [ident(s) for s in series]
+    k = len(cols)
+    pooled = "sort_array(concat(" + ", ".join(
+        f"transform({c}, v -> named_struct('v', v, 'g', {g}))" for g, c in enumerate(cols)
+    ) + "))"
+    zero = _struct({
+        "v": "CAST(NULL AS FLOAT)", "i": "0D", "t": "0D",
+        **{f"c{g}": "0D" for g in range(k)}, **{f"r{g}": "0D" for g in range(k)}, "tie": "0D",
+    })
+    mid = "(a.i + (a.t + 1D) / 2D)"
+
+    def closed_rank(g):
+        return f"(a.r{g} + a.c{g} * {mid})"
+
+    closed_tie = "(a.tie + a.t * a.t * a.t - a.t)"
+    same = "(e.v = a.v)"
+    step = _struct({
+        "v": "e.v",
+        "i": f"IF({same}, a.i, a.i + a.t)",
+        "t": f"IF({same}, a.t + 1D, 1D)",
+        **{f"c{g}": f"IF({same}, a.c{g}, 0D) + IF(e.g = {g}, 1D, 0D)" for g in range(k)},
+        **{f"r{g}": f"IF({same}, a.r{g}, {closed_rank(g)})" for g in range(k)},
+        "tie": f"IF({same}, a.tie, {closed_tie})",
+    })
+    sizes = [f"CAST(array_size({c}) AS DOUBLE)" for c in cols]
+    big_n = "(" + " + ".join(sizes) + ")"
+    spread = " + ".join(
+        f"try_divide({closed_rank(g)} * {closed_rank(g)}, {sizes[g]})" for g in range(k)
+    )
+    h = f"(try_divide(12D, {big_n} * ({big_n} + 1D)) * ({spread}) - 3D * ({big_n} + 1D))"
+    finish = (
+        f"try_divide({h}, 1D - try_divide({closed_tie}, "
+        f"{big_n} * {big_n} * {big_n} - {big_n}))"
+    )
+    defined = " AND ".join(
+        f"array_size({c}) > 0 AND NOT exists({c}, v -> v IS NULL)" for c in cols
+    )
+    any_nan = " OR ".join(f"exists({c}, v -> isnan(v))" for c in cols)
+    fold = f"aggregate({pooled}, {zero}, (a, e) -> {step}, a -> {finish})"
+    return (
+        f"CASE WHEN {defined} THEN "
+        f"CASE WHEN {any_nan} THEN CAST('NaN' AS DOUBLE) ELSE {fold} END END"
+    )
+
+
+def kruskal_wallis(*series: str) -> Column:
     """Kruskal-Wallis H of several series, with mid-ranks and tie correction.
 
     The samples are tagged with their group, pooled and sorted; one fold over
@@ -145,205 +179,86 @@ def kruskal_wallis(*series: ColumnOrName) -> Column:
     tie sum. O(N log N) per row, no shuffle. NULL if a series is NULL, empty
     or holds a NULL, or all pooled values are equal; NaN if any is NaN.
     """
-    cols = [col(s) for s in series]
-    k = len(cols)
-
-    def tagged(c: Column, g: int) -> Column:
-        return F.transform(c, lambda v: F.struct(v.alias("v"), F.lit(g).alias("g")))
-
-    pooled = F.sort_array(F.concat(*[tagged(c, g) for g, c in enumerate(cols)]))
-    zero = F.struct(
-        F.lit(None).cast("float").alias("v"),
-        F.lit(0.0).alias("i"),
-        F.lit(0.0).alias("t"),
-        *[F.lit(0.0).alias(f"c{g}") for g in range(k)],
-        *[F.lit(0.0).alias(f"r{g}") for g in range(k)],
-        F.lit(0.0).alias("tie"),
-    )
-
-    def closed(a):
-        """Rank sums and tie sum after closing the current run."""
-        mid = a["i"] + (a["t"] + 1.0) / 2.0
-        return (
-            [a[f"r{g}"] + a[f"c{g}"] * mid for g in range(k)],
-            a["tie"] + a["t"] * a["t"] * a["t"] - a["t"],
-        )
-
-    def step(a, e):
-        same = e["v"] == a["v"]
-        ranks, tie = closed(a)
-        return F.struct(
-            e["v"].alias("v"),
-            F.when(same, a["i"]).otherwise(a["i"] + a["t"]).alias("i"),
-            F.when(same, a["t"] + 1.0).otherwise(F.lit(1.0)).alias("t"),
-            *[
-                (
-                    F.when(same, a[f"c{g}"]).otherwise(F.lit(0.0))
-                    + F.when(e["g"] == g, 1.0).otherwise(0.0)
-                ).alias(f"c{g}")
-                for g in range(k)
-            ],
-            *[
-                F.when(same, a[f"r{g}"]).otherwise(ranks[g]).alias(f"r{g}")
-                for g in range(k)
-            ],
-            F.when(same, a["tie"]).otherwise(tie).alias("tie"),
-        )
-
-    sizes = [F.array_size(c).cast("double") for c in cols]
-    big_n = sizes[0]
-    for s in sizes[1:]:
-        big_n = big_n + s
-
-    def finish(a):
-        ranks, tie = closed(a)
-        spread = F.try_divide(ranks[0] * ranks[0], sizes[0])
-        for g in range(1, k):
-            spread = spread + F.try_divide(ranks[g] * ranks[g], sizes[g])
-        h = F.try_divide(F.lit(12.0), big_n * (big_n + 1.0)) * spread - 3.0 * (big_n + 1.0)
-        return F.try_divide(h, 1.0 - F.try_divide(tie, big_n * big_n * big_n - big_n))
-
-    defined = F.lit(True)
-    any_nan = F.lit(False)
-    for c in cols:
-        defined = defined & (F.array_size(c) > 0) & ~F.exists(c, lambda v: v.isNull())
-        any_nan = any_nan | F.exists(c, lambda v: F.isnan(v))
-    return F.when(
-        defined, F.when(any_nan, F.lit(float("nan"))).otherwise(F.aggregate(pooled, zero, step, finish))
-    )
-
-
-def series_summary(x: ColumnOrName, anchor_length: Column, cap: int = MOMENT_CAP,
-                   head=HEAD, mid=MID, tail: int = TAIL) -> Column:
+    return F.expr(kruskal_wallis_sql(*series))
+
+
+def series_summary_sql(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mid=MID,
+                       tail: int = TAIL) -> str:
+    """SQL text of everything the feature job needs from one series, in two
+    folds (see :func:`series_summary`)."""
+    c = ident(x)
+    n = f"array_size({c})"
+    length = f"array_size({ident(anchor)})"
+    bounds = {
+        "lo_h": resolve_bound(n, head[0]), "hi_h": resolve_bound(n, head[1]),
+        "lo_m": resolve_bound(n, mid[0]), "hi_m": resolve_bound(n, mid[1]),
+        "lo_t": resolve_bound(n, f"{length} - {tail}"), "hi_t": resolve_bound(n, length),
+    }
+    zero_a = _struct({
+        "i": "0", **bounds,
+        "s": "0D", "fs": "CAST(0 AS FLOAT)", "mn": "CAST(NULL AS FLOAT)",
+        "mx": "CAST(NULL AS FLOAT)",
+        "nc": "0L", "sc": "0D", "mnc": "CAST(NULL AS FLOAT)", "mxc": "CAST(NULL AS FLOAT)",
+        "sh": "0D", "ch": "0", "sm": "0D", "cm": "0", "st": "0D", "ct": "0",
+    })
+    vd = "CAST(v AS DOUBLE)"
+    in_cap = f"(a.i < {int(cap)})"
+
+    def win(lo, hi, s, cnt):
+        inside = f"(a.i >= a.{lo} AND a.i < a.{hi})"
+        return {s: f"IF({inside}, a.{s} + {vd}, a.{s})", cnt: f"IF({inside}, a.{cnt} + 1, a.{cnt})"}
+
+    step_a = _struct({
+        "i": "a.i + 1", **{k: f"a.{k}" for k in bounds},
+        "s": f"a.s + {vd}", "fs": "CAST(a.fs + v AS FLOAT)",
+        "mn": "least(a.mn, v)", "mx": "greatest(a.mx, v)",
+        "nc": f"IF({in_cap}, a.nc + 1, a.nc)", "sc": f"IF({in_cap}, a.sc + {vd}, a.sc)",
+        "mnc": f"IF({in_cap}, least(a.mnc, v), a.mnc)",
+        "mxc": f"IF({in_cap}, greatest(a.mxc, v), a.mxc)",
+        **win("lo_h", "hi_h", "sh", "ch"), **win("lo_m", "hi_m", "sm", "cm"),
+        **win("lo_t", "hi_t", "st", "ct"),
+    })
+    finish_a = _struct({
+        "n": "CAST(a.i AS BIGINT)", "mu": "try_divide(a.s, a.i)",
+        "total_avg": "try_divide(CAST(a.fs AS DOUBLE), a.i)",
+        "constant": _constant("a.i", "a.s", "a.mn", "a.mx"),
+        "nc": "a.nc", "muc": "try_divide(a.sc, a.nc)",
+        "constant_c": _constant("a.nc", "a.sc", "a.mnc", "a.mxc"),
+        "head": "try_divide(a.sh, a.ch)", "mid": "try_divide(a.sm, a.cm)",
+        "tail": "try_divide(a.st, a.ct)",
+    })
+    first = f"aggregate({c}, {zero_a}, (a, v) -> {step_a}, a -> {finish_a})"
+    d = f"({vd} - b.f.mu)"
+    dc = f"({vd} - b.f.muc)"
+    in_cap_b = f"(b.i < {int(cap)})"
+    zero_b = _struct({"f": first, "i": "0", "ss": "0D", "p2": "0D", "p3": "0D", "p4": "0D"})
+    step_b = _struct({
+        "f": "b.f", "i": "b.i + 1", "ss": f"b.ss + {d} * {d}",
+        "p2": f"IF({in_cap_b}, b.p2 + {dc} * {dc}, b.p2)",
+        "p3": f"IF({in_cap_b}, b.p3 + {dc} * {dc} * {dc}, b.p3)",
+        "p4": f"IF({in_cap_b}, b.p4 + {dc} * {dc} * {dc} * {dc}, b.p4)",
+    })
+    cc = "b.f.constant_c"
+    finish_b = _struct({
+        "n": "b.f.n", "mu": "b.f.mu", "total_avg": "b.f.total_avg",
+        "ss": "IF(b.f.constant, 0D, b.ss)", "constant": "b.f.constant", "nc": "b.f.nc",
+        "m2": f"IF({cc}, 0D, try_divide(b.p2, b.f.nc))",
+        "m3": f"IF({cc}, 0D, try_divide(b.p3, b.f.nc))",
+        "m4": f"IF({cc}, 0D, try_divide(b.p4, b.f.nc))",
+        "constant_c": cc, "head": "b.f.head", "mid": "b.f.mid", "tail": "b.f.tail",
+    })
+    return f"aggregate({c}, {zero_b}, (b, v) -> {step_b}, b -> {finish_b})"
+
+
+def series_summary(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mid=MID,
+                   tail: int = TAIL) -> Column:
     """Everything the feature job needs from one series, in two folds.
 
     The first fold takes, per element, the running sums of the whole series
     (double and single precision), of the first ``cap`` samples, and of the
-    head, mid and tail windows, with minima and maxima for constant checks.
-    The second fold, seeded with the first fold's result, takes the centred
-    power sums of the whole series and of the capped window.
+    head, mid and tail windows (the tail ends at the anchor series' length),
+    with minima and maxima for constant checks. The second fold, seeded with
+    the first fold's result, takes the centred power sums of the whole series
+    and of the capped window.
     """
-    x = col(x)
-    n = F.array_size(x)
-    lo_h, hi_h = window_bounds(n, head[0], head[1])
-    lo_m, hi_m = window_bounds(n, mid[0], mid[1])
-    lo_t, hi_t = window_bounds(n, anchor_length - tail, anchor_length)
-    zero_a = F.struct(
-        F.lit(0).alias("i"),
-        F.lit(cap).alias("cap"),
-        lo_h.alias("lo_h"), hi_h.alias("hi_h"),
-        lo_m.alias("lo_m"), hi_m.alias("hi_m"),
-        lo_t.alias("lo_t"), hi_t.alias("hi_t"),
-        F.lit(0.0).alias("s"),
-        F.lit(0.0).cast("float").alias("fs"),
-        F.lit(None).cast("float").alias("mn"),
-        F.lit(None).cast("float").alias("mx"),
-        F.lit(0).cast("long").alias("nc"),
-        F.lit(0.0).alias("sc"),
-        F.lit(None).cast("float").alias("mnc"),
-        F.lit(None).cast("float").alias("mxc"),
-        F.lit(0.0).alias("sh"), F.lit(0).alias("ch"),
-        F.lit(0.0).alias("sm"), F.lit(0).alias("cm"),
-        F.lit(0.0).alias("st"), F.lit(0).alias("ct"),
-    )
-
-    def step_a(a, v):
-        i = a["i"]
-        vd = _d(v)
-        in_cap = i < a["cap"]
-
-        def win(lo, hi, s, c):
-            inside = (i >= a[lo]) & (i < a[hi])
-            return (
-                F.when(inside, a[s] + vd).otherwise(a[s]).alias(s),
-                F.when(inside, a[c] + 1).otherwise(a[c]).alias(c),
-            )
-
-        return F.struct(
-            (i + 1).alias("i"),
-            a["cap"].alias("cap"),
-            *[a[f].alias(f) for f in ("lo_h", "hi_h", "lo_m", "hi_m", "lo_t", "hi_t")],
-            (a["s"] + vd).alias("s"),
-            (a["fs"] + v).cast("float").alias("fs"),
-            F.least(a["mn"], v).alias("mn"),
-            F.greatest(a["mx"], v).alias("mx"),
-            F.when(in_cap, a["nc"] + 1).otherwise(a["nc"]).alias("nc"),
-            F.when(in_cap, a["sc"] + vd).otherwise(a["sc"]).alias("sc"),
-            F.when(in_cap, F.least(a["mnc"], v)).otherwise(a["mnc"]).alias("mnc"),
-            F.when(in_cap, F.greatest(a["mxc"], v)).otherwise(a["mxc"]).alias("mxc"),
-            *win("lo_h", "hi_h", "sh", "ch"),
-            *win("lo_m", "hi_m", "sm", "cm"),
-            *win("lo_t", "hi_t", "st", "ct"),
-        )
-
-    def finish_a(a):
-        n_all = a["i"].cast("long")
-        return F.struct(
-            n_all.alias("n"),
-            F.try_divide(a["s"], n_all).alias("mu"),
-            F.try_divide(a["fs"].cast("double"), n_all).alias("total_avg"),
-            (
-                (n_all > 0) & a["s"].isNotNull() & (a["mn"] == a["mx"]) & ~F.isnan(a["mx"])
-            ).alias("constant"),
-            a["nc"].alias("nc"),
-            F.try_divide(a["sc"], a["nc"]).alias("muc"),
-            (
-                (a["nc"] > 0) & a["sc"].isNotNull() & (a["mnc"] == a["mxc"]) & ~F.isnan(a["mxc"])
-            ).alias("constant_c"),
-            F.try_divide(a["sh"], a["ch"]).alias("head"),
-            F.try_divide(a["sm"], a["cm"]).alias("mid"),
-            F.try_divide(a["st"], a["ct"]).alias("tail"),
-            a["cap"].alias("cap"),
-        )
-
-    first = F.aggregate(x, zero_a, step_a, finish_a)
-    zero_b = F.struct(
-        first.alias("f"),
-        F.lit(0).alias("i"),
-        F.lit(0.0).alias("ss"),
-        F.lit(0.0).alias("p2"),
-        F.lit(0.0).alias("p3"),
-        F.lit(0.0).alias("p4"),
-    )
-
-    def step_b(a, v):
-        vd = _d(v)
-        d = vd - a["f"]["mu"]
-        dc = vd - a["f"]["muc"]
-        in_cap = a["i"] < a["f"]["cap"]
-        return F.struct(
-            a["f"].alias("f"),
-            (a["i"] + 1).alias("i"),
-            (a["ss"] + d * d).alias("ss"),
-            F.when(in_cap, a["p2"] + dc * dc).otherwise(a["p2"]).alias("p2"),
-            F.when(in_cap, a["p3"] + dc * dc * dc).otherwise(a["p3"]).alias("p3"),
-            F.when(in_cap, a["p4"] + dc * dc * dc * dc).otherwise(a["p4"]).alias("p4"),
-        )
-
-    def finish_b(a):
-        f = a["f"]
-        cc = f["constant_c"]
-        return F.struct(
-            f["n"].alias("n"),
-            f["mu"].alias("mu"),
-            f["total_avg"].alias("total_avg"),
-            F.when(f["constant"], F.lit(0.0)).otherwise(a["ss"]).alias("ss"),
-            f["constant"].alias("constant"),
-            f["nc"].alias("nc"),
-            F.when(cc, F.lit(0.0)).otherwise(F.try_divide(a["p2"], f["nc"])).alias("m2"),
-            F.when(cc, F.lit(0.0)).otherwise(F.try_divide(a["p3"], f["nc"])).alias("m3"),
-            F.when(cc, F.lit(0.0)).otherwise(F.try_divide(a["p4"], f["nc"])).alias("m4"),
-            cc.alias("constant_c"),
-            f["head"].alias("head"),
-            f["mid"].alias("mid"),
-            f["tail"].alias("tail"),
-        )
-
-    return F.aggregate(x, zero_b, step_b, finish_b)
-
-
-__all__ = [
-    "HEAD", "MID", "TAIL", "MOMENT_CAP", "moments", "variance_of", "skewness_of",
-    "kurtosis_of", "one_sample_t", "pooled_t", "pooled_t_of", "kruskal_wallis",
-    "series_summary", "slice_window",
-]
+    return F.expr(series_summary_sql(x, anchor, cap, head, mid, tail))

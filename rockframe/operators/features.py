@@ -44,9 +44,8 @@ def _summary_col(s: str) -> str:
 def with_sensor_summaries(df: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
                           cap: int = MOMENT_CAP) -> DataFrame:
     """Bind one summary struct per sensor in a single projection."""
-    length = F.array_size(anchor)
     return df.withColumns(
-        {_summary_col(s): series_summary(s, length, cap, HEAD, MID, TAIL) for s in sensors}
+        {_summary_col(s): series_summary(s, anchor, cap, HEAD, MID, TAIL) for s in sensors}
     )
 
 

@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rockframe.functions.series import single_precision_mean, slice_window, window_mean
+from rockframe.functions.series import single_precision_mean, slice_window, tail_mean, window_mean
 from rockframe.functions.stats import (
     HEAD, MID, MOMENT_CAP, TAIL, kruskal_wallis as kruskal_wallis_h, kurtosis_of, moments,
     one_sample_t, pooled_t, skewness_of,
@@ -40,15 +40,14 @@ def head_means(spark: SparkSession, root: str) -> DataFrame:
     return _per_cycle(cycles, {f"{s}_avg_first_150": window_mean(s, *HEAD) for s in SENSORS})
 
 
-def _tail_mean(s: str, anchor_length, tail: int = TAIL):
-    return window_mean(s, anchor_length - tail, anchor_length)
+def _tail_mean(s: str, tail: int = TAIL):
+    return tail_mean(s, ANCHOR, tail)
 
 
 def tail_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean of ``[L - 150, L)`` of each series, ``L`` the row's pdmp length."""
     cycles = read_cycles(spark, root)
-    n = F.array_size(ANCHOR)
-    return _per_cycle(cycles, {f"{s}_avg_last_150": _tail_mean(s, n) for s in SENSORS})
+    return _per_cycle(cycles, {f"{s}_avg_last_150": _tail_mean(s) for s in SENSORS})
 
 
 def mid_means(spark: SparkSession, root: str) -> DataFrame:
@@ -60,11 +59,10 @@ def mid_means(spark: SparkSession, root: str) -> DataFrame:
 def mean_drifts(spark: SparkSession, root: str) -> DataFrame:
     """Head mean minus tail mean, both rounded to float first."""
     cycles = read_cycles(spark, root)
-    n = F.array_size(ANCHOR)
     return _per_cycle(
         cycles,
         {
-            f"{s}_avg_diff": window_mean(s, *HEAD).cast("float") - _tail_mean(s, n).cast("float")
+            f"{s}_avg_diff": window_mean(s, *HEAD).cast("float") - _tail_mean(s).cast("float")
             for s in SENSORS
         },
     )

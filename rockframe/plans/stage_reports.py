@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rockframe.functions.labels import label_to_class
-from rockframe.functions.series import single_precision_mean, window_mean
+from rockframe.functions.series import single_precision_mean, tail_mean, window_mean
 from rockframe.functions.stats import HEAD, MOMENT_CAP, TAIL, kurtosis_of, moments, skewness_of
 from rockframe.operators import cycles as ops
 from rockframe.operators.cycles import ANCHOR, KEY, SENSORS, once_per_cycle
@@ -88,12 +88,11 @@ def class_feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per class averages of pdmp head, tail, drift and variance after trimming."""
     cycles = read_cycles(spark, root)
     trimmed = ops.trim_to_length(cycles, ops.common_length_column(cycles), (ANCHOR,))
-    n = F.array_size(ANCHOR)
     per_cycle = once_per_cycle(trimmed.select(
         KEY,
         label_to_class("fault_class").alias("class_id"),
         window_mean(ANCHOR, *HEAD).alias("head"),
-        window_mean(ANCHOR, n - TAIL, n).alias("tail"),
+        tail_mean(ANCHOR, ANCHOR, TAIL).alias("tail"),
         moments(ANCHOR, MOMENT_CAP)["m2"].alias("variance"),
     )).withColumn("drift", F.col("head") - F.col("tail"))
     return per_cycle.groupBy("class_id").agg(
@@ -245,9 +244,7 @@ def _finite_or_null(c):
 def approx_feature_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of pdmp variance and drift per class."""
     cycles = read_cycles(spark, root)
-    n = F.array_size(ANCHOR)
-    drift = window_mean(ANCHOR, *HEAD).cast("float") - window_mean(
-        ANCHOR, n - TAIL, n).cast("float")
+    drift = window_mean(ANCHOR, *HEAD).cast("float") - tail_mean(ANCHOR, ANCHOR, TAIL).cast("float")
     per_cycle = once_per_cycle(cycles.select(
         KEY, label_to_class("fault_class").alias("class_id"),
         moments(ANCHOR, MOMENT_CAP)["m2"].alias("variance"),
