@@ -31,7 +31,7 @@ def bucket_of(keys: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -50,16 +50,40 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, path: str,
     """
     staged = storage.scratch_path(spark, "staged-buckets")
     rows.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-    written = spark.read.parquet(staged)
+    written = spark.read.schema(rows.schema).parquet(staged)
     empty = [r[BUCKET] for r in
              touched.join(written.select(BUCKET).distinct(), BUCKET, "left_anti").collect()]
     (written.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-    schema = spark.read.parquet(path).drop(BUCKET).schema
+    schema = rows.drop(BUCKET).schema
     for b in empty:
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
 
 
+def merge_rebuilt(spark: SparkSession, path: str, touched: DataFrame, keys: list[str],
+                  rebuilt: DataFrame, buckets: int = 64) -> None:
+    """Replace every row of the ``touched`` keys in the bucketed table at
+    ``path`` by ``rebuilt`` (which holds all current rows of those keys)."""
+    rebuilt = rebuilt.withColumn(BUCKET, bucket_of(keys, buckets))
+    touched_buckets = touched.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
+    rows = rebuilt
+    if table_exists(spark, path):
+        stored = spark.read.schema(rebuilt.schema).parquet(path)
+        kept = (stored.join(touched_buckets, BUCKET, "left_semi")
+                .join(touched, keys, "left_anti").select(*rebuilt.columns))
+        rows = kept.unionByName(rebuilt)
+    replace_buckets(spark, rows, path, touched_buckets)
+
+
+def read_bucketed(spark: SparkSession, path: str, columns: list[str],
+                  like: DataFrame | None = None) -> DataFrame:
+    """Read a bucketed table; ``like`` supplies the schema when the table
+    may still hold no file."""
+    reader = spark.read if like is None else spark.read.schema(
+        like.withColumn(BUCKET, F.lit(0)).schema)
+    return reader.parquet(path).select(*columns)
+
+
 # ------------------------------------------------------- consolidated stage
 
 
@@ -82,17 +106,14 @@ def refresh_group_stage(spark: SparkSession, raw: DataFrame, path: str, since,
     touched = late.select(*GROUP).distinct()
     if touched.isEmpty():
         return
+    merge_rebuilt(spark, path, touched, GROUP, rebuild_groups(raw, touched), buckets)
+
+
+def rebuild_groups(raw: DataFrame, touched: DataFrame) -> DataFrame:
+    """Consolidated cycles (without index) of the ``touched`` groups only."""
     group_rows = sensor_file_lines(raw).join(touched, GROUP, "left_semi")
     rebuilt = ingest.consolidate_cycles(group_rows.drop(*GROUP, "sensor"), with_index=False)
-    rebuilt = rebuilt.select(*STAGE_COLUMNS).withColumn(BUCKET, bucket_of(GROUP, buckets))
-    touched_buckets = touched.select(bucket_of(GROUP, buckets).alias(BUCKET)).distinct()
-    stored = spark.read.parquet(path)
-    kept = (
-        stored.join(touched_buckets, BUCKET, "left_semi")
-        .join(touched, GROUP, "left_anti")
-        .select(*STAGE_COLUMNS, BUCKET)
-    )
-    replace_buckets(spark, kept.unionByName(rebuilt), path, touched_buckets)
+    return rebuilt.select(*STAGE_COLUMNS)
 
 
 def read_group_stage(spark: SparkSession, path: str) -> DataFrame:
@@ -122,7 +143,7 @@ def upsert_features(spark: SparkSession, stage: DataFrame, path: str,
     fingerprint of its class, unit and series equals the stored row's. The
     comparison moves ids and fingerprints only, never series.
     """
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         write_feature_store(stage, path, buckets)
         return
     current = stage.select(
