@@ -58,8 +58,8 @@ def mean_sql(arr: str) -> str:
     empty, NaN if a sample is NaN, NULL if a sample is NULL."""
     return (
         f"aggregate({arr}, named_struct('s', 0D, 'n', 0L), "
-        f"(a, v) -> named_struct('s', a.s + CAST(v AS DOUBLE), 'n', a.n + 1), "
-        f"a -> try_divide(a.s, a.n))"
+        f"(__a, __v) -> named_struct('s', __a.s + CAST(__v AS DOUBLE), 'n', __a.n + 1), "
+        f"__a -> try_divide(__a.s, __a.n))"
     )
 
 
@@ -84,8 +84,8 @@ def single_precision_mean(x: str) -> Column:
     in double. This is how the stored ``_total_avg`` feature is defined."""
     return F.expr(
         f"aggregate({ident(x)}, named_struct('s', CAST(0 AS FLOAT), 'n', 0L), "
-        f"(a, v) -> named_struct('s', CAST(a.s + v AS FLOAT), 'n', a.n + 1), "
-        f"a -> try_divide(CAST(a.s AS DOUBLE), a.n))"
+        f"(__a, __v) -> named_struct('s', CAST(__a.s + __v AS FLOAT), 'n', __a.n + 1), "
+        f"__a -> try_divide(CAST(__a.s AS DOUBLE), __a.n))"
     )
 
 

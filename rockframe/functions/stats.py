@@ -45,28 +45,28 @@ def moments_sql(arr: str) -> str:
         f"aggregate({arr}, "
         + _struct({"n": "0L", "s": "0D", "mn": "CAST(NULL AS FLOAT)",
                    "mx": "CAST(NULL AS FLOAT)"})
-        + ", (a, v) -> "
-        + _struct({"n": "a.n + 1", "s": "a.s + CAST(v AS DOUBLE)",
-                   "mn": "least(a.mn, v)", "mx": "greatest(a.mx, v)"})
-        + ", a -> "
-        + _struct({"n": "a.n", "mu": "try_divide(a.s, a.n)",
-                   "constant": _constant("a.n", "a.s", "a.mn", "a.mx")})
+        + ", (__a, __v) -> "
+        + _struct({"n": "__a.n + 1", "s": "__a.s + CAST(__v AS DOUBLE)",
+                   "mn": "least(__a.mn, __v)", "mx": "greatest(__a.mx, __v)"})
+        + ", __a -> "
+        + _struct({"n": "__a.n", "mu": "try_divide(__a.s, __a.n)",
+                   "constant": _constant("__a.n", "__a.s", "__a.mn", "__a.mx")})
         + ")"
     )
-    d = "(CAST(v AS DOUBLE) - b.f.mu)"
+    d = "(CAST(__v AS DOUBLE) - __b.f.mu)"
     return (
         f"aggregate({arr}, "
         + _struct({"f": first, "p2": "0D", "p3": "0D", "p4": "0D"})
-        + ", (b, v) -> "
-        + _struct({"f": "b.f", "p2": f"b.p2 + {d} * {d}", "p3": f"b.p3 + {d} * {d} * {d}",
-                   "p4": f"b.p4 + {d} * {d} * {d} * {d}"})
-        + ", b -> "
+        + ", (__b, __v) -> "
+        + _struct({"f": "__b.f", "p2": f"__b.p2 + {d} * {d}", "p3": f"__b.p3 + {d} * {d} * {d}",
+                   "p4": f"__b.p4 + {d} * {d} * {d} * {d}"})
+        + ", __b -> "
         + _struct({
-            "n": "b.f.n", "mean": "b.f.mu",
-            "m2": "IF(b.f.constant, 0D, try_divide(b.p2, b.f.n))",
-            "m3": "IF(b.f.constant, 0D, try_divide(b.p3, b.f.n))",
-            "m4": "IF(b.f.constant, 0D, try_divide(b.p4, b.f.n))",
-            "constant": "b.f.constant",
+            "n": "__b.f.n", "mean": "__b.f.mu",
+            "m2": "IF(__b.f.constant, 0D, try_divide(__b.p2, __b.f.n))",
+            "m3": "IF(__b.f.constant, 0D, try_divide(__b.p3, __b.f.n))",
+            "m4": "IF(__b.f.constant, 0D, try_divide(__b.p4, __b.f.n))",
+            "constant": "__b.f.constant",
         })
         + ")"
     )
@@ -128,26 +128,26 @@ def kruskal_wallis_sql(*series: str) -> str:
     cols = [ident(s) for s in series]
     k = len(cols)
     pooled = "sort_array(concat(" + ", ".join(
-        f"transform({c}, v -> named_struct('v', v, 'g', {g}))" for g, c in enumerate(cols)
+        f"transform({c}, __v -> named_struct('v', __v, 'g', {g}))" for g, c in enumerate(cols)
     ) + "))"
     zero = _struct({
         "v": "CAST(NULL AS FLOAT)", "i": "0D", "t": "0D",
         **{f"c{g}": "0D" for g in range(k)}, **{f"r{g}": "0D" for g in range(k)}, "tie": "0D",
     })
-    mid = "(a.i + (a.t + 1D) / 2D)"
+    mid = "(__a.i + (__a.t + 1D) / 2D)"
 
     def closed_rank(g):
-        return f"(a.r{g} + a.c{g} * {mid})"
+        return f"(__a.r{g} + __a.c{g} * {mid})"
 
-    closed_tie = "(a.tie + a.t * a.t * a.t - a.t)"
-    same = "(e.v = a.v)"
+    closed_tie = "(__a.tie + __a.t * __a.t * __a.t - __a.t)"
+    same = "(__e.v = __a.v)"
     step = _struct({
-        "v": "e.v",
-        "i": f"IF({same}, a.i, a.i + a.t)",
-        "t": f"IF({same}, a.t + 1D, 1D)",
-        **{f"c{g}": f"IF({same}, a.c{g}, 0D) + IF(e.g = {g}, 1D, 0D)" for g in range(k)},
-        **{f"r{g}": f"IF({same}, a.r{g}, {closed_rank(g)})" for g in range(k)},
-        "tie": f"IF({same}, a.tie, {closed_tie})",
+        "v": "__e.v",
+        "i": f"IF({same}, __a.i, __a.i + __a.t)",
+        "t": f"IF({same}, __a.t + 1D, 1D)",
+        **{f"c{g}": f"IF({same}, __a.c{g}, 0D) + IF(__e.g = {g}, 1D, 0D)" for g in range(k)},
+        **{f"r{g}": f"IF({same}, __a.r{g}, {closed_rank(g)})" for g in range(k)},
+        "tie": f"IF({same}, __a.tie, {closed_tie})",
     })
     sizes = [f"CAST(array_size({c}) AS DOUBLE)" for c in cols]
     big_n = "(" + " + ".join(sizes) + ")"
@@ -160,10 +160,10 @@ def kruskal_wallis_sql(*series: str) -> str:
         f"{big_n} * {big_n} * {big_n} - {big_n}))"
     )
     defined = " AND ".join(
-        f"array_size({c}) > 0 AND NOT exists({c}, v -> v IS NULL)" for c in cols
+        f"array_size({c}) > 0 AND NOT exists({c}, __v -> __v IS NULL)" for c in cols
     )
-    any_nan = " OR ".join(f"exists({c}, v -> isnan(v))" for c in cols)
-    fold = f"aggregate({pooled}, {zero}, (a, e) -> {step}, a -> {finish})"
+    any_nan = " OR ".join(f"exists({c}, __v -> isnan(__v))" for c in cols)
+    fold = f"aggregate({pooled}, {zero}, (__a, __e) -> {step}, __a -> {finish})"
     return (
         f"CASE WHEN {defined} THEN "
         f"CASE WHEN {any_nan} THEN CAST('NaN' AS DOUBLE) ELSE {fold} END END"
@@ -201,53 +201,53 @@ def series_summary_sql(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mi
         "nc": "0L", "sc": "0D", "mnc": "CAST(NULL AS FLOAT)", "mxc": "CAST(NULL AS FLOAT)",
         "sh": "0D", "ch": "0", "sm": "0D", "cm": "0", "st": "0D", "ct": "0",
     })
-    vd = "CAST(v AS DOUBLE)"
-    in_cap = f"(a.i < {int(cap)})"
+    vd = "CAST(__v AS DOUBLE)"
+    in_cap = f"(__a.i < {int(cap)})"
 
     def win(lo, hi, s, cnt):
-        inside = f"(a.i >= a.{lo} AND a.i < a.{hi})"
-        return {s: f"IF({inside}, a.{s} + {vd}, a.{s})", cnt: f"IF({inside}, a.{cnt} + 1, a.{cnt})"}
+        inside = f"(__a.i >= __a.{lo} AND __a.i < __a.{hi})"
+        return {s: f"IF({inside}, __a.{s} + {vd}, __a.{s})", cnt: f"IF({inside}, __a.{cnt} + 1, __a.{cnt})"}
 
     step_a = _struct({
-        "i": "a.i + 1", **{k: f"a.{k}" for k in bounds},
-        "s": f"a.s + {vd}", "fs": "CAST(a.fs + v AS FLOAT)",
-        "mn": "least(a.mn, v)", "mx": "greatest(a.mx, v)",
-        "nc": f"IF({in_cap}, a.nc + 1, a.nc)", "sc": f"IF({in_cap}, a.sc + {vd}, a.sc)",
-        "mnc": f"IF({in_cap}, least(a.mnc, v), a.mnc)",
-        "mxc": f"IF({in_cap}, greatest(a.mxc, v), a.mxc)",
+        "i": "__a.i + 1", **{k: f"__a.{k}" for k in bounds},
+        "s": f"__a.s + {vd}", "fs": "CAST(__a.fs + __v AS FLOAT)",
+        "mn": "least(__a.mn, __v)", "mx": "greatest(__a.mx, __v)",
+        "nc": f"IF({in_cap}, __a.nc + 1, __a.nc)", "sc": f"IF({in_cap}, __a.sc + {vd}, __a.sc)",
+        "mnc": f"IF({in_cap}, least(__a.mnc, __v), __a.mnc)",
+        "mxc": f"IF({in_cap}, greatest(__a.mxc, __v), __a.mxc)",
         **win("lo_h", "hi_h", "sh", "ch"), **win("lo_m", "hi_m", "sm", "cm"),
         **win("lo_t", "hi_t", "st", "ct"),
     })
     finish_a = _struct({
-        "n": "CAST(a.i AS BIGINT)", "mu": "try_divide(a.s, a.i)",
-        "total_avg": "try_divide(CAST(a.fs AS DOUBLE), a.i)",
-        "constant": _constant("a.i", "a.s", "a.mn", "a.mx"),
-        "nc": "a.nc", "muc": "try_divide(a.sc, a.nc)",
-        "constant_c": _constant("a.nc", "a.sc", "a.mnc", "a.mxc"),
-        "head": "try_divide(a.sh, a.ch)", "mid": "try_divide(a.sm, a.cm)",
-        "tail": "try_divide(a.st, a.ct)",
+        "n": "CAST(__a.i AS BIGINT)", "mu": "try_divide(__a.s, __a.i)",
+        "total_avg": "try_divide(CAST(__a.fs AS DOUBLE), __a.i)",
+        "constant": _constant("__a.i", "__a.s", "__a.mn", "__a.mx"),
+        "nc": "__a.nc", "muc": "try_divide(__a.sc, __a.nc)",
+        "constant_c": _constant("__a.nc", "__a.sc", "__a.mnc", "__a.mxc"),
+        "head": "try_divide(__a.sh, __a.ch)", "mid": "try_divide(__a.sm, __a.cm)",
+        "tail": "try_divide(__a.st, __a.ct)",
     })
-    first = f"aggregate({c}, {zero_a}, (a, v) -> {step_a}, a -> {finish_a})"
-    d = f"({vd} - b.f.mu)"
-    dc = f"({vd} - b.f.muc)"
-    in_cap_b = f"(b.i < {int(cap)})"
+    first = f"aggregate({c}, {zero_a}, (__a, __v) -> {step_a}, __a -> {finish_a})"
+    d = f"({vd} - __b.f.mu)"
+    dc = f"({vd} - __b.f.muc)"
+    in_cap_b = f"(__b.i < {int(cap)})"
     zero_b = _struct({"f": first, "i": "0", "ss": "0D", "p2": "0D", "p3": "0D", "p4": "0D"})
     step_b = _struct({
-        "f": "b.f", "i": "b.i + 1", "ss": f"b.ss + {d} * {d}",
-        "p2": f"IF({in_cap_b}, b.p2 + {dc} * {dc}, b.p2)",
-        "p3": f"IF({in_cap_b}, b.p3 + {dc} * {dc} * {dc}, b.p3)",
-        "p4": f"IF({in_cap_b}, b.p4 + {dc} * {dc} * {dc} * {dc}, b.p4)",
+        "f": "__b.f", "i": "__b.i + 1", "ss": f"__b.ss + {d} * {d}",
+        "p2": f"IF({in_cap_b}, __b.p2 + {dc} * {dc}, __b.p2)",
+        "p3": f"IF({in_cap_b}, __b.p3 + {dc} * {dc} * {dc}, __b.p3)",
+        "p4": f"IF({in_cap_b}, __b.p4 + {dc} * {dc} * {dc} * {dc}, __b.p4)",
     })
-    cc = "b.f.constant_c"
+    cc = "__b.f.constant_c"
     finish_b = _struct({
-        "n": "b.f.n", "mu": "b.f.mu", "total_avg": "b.f.total_avg",
-        "ss": "IF(b.f.constant, 0D, b.ss)", "constant": "b.f.constant", "nc": "b.f.nc",
-        "m2": f"IF({cc}, 0D, try_divide(b.p2, b.f.nc))",
-        "m3": f"IF({cc}, 0D, try_divide(b.p3, b.f.nc))",
-        "m4": f"IF({cc}, 0D, try_divide(b.p4, b.f.nc))",
-        "constant_c": cc, "head": "b.f.head", "mid": "b.f.mid", "tail": "b.f.tail",
+        "n": "__b.f.n", "mu": "__b.f.mu", "total_avg": "__b.f.total_avg",
+        "ss": "IF(__b.f.constant, 0D, __b.ss)", "constant": "__b.f.constant", "nc": "__b.f.nc",
+        "m2": f"IF({cc}, 0D, try_divide(__b.p2, __b.f.nc))",
+        "m3": f"IF({cc}, 0D, try_divide(__b.p3, __b.f.nc))",
+        "m4": f"IF({cc}, 0D, try_divide(__b.p4, __b.f.nc))",
+        "constant_c": cc, "head": "__b.f.head", "mid": "__b.f.mid", "tail": "__b.f.tail",
     })
-    return f"aggregate({c}, {zero_b}, (b, v) -> {step_b}, b -> {finish_b})"
+    return f"aggregate({c}, {zero_b}, (__b, __v) -> {step_b}, __b -> {finish_b})"
 
 
 def series_summary(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mid=MID,
