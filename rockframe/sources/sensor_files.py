@@ -104,15 +104,30 @@ def sample_tokens(value: ColumnOrName) -> Column:
     return F.slice(t, 2, F.greatest(F.array_size(t) - 1, F.lit(0)))
 
 
+# Sample text made only of these characters holds decimal numbers, blanks
+# and malformed numbers; for such text a plain array cast reads every token
+# exactly as :func:`parse_token` does (Java's number parser trims blanks,
+# sends overflow to infinity and rejects the rest), without a per-token
+# lambda. Text with any other character (letters of nan, inf, suffixes, hex)
+# takes the token-by-token path.
+PLAIN_NUMBERS = r"^[0-9eE.,+\- \t\r]*$"
+
+
 def parse_line(value: ColumnOrName) -> dict[str, Column]:
     """``label`` (token 0 unchanged), ``samples``, ``n_tokens``, ``n_invalid``."""
-    raw = sample_tokens(value)
-    samples = F.transform(raw, parse_token)
+    v = col(value)
+    raw = sample_tokens(v)
+    after_label = F.substring(v, F.instr(v, ",") + 1, F.lit(2**31 - 1))
+    plain = F.instr(v, ",") == 0
+    plain = plain | after_label.rlike(PLAIN_NUMBERS)
+    samples = F.when(plain, raw.try_cast("array<double>").cast("array<float>")).otherwise(
+        F.transform(raw, parse_token)
+    )
     return {
-        "label": F.element_at(tokens(value), 1),
+        "label": F.element_at(tokens(v), 1),
         "samples": samples,
         "n_tokens": F.array_size(raw),
-        "n_invalid": F.array_size(F.filter(samples, lambda v: v.isNull())),
+        "n_invalid": F.array_size(samples) - F.array_size(F.array_compact(samples)),
     }
 
 

@@ -23,7 +23,7 @@ from rockframe.functions.labels import label_to_class
 from rockframe.operators import features as feats
 from rockframe.operators.cycles import KEY, SENSORS
 from rockframe.plans.upserts import (
-    GROUP, merge_rebuilt, read_bucketed, rebuild_groups, table_exists,
+    BUCKET, GROUP, bucket_of, merge_rebuilt, read_bucketed, rebuild_groups, table_exists,
 )
 from rockframe.sources.sensor_files import (
     malformed, newest_content, parsed_lines, sensor_file_lines, with_file_keys,
@@ -44,13 +44,33 @@ def _start(stream: DataFrame, checkpoint: str, trigger: dict | None, process=Non
 
 
 def land(batch: DataFrame, landing: str, batch_id: int) -> None:
-    """Append a batch to the landing table; a replayed batch overwrites itself."""
-    (batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(landing))
+    """Append a batch to the landing table; a replayed batch overwrites itself.
+
+    A batch holding a ``bucket`` column is also partitioned by that key
+    bucket, so a later rebuild of a few keys reads only their buckets, not
+    every line that ever arrived.
+    """
+    rows = batch.withColumn(BATCH, F.lit(batch_id))
+    parts = [BUCKET, BATCH] if BUCKET in batch.columns else [BATCH]
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(landing))
+
+
+def read_landed(spark: SparkSession, landing: str, buckets: DataFrame | None = None) -> DataFrame:
+    """Landed rows; with ``buckets`` only those bucket folders are read."""
+    rows = spark.read.parquet(landing)
+    if buckets is not None:
+        wanted = [r[BUCKET] for r in buckets.collect()]
+        rows = rows.where(F.col(BUCKET).isin(wanted)).drop(BUCKET)
+    return rows.drop(BATCH)
 
 
-def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.parquet(landing).drop(BATCH)
+def _group_bucket(lines: DataFrame, buckets: int) -> DataFrame:
+    """Lines with the bucket of their recording group (NULL keys for
+    non-sensor paths fall into one bucket)."""
+    keyed = with_file_keys(lines)
+    return keyed.withColumn(BUCKET, bucket_of(GROUP, buckets)).drop(
+        "is_sensor_file", *GROUP, "sensor")
 
 
 def consolidate_stream(lines: DataFrame, sink: str, landing: str, checkpoint: str,
@@ -64,7 +84,7 @@ def consolidate_stream(lines: DataFrame, sink: str, landing: str, checkpoint: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        land(batch, landing, batch_id)
+        land(_group_bucket(batch, buckets), landing, batch_id)
         if quarantine:
             rejected = (with_file_keys(batch.select("file_path", "delivery_id"))
                         .where(~F.col("is_sensor_file"))
@@ -73,7 +93,8 @@ def consolidate_stream(lines: DataFrame, sink: str, landing: str, checkpoint: st
         touched = sensor_file_lines(batch.select("file_path")).select(*GROUP).distinct()
         if touched.isEmpty():
             return
-        raw = read_landed(spark, landing)
+        wanted = touched.select(bucket_of(GROUP, buckets).alias(BUCKET)).distinct()
+        raw = read_landed(spark, landing, wanted)
         merge_rebuilt(spark, sink, touched, GROUP, rebuild_groups(raw, touched), buckets)
 
     return _start(lines, checkpoint, trigger, process)
@@ -89,11 +110,12 @@ def malformed_lines_stream(lines: DataFrame, sink: str, landing: str, checkpoint
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        land(batch, landing, batch_id)
+        land(batch.withColumn(BUCKET, bucket_of(["file_path"], buckets)), landing, batch_id)
         touched = sensor_file_lines(batch.select("file_path")).select("file_path").distinct()
         if touched.isEmpty():
             return
-        raw = read_landed(spark, landing).join(touched, "file_path", "left_semi")
+        wanted = touched.select(bucket_of(["file_path"], buckets).alias(BUCKET)).distinct()
+        raw = read_landed(spark, landing, wanted).join(touched, "file_path", "left_semi")
         content = newest_content(sensor_file_lines(raw))
         rebuilt = malformed(parsed_lines(content)).select(*MALFORMED_COLUMNS)
         merge_rebuilt(spark, sink, touched, ["file_path"], rebuilt, buckets)
