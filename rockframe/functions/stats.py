@@ -36,10 +36,11 @@ def _constant(n: str, s: str, mn: str, mx: str) -> str:
 
 
 def moments_sql(arr: str) -> str:
-    """SQL text of ``struct(n, mean, m2, m3, m4, constant)`` of an array.
+    """SQL text of ``struct(n, mean, ss, m2, m3, m4, constant)`` of an array.
 
-    ``m_k`` is the mean of ``(x - mean)^k``; ``constant`` marks a non-empty
-    window of one repeated value, whose moments are exactly 0.
+    ``m_k`` is the mean of ``(x - mean)^k`` and ``ss`` the sum of squared
+    deviations; ``constant`` marks a non-empty window of one repeated value,
+    whose moments are exactly 0.
     """
     first = (
         f"aggregate({arr}, "
@@ -63,6 +64,7 @@ def moments_sql(arr: str) -> str:
         + ", __b -> "
         + _struct({
             "n": "__b.f.n", "mean": "__b.f.mu",
+            "ss": "IF(__b.f.constant, 0D, __b.p2)",
             "m2": "IF(__b.f.constant, 0D, try_divide(__b.p2, __b.f.n))",
             "m3": "IF(__b.f.constant, 0D, try_divide(__b.p3, __b.f.n))",
             "m4": "IF(__b.f.constant, 0D, try_divide(__b.p4, __b.f.n))",
@@ -184,81 +186,33 @@ def kruskal_wallis(*series: str) -> Column:
 
 def series_summary_sql(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mid=MID,
                        tail: int = TAIL) -> str:
-    """SQL text of everything the feature job needs from one series, in two
-    folds (see :func:`series_summary`)."""
+    """SQL text of everything the feature job needs from one series (see
+    :func:`series_summary`)."""
+    from rockframe.functions.series import mean_sql, slice_window_sql
+
     c = ident(x)
-    n = f"array_size({c})"
     length = f"array_size({ident(anchor)})"
-    bounds = {
-        "lo_h": resolve_bound(n, head[0]), "hi_h": resolve_bound(n, head[1]),
-        "lo_m": resolve_bound(n, mid[0]), "hi_m": resolve_bound(n, mid[1]),
-        "lo_t": resolve_bound(n, f"{length} - {tail}"), "hi_t": resolve_bound(n, length),
-    }
-    zero_a = _struct({
-        "i": "0", **bounds,
-        "s": "0D", "fs": "CAST(0 AS FLOAT)", "mn": "CAST(NULL AS FLOAT)",
-        "mx": "CAST(NULL AS FLOAT)",
-        "nc": "0L", "sc": "0D", "mnc": "CAST(NULL AS FLOAT)", "mxc": "CAST(NULL AS FLOAT)",
-        "sh": "0D", "ch": "0", "sm": "0D", "cm": "0", "st": "0D", "ct": "0",
-    })
-    vd = "CAST(__v AS DOUBLE)"
-    in_cap = f"(__a.i < {int(cap)})"
-
-    def win(lo, hi, s, cnt):
-        inside = f"(__a.i >= __a.{lo} AND __a.i < __a.{hi})"
-        return {s: f"IF({inside}, __a.{s} + {vd}, __a.{s})", cnt: f"IF({inside}, __a.{cnt} + 1, __a.{cnt})"}
-
-    step_a = _struct({
-        "i": "__a.i + 1", **{k: f"__a.{k}" for k in bounds},
-        "s": f"__a.s + {vd}", "fs": "CAST(__a.fs + __v AS FLOAT)",
-        "mn": "least(__a.mn, __v)", "mx": "greatest(__a.mx, __v)",
-        "nc": f"IF({in_cap}, __a.nc + 1, __a.nc)", "sc": f"IF({in_cap}, __a.sc + {vd}, __a.sc)",
-        "mnc": f"IF({in_cap}, least(__a.mnc, __v), __a.mnc)",
-        "mxc": f"IF({in_cap}, greatest(__a.mxc, __v), __a.mxc)",
-        **win("lo_h", "hi_h", "sh", "ch"), **win("lo_m", "hi_m", "sm", "cm"),
-        **win("lo_t", "hi_t", "st", "ct"),
-    })
-    finish_a = _struct({
-        "n": "CAST(__a.i AS BIGINT)", "mu": "try_divide(__a.s, __a.i)",
-        "total_avg": "try_divide(CAST(__a.fs AS DOUBLE), __a.i)",
-        "constant": _constant("__a.i", "__a.s", "__a.mn", "__a.mx"),
-        "nc": "__a.nc", "muc": "try_divide(__a.sc, __a.nc)",
-        "constant_c": _constant("__a.nc", "__a.sc", "__a.mnc", "__a.mxc"),
-        "head": "try_divide(__a.sh, __a.ch)", "mid": "try_divide(__a.sm, __a.cm)",
-        "tail": "try_divide(__a.st, __a.ct)",
-    })
-    first = f"aggregate({c}, {zero_a}, (__a, __v) -> {step_a}, __a -> {finish_a})"
-    d = f"({vd} - __b.f.mu)"
-    dc = f"({vd} - __b.f.muc)"
-    in_cap_b = f"(__b.i < {int(cap)})"
-    zero_b = _struct({"f": first, "i": "0", "ss": "0D", "p2": "0D", "p3": "0D", "p4": "0D"})
-    step_b = _struct({
-        "f": "__b.f", "i": "__b.i + 1", "ss": f"__b.ss + {d} * {d}",
-        "p2": f"IF({in_cap_b}, __b.p2 + {dc} * {dc}, __b.p2)",
-        "p3": f"IF({in_cap_b}, __b.p3 + {dc} * {dc} * {dc}, __b.p3)",
-        "p4": f"IF({in_cap_b}, __b.p4 + {dc} * {dc} * {dc} * {dc}, __b.p4)",
-    })
-    cc = "__b.f.constant_c"
-    finish_b = _struct({
-        "n": "__b.f.n", "mu": "__b.f.mu", "total_avg": "__b.f.total_avg",
-        "ss": "IF(__b.f.constant, 0D, __b.ss)", "constant": "__b.f.constant", "nc": "__b.f.nc",
-        "m2": f"IF({cc}, 0D, try_divide(__b.p2, __b.f.nc))",
-        "m3": f"IF({cc}, 0D, try_divide(__b.p3, __b.f.nc))",
-        "m4": f"IF({cc}, 0D, try_divide(__b.p4, __b.f.nc))",
-        "constant_c": cc, "head": "__b.f.head", "mid": "__b.f.mid", "tail": "__b.f.tail",
+    total = (f"try_divide(CAST(aggregate({c}, CAST(0 AS FLOAT), "
+             f"(__a, __v) -> CAST(__a + __v AS FLOAT)) AS DOUBLE), array_size({c}))")
+    return _struct({
+        "whole": moments_sql(c),
+        "capped": moments_sql(f"slice({c}, 1, {int(cap)})"),
+        "total_avg": total,
+        "head": mean_sql(slice_window_sql(x, *head)),
+        "mid": mean_sql(slice_window_sql(x, *mid)),
+        "tail": mean_sql(slice_window_sql(x, f"{length} - {tail}", length)),
     })
-    return f"aggregate({c}, {zero_b}, (__b, __v) -> {step_b}, __b -> {finish_b})"
 
 
 def series_summary(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mid=MID,
                    tail: int = TAIL) -> Column:
-    """Everything the feature job needs from one series, in two folds.
-
-    The first fold takes, per element, the running sums of the whole series
-    (double and single precision), of the first ``cap`` samples, and of the
-    head, mid and tail windows (the tail ends at the anchor series' length),
-    with minima and maxima for constant checks. The second fold, seeded with
-    the first fold's result, takes the centred power sums of the whole series
-    and of the capped window.
+    """Everything the feature job needs from one series.
+
+    ``whole`` and ``capped`` are :func:`moments` of the whole series and of
+    its first ``cap`` samples; ``total_avg`` is the single-precision mean;
+    ``head``, ``mid`` and ``tail`` are window means, the tail ending at the
+    anchor series' length. Each part is its own small fold over a slice: a
+    fold's state is rebuilt for every element, so several folds with two to
+    four fields run several times faster than one fold carrying all of them.
     """
     return F.expr(series_summary_sql(x, anchor, cap, head, mid, tail))

@@ -1,7 +1,7 @@
 """The feature job: ten columns per sensor and four cross-sensor columns.
 
 All features are a map-only projection over the cycle rows: each sensor's
-series is read by two folds (:func:`series_summary`), the cross-sensor rank
+series is read by a few small folds (:func:`series_summary`), the cross-sensor rank
 test by one sort and one fold. No Python runs on the executors and no row is
 shuffled by the features themselves.
 """
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rockframe.functions.labels import label_to_class
 from rockframe.functions.stats import (
-    HEAD, MID, MOMENT_CAP, TAIL, kruskal_wallis, one_sample_t, pooled_t, series_summary,
+    HEAD, MID, MOMENT_CAP, TAIL, kruskal_wallis, kurtosis_of, one_sample_t, pooled_t,
+    series_summary, skewness_of,
 )
 from rockframe.operators.cycles import ANCHOR, KEY, SENSORS, dedupe_cycles
 
@@ -52,13 +53,10 @@ def with_sensor_summaries(df: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
 def sensor_feature_columns(sensor: str, narrow: bool = True) -> dict:
     """The ten feature columns of one sensor, read from its summary struct."""
     m = F.col(_summary_col(sensor))
-    f = (lambda c: c.cast("float")) if narrow else (lambda c: c)
+    w, c = m["whole"], m["capped"]
+    f = (lambda v: v.cast("float")) if narrow else (lambda v: v)
     head, tail = f(m["head"]), f(m["tail"])
-    const_c = m["constant_c"]
-    var = m["m2"]
-    skew = F.when(~const_c, F.try_divide(m["m3"], F.pow(var, 1.5)))
-    kurt = F.when(~const_c, F.try_divide(m["m4"], var * var) - 3.0)
-    twtt = one_sample_t(m["n"], m["mu"], m["ss"], m["constant"], m["total_avg"])
+    twtt = one_sample_t(w["n"], w["mean"], w["ss"], w["constant"], m["total_avg"])
     return {
         f"{sensor}_avg_first_150": head,
         f"{sensor}_avg_last_150": tail,
@@ -66,9 +64,9 @@ def sensor_feature_columns(sensor: str, narrow: bool = True) -> dict:
         f"{sensor}_avg_diff": head - tail,
         f"{sensor}_size": F.array_size(sensor).cast("float"),
         f"{sensor}_total_avg": m["total_avg"],
-        f"{sensor}_variance": f(var),
-        f"{sensor}_skew": f(skew),
-        f"{sensor}_kurtosis": f(kurt),
+        f"{sensor}_variance": f(c["m2"]),
+        f"{sensor}_skew": f(skewness_of(c)),
+        f"{sensor}_kurtosis": f(kurtosis_of(c)),
         f"{sensor}_twtt": f(twtt),
     }
 
@@ -78,9 +76,9 @@ def cross_feature_columns(sensors=SENSORS, narrow: bool = True) -> dict:
     f = (lambda c: c.cast("float")) if narrow else (lambda c: c)
     out = {}
     for a, b in combinations(sensors, 2):
-        ma, mb = F.col(_summary_col(a)), F.col(_summary_col(b))
+        ma, mb = F.col(_summary_col(a))["whole"], F.col(_summary_col(b))["whole"]
         out[f"{a}_{b}_kwut"] = f(
-            pooled_t(ma["n"], ma["mu"], ma["ss"], mb["n"], mb["mu"], mb["ss"])
+            pooled_t(ma["n"], ma["mean"], ma["ss"], mb["n"], mb["mean"], mb["ss"])
         )
     out["_".join(sensors) + "_kwht"] = f(kruskal_wallis(*sensors))
     return out
