@@ -4,11 +4,12 @@ Position is the only link between the three sensor files of a recording
 group ``(folder, kind, individual)``: line ``k`` of each file is the same
 cycle, and the anchor (``pdmp``) decides which cycles exist. Alignment is one
 aggregation keyed by ``(group, line_no)``, never a join per file, and lines
-are parsed before that shuffle so floats, not text, cross the network.
+are parsed before that shuffle so floats, not text, cross the network (an
+under-split input is parsed after it; see :mod:`rockframe.sources.sensor_files`).
 
 To survive a hot group (one group may hold a large share of all lines), rows
 are partitioned by ``(group, line bucket)`` where a bucket is a block of
-``LINE_BUCKET`` consecutive line numbers; alignment and numbering then reuse
+``sensor_files.LINE_BUCKET`` consecutive line numbers; alignment and numbering then reuse
 that one partitioning.
 """
 
@@ -18,26 +19,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rockframe.sources.sensor_files import (
-    SENSORS, newest_content, parsed_lines, sensor_content, sensor_file_lines, with_file_keys,
+    SENSORS, line_bucket, newest_content, parsed_content, sensor_content,
+    sensor_file_lines, with_file_keys,
 )
 
 ANCHOR = "pdmp"
 GROUP = ["folder", "kind", "individual"]
 LINE_KEY = GROUP + ["line_no"]
-LINE_BUCKET = 4096
-
-
-def line_bucket(line_no: str = "line_no"):
-    return F.floor((F.col(line_no) - 1) / LINE_BUCKET).cast("long")
 
 
 def align(content: DataFrame, values: list[str], sensors=SENSORS, anchor: str = ANCHOR) -> DataFrame:
     """One row per anchor line: ``has_{s}`` and ``{s}_{value}`` for each sensor.
 
     ``content`` holds the newest content rows of sensor files with
-    ``folder, kind, individual, sensor, line_no`` and the ``values`` columns.
+    ``folder, kind, individual, sensor, line_no`` and the ``values`` columns,
+    and may already hold the line block ``__b`` it was partitioned by.
     """
-    keyed = content.withColumn("__b", line_bucket()).repartition(*GROUP, "__b")
+    if "__b" not in content.columns:
+        content = content.withColumn("__b", line_bucket())
+    keyed = content.repartition(*GROUP, "__b")
     aggs = []
     for s in sensors:
         is_s = F.col("sensor") == s
@@ -76,9 +76,9 @@ def with_global_index(cycles: DataFrame, out: str = "index") -> DataFrame:
     """Dense 1..N numbering in the order kind, unit, folder (bytes), line_no.
 
     Two-level prefix sum: cycles are counted per ``(kind, unit, folder, line
-    bucket)`` (a table ~``LINE_BUCKET`` times smaller than the data); running
+    bucket)`` (a table ~``sensor_files.LINE_BUCKET`` times smaller than the data); running
     sums over that table give each bucket its offset, and a row number inside
-    each bucket (at most ``LINE_BUCKET`` rows) completes the index. The result
+    each bucket (at most ``sensor_files.LINE_BUCKET`` rows) completes the index. The result
     depends only on the keys, never on splits or storage order.
     """
     keyed = cycles.withColumn("__b", line_bucket())
@@ -129,8 +129,10 @@ def consolidate_cycles(raw: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
     Rejected paths and superseded deliveries are ignored; invalid tokens
     become NULL samples in place.
     """
-    content = parsed_lines(sensor_content(raw)).select(
-        *GROUP, "sensor", "line_no", "label", "samples"
+    parsed = parsed_content(raw, tuple(GROUP))
+    content = parsed.select(
+        *GROUP, "sensor", "line_no", *[c for c in ["__b"] if c in parsed.columns],
+        "label", "samples",
     )
     aligned = align(content, ["label", "samples"], sensors, anchor)
     cycles = aligned.select(
@@ -164,7 +166,7 @@ def sensor_line_gaps(raw: DataFrame) -> DataFrame:
 
 def parse_sensor_lines(raw: DataFrame) -> DataFrame:
     """Every line of the newest content of every sensor file, parsed."""
-    return parsed_lines(sensor_content(raw)).select(
+    return parsed_content(raw).select(
         "file_path", "line_no", "label", "samples", "n_tokens", "n_invalid"
     )
 

@@ -17,7 +17,7 @@ from rockframe.operators import features as feats
 from rockframe.operators import ingest
 from rockframe.operators.cycles import KEY, SENSORS
 from rockframe.sources import storage
-from rockframe.sources.sensor_files import malformed, parsed_lines, sensor_content
+from rockframe.sources.sensor_files import malformed, parsed_content
 from rockframe.sources.tables import read_cycles, read_fault_codes, read_raw_lines, read_units
 
 CONSOLIDATED_COLUMNS = [
@@ -130,7 +130,7 @@ def run_consolidate(spark: SparkSession, raw: DataFrame, out: str,
     """
     if quarantine:
         storage.write_quarantine(ingest.rejected_files(raw), f"{quarantine}/rejected_files")
-        bad = malformed(parsed_lines(sensor_content(raw))).select(
+        bad = malformed(parsed_content(raw)).select(
             "file_path", "line_no", "first_bad_pos", "first_bad_token", "n_invalid"
         )
         storage.write_quarantine(bad, f"{quarantine}/malformed_lines")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rockframe.operators import ingest
-from rockframe.sources.sensor_files import malformed, parsed_lines, sensor_content
+from rockframe.sources.sensor_files import malformed, parsed_content
 from rockframe.sources.tables import read_raw_lines, read_units
 
 
@@ -35,7 +35,7 @@ def parse_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Content lines holding a token that is not a number."""
-    parsed = parsed_lines(sensor_content(read_raw_lines(spark, root)))
+    parsed = parsed_content(read_raw_lines(spark, root))
     return malformed(parsed).select(
         "file_path", "line_no", "first_bad_pos", "first_bad_token", "n_invalid"
     )

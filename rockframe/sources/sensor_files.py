@@ -5,6 +5,11 @@ ingested_at``. A sensor file is a path whose last segment is
 ``{data|ref}_{pdmp|pin|po}{unit}.csv`` (case-sensitive); its folder is the
 path before the last slash. A path can be uploaded several times; the upload
 with the greatest ``delivery_id`` is the file's content.
+
+Parsing is CPU-bound. A large input is read in many splits and parsed where
+it is read, so floats rather than text cross any later shuffle. An input read
+in fewer splits than the session has cores (one small file) is first
+hash-partitioned by file and block of lines, and parsed after that shuffle.
 """
 
 from __future__ import annotations
@@ -25,6 +30,9 @@ NAN_TOKEN = r"^(?i)[+-]?nan$"
 INF_TOKEN = r"^(?i)([+-]?)(inf|infinity)$"
 # Characters trimmed from both ends of a sample token.
 TOKEN_PAD = " \t\r"
+# Consecutive line numbers per block: the unit by which the lines of one file
+# (or recording group) are spread over partitions.
+LINE_BUCKET = 4096
 
 
 def file_name(path: ColumnOrName) -> Column:
@@ -82,6 +90,32 @@ def sensor_content(lines: DataFrame) -> DataFrame:
     return newest_content(sensor_file_lines(lines))
 
 
+def line_bucket(line_no: str = "line_no") -> Column:
+    return F.floor((F.col(line_no) - 1) / LINE_BUCKET).cast("long")
+
+
+def under_split(lines: DataFrame) -> bool:
+    """True when ``lines`` is read in fewer splits than the session has cores."""
+    return lines.rdd.getNumPartitions() < lines.sparkSession.sparkContext.defaultParallelism
+
+
+def parsed_content(raw: DataFrame, group: tuple[str, ...] | None = None) -> DataFrame:
+    """Newest content of every sensor file, parsed.
+
+    When ``raw`` is under-split, the rows are first hash-partitioned so that
+    the parse uses every core: by line, or, with ``group``, by ``group`` and
+    line block (column ``__b``), which a later shuffle on the same keys
+    reuses.
+    """
+    content = sensor_content(raw)
+    if under_split(raw):
+        if group is None:
+            content = content.repartition("file_path", "line_no")
+        else:
+            content = content.withColumn("__b", line_bucket()).repartition(*group, "__b")
+    return parsed_lines(content)
+
+
 def parse_token(token: Column) -> Column:
     """One sample token -> float (via the nearest double), NULL if invalid."""
     t = F.trim(token, F.lit(TOKEN_PAD))
@@ -127,7 +161,8 @@ def parse_line(value: ColumnOrName) -> dict[str, Column]:
         "label": F.element_at(tokens(v), 1),
         "samples": samples,
         "n_tokens": F.array_size(raw),
-        "n_invalid": F.array_size(samples) - F.array_size(F.array_compact(samples)),
+        # One reference to ``samples``: an interpreted filter would parse twice.
+        "n_invalid": F.array_size(F.filter(samples, lambda x: x.isNull())),
     }
 
 
