@@ -196,7 +196,8 @@ def series_summary_sql(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mi
              f"(__a, __v) -> CAST(__a + __v AS FLOAT)) AS DOUBLE), array_size({c}))")
     return _struct({
         "whole": moments_sql(c),
-        "capped": moments_sql(f"slice({c}, 1, {int(cap)})"),
+        "capped": (f"IF(array_size({c}) > {int(cap)}, "
+                   f"{moments_sql(f'slice({c}, 1, {int(cap)})')}, NULL)"),
         "total_avg": total,
         "head": mean_sql(slice_window_sql(x, *head)),
         "mid": mean_sql(slice_window_sql(x, *mid)),
@@ -209,7 +210,8 @@ def series_summary(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mid=MI
     """Everything the feature job needs from one series.
 
     ``whole`` and ``capped`` are :func:`moments` of the whole series and of
-    its first ``cap`` samples; ``total_avg`` is the single-precision mean;
+    its first ``cap`` samples, ``capped`` being NULL (not folded again) when
+    the series has no more than ``cap`` samples; ``total_avg`` is the single-precision mean;
     ``head``, ``mid`` and ``tail`` are window means, the tail ending at the
     anchor series' length. Each part is its own small fold over a slice: a
     fold's state is rebuilt for every element, so several folds with two to

@@ -53,7 +53,7 @@ def with_sensor_summaries(df: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
 def sensor_feature_columns(sensor: str, narrow: bool = True) -> dict:
     """The ten feature columns of one sensor, read from its summary struct."""
     m = F.col(_summary_col(sensor))
-    w, c = m["whole"], m["capped"]
+    w, c = m["whole"], F.coalesce(m["capped"], m["whole"])
     f = (lambda v: v.cast("float")) if narrow else (lambda v: v)
     head, tail = f(m["head"]), f(m["tail"])
     twtt = one_sample_t(w["n"], w["mean"], w["ss"], w["constant"], m["total_avg"])

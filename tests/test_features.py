@@ -207,3 +207,14 @@ def test_label_to_class(spark):
     df = spark.createDataFrame([(v,) for v in labels], "l string")
     got = [r.c for r in df.select(label_to_class("l").alias("c")).collect()]
     assert got == [3, 3, 3, 4, -2, None, None, None, None, None, 5]
+
+
+@pytest.mark.parametrize("n", [570, 571, 572, 1000])
+def test_moment_features_cover_first_571_samples(spark, n):
+    x = _series(n)
+    rows = [(1, "1", x, _series(n, 70), _series(n, 30), 1, "data")]
+    r = feats.feature_table(spark.createDataFrame(rows, SCHEMA)).collect()[0]
+    m2, m3, m4 = _moments(x[:stats.MOMENT_CAP])
+    assert _close(r.pdmp_variance, float(np.float32(m2)), rel=1e-6)
+    assert _close(r.pdmp_skew, float(np.float32(m3 / m2 ** 1.5)), rel=1e-5)
+    assert _close(r.pdmp_kurtosis, float(np.float32(m4 / m2 ** 2 - 3)), rel=1e-5, abs_=1e-6)
