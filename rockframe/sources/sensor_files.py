@@ -14,6 +14,7 @@ hash-partitioned by file and block of lines, and parsed after that shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,8 +96,17 @@ def line_bucket(line_no: str = "line_no") -> Column:
 
 
 def under_split(lines: DataFrame) -> bool:
-    """True when ``lines`` is read in fewer splits than the session has cores."""
-    return lines.rdd.getNumPartitions() < lines.sparkSession.sparkContext.defaultParallelism
+    """True when ``lines`` is read in fewer splits than the session has cores.
+
+    Sessions that expose no split counts (Spark Connect) are taken as well
+    split, so nothing is added to the plan.
+    """
+    try:
+        splits = lines.rdd.getNumPartitions()
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+    except PySparkNotImplementedError:
+        return False
+    return splits < cores
 
 
 def parsed_content(raw: DataFrame, group: tuple[str, ...] | None = None) -> DataFrame:
