@@ -80,8 +80,12 @@ def with_global_index(cycles: DataFrame, out: str = "index") -> DataFrame:
     sums over that table give each bucket its offset, and a row number inside
     each bucket (at most ``sensor_files.LINE_BUCKET`` rows) completes the index. The result
     depends only on the keys, never on splits or storage order.
+
+    Cycles that still carry the line block ``__b`` of their alignment keep
+    it, so the numbering reuses the alignment's partitioning instead of
+    shuffling the series again.
     """
-    keyed = cycles.withColumn("__b", line_bucket())
+    keyed = cycles if "__b" in cycles.columns else cycles.withColumn("__b", line_bucket())
     bkey = ["kind", "individual", "folder", "__b"]
     counts = keyed.groupBy(*bkey).agg(F.count("*").alias("__n"))
     before = Window.unboundedPreceding
@@ -145,7 +149,7 @@ def consolidate_cycles(raw: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
     cols = ["fault_class", *sensors, "individual", "kind", "folder", "line_no"]
     if not with_index:
         return cycles.select(*cols)
-    return with_global_index(cycles.drop("__b")).select("index", *cols)
+    return with_global_index(cycles).select("index", *cols)
 
 
 def sensor_line_gaps(raw: DataFrame) -> DataFrame:

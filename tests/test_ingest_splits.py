@@ -1,4 +1,4 @@
-"""Ingest gives the same rows whether the raw lines come in few or many splits.
+"""Ingest plans: the same rows from few or many splits, one shuffle of series.
 
 An under-split input is spread before parsing; a well-split one is parsed
 where it is read. Both paths must produce the same tables.
@@ -29,3 +29,21 @@ def test_parse_path_does_not_change_rows(spark, name):
     cols = ["file_path", "line_no", "first_bad_pos", "first_bad_token", "n_invalid"]
     _same_rows(malformed(parsed_content(few)).select(*cols),
                malformed(parsed_content(many)).select(*cols))
+
+
+def test_numbering_reuses_the_alignment_shuffle(spark):
+    raw = read_raw_lines(spark, data_dir("sf0.001"))
+    raw = raw.repartition(2 * spark.sparkContext.defaultParallelism)
+    keys = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        plan = ingest.consolidate_cycles(raw)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    lines = plan.splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [row_number()" in line)
+    below = next(line for line in lines[window + 1:] if "Exchange" in line)
+    assert "REPARTITION_BY_COL" in below
