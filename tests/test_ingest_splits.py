@@ -47,3 +47,13 @@ def test_numbering_reuses_the_alignment_shuffle(spark):
     window = next(i for i, line in enumerate(lines) if "Window [row_number()" in line)
     below = next(line for line in lines[window + 1:] if "Exchange" in line)
     assert "REPARTITION_BY_COL" in below
+
+
+@pytest.mark.parametrize("query", [ingest.global_index, ingest.rejected_files,
+                                   ingest.sensor_line_gaps])
+def test_key_only_queries_skip_the_line_text(spark, query):
+    raw = read_raw_lines(spark, data_dir("sf0.001"))
+    plan = query(raw)._jdf.queryExecution().executedPlan().toString()
+    reads = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
+    assert reads
+    assert not any("value" in line for line in reads)
