@@ -57,10 +57,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = LICENS
         .where(F.exists(F.array("plain"), lambda p: reduce(Column.__or__, (F.contains(p, F.lit(g)) for g in necessary(grams, similarity)))))
         .withColumn("grams", F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))))
         .withColumn("grams", F.filter("grams", lambda g: g.isNotNull()))
-        .withColumn("best", F.array_max(F.array(*(_dice(-k, gs, similarity) for k, (_, gs) in enumerate(grams, 1))))))
+        .withColumn("best", F.array_max(_similar(grams, similarity))))
     return (found.where(F.col("best.dice") >= similarity)
-            .select("doc_id", "passage", F.element_at(F.array(*(F.lit(n) for n, _ in grams)), -F.col("best.order")).alias("license"),
-                    F.col("best.dice").alias("similarity"), "notice"))
+            .select("doc_id", "passage", "best.license", F.col("best.dice").alias("similarity"), "notice"))
 
 
 def necessary(grams: Sequence[tuple[str, list[str]]], similarity: float) -> list[str]:
@@ -78,9 +77,13 @@ def necessary(grams: Sequence[tuple[str, list[str]]], similarity: float) -> list
     return sorted(out)
 
 
-def _dice(order: int, template: list[str], similarity: float) -> Column:
-    """Dice coefficient with one template, null if the passage is too short or long to match it."""
+def _similar(templates: Sequence[tuple[str, list[str]]], similarity: float) -> Column:
+    """Dice coefficients with the templates whose size lets the passage match."""
     size, ratio = F.size("grams"), (2 - similarity) / similarity
-    fits = size.between(ceil(len(template) / ratio - 1e-9), floor(len(template) * ratio + 1e-9))
-    dice = 2 * F.size(F.array_intersect("grams", F.array(*map(F.lit, template)))) / (size + len(template))
-    return F.when(fits, F.struct(dice.alias("dice"), F.lit(order).alias("order")))
+    listed = F.array(*(
+        F.struct(F.lit(name).alias("license"), F.lit(-k).alias("order"), F.array(*map(F.lit, gs)).alias("grams"),
+                 F.lit(ceil(len(gs) / ratio - 1e-9)).alias("least"), F.lit(floor(len(gs) * ratio + 1e-9)).alias("most"))
+        for k, (name, gs) in enumerate(templates)))
+    near = F.filter(listed, lambda t: size.between(t["least"], t["most"]))
+    return F.transform(near, lambda t: F.struct(
+        (2 * F.size(F.array_intersect("grams", t["grams"])) / (size + F.size(t["grams"]))).alias("dice"), t["order"].alias("order"), t["license"].alias("license")))
