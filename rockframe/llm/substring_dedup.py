@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from rockframe.llm.words import blank_words, fingerprints, starts_of, text_chunks, windows
@@ -29,7 +30,8 @@ BUCKETS = 1 << 14
 #: Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
 
-PACKET = "part int, ids binary, versions binary, counts binary, offsets binary, gaps binary, nodes binary"
+PACKET = "part int, packet long, ids binary, versions binary, counts binary, offsets binary, gaps binary, nodes binary"
+REPLY = "packet long, ids binary, versions binary, starts binary"
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
@@ -79,7 +81,8 @@ def repeated_starts(docs: DataFrame, min_words: int) -> DataFrame:
     parts, common = _plan(docs, min_words)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, versions, offsets, words in _packets(batches):
+        task = TaskContext.get().partitionId() << 32
+        for packet, (ids, versions, offsets, words) in enumerate(_packets(batches), task):
             at = starts_of(offsets, min_words)
             if not len(at):
                 continue
@@ -97,12 +100,12 @@ def repeated_starts(docs: DataFrame, min_words: int) -> DataFrame:
                 sent = b"" if later[own[0]] else nodes[own].view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x]) for x in (
-                        np.int32(part[own[0]] // 2), ids[here].tobytes(), versions[here].tobytes(),
+                        np.int32(part[own[0]] // 2), packet, ids[here].tobytes(), versions[here].tobytes(),
                         counts.astype(np.int32).tobytes(), offsets[here].astype(np.int32).tobytes(), _pack(at[own]), sent)],
                     [x.split()[0] for x in PACKET.split(", ")])
 
-    return (docs.mapInArrow(deal, PACKET).groupBy("part")
-            .applyInArrow(_subtree, "doc_id long, version int, starts array<int>"))
+    return (docs.mapInArrow(deal, PACKET).groupBy("part").applyInArrow(_subtree, REPLY)
+            .groupBy("packet").applyInArrow(_by_document, "doc_id long, version int, starts array<int>"))
 
 
 def _plan(docs: DataFrame, min_words: int) -> tuple[int, list[np.ndarray]]:
@@ -154,22 +157,32 @@ def _in_smaller(nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _subtree(packets: pa.Table) -> pa.Table:
-    """Arrange a group's suffixes by node and return the positions under nodes of smaller documents."""
-    leaves, settled = [], []
-    for p in packets.drop_columns("part").to_pylist():
+    """Arrange a group's suffixes by node; answer each packet with its positions under nodes of smaller documents."""
+    answers, waiting = [], []
+    for p in packets.to_pylist():
         counts = np.frombuffer(p["counts"], np.int32)
         ids, versions, offsets = (np.repeat(np.frombuffer(p[k], t), counts) for k, t in (("ids", np.int64), ("versions", np.int32), ("offsets", np.int32)))
-        nodes = np.zeros((len(ids) if p["nodes"] else 0, 8), np.uint8)
-        nodes[:, :7] = np.frombuffer(p["nodes"], np.uint8).reshape(-1, 7)
-        (leaves if p["nodes"] else settled).append((ids, versions, (_unpack(p["gaps"]) - offsets).astype(np.int32), nodes.view(np.uint64).ravel()))
-    if leaves:
-        ids, versions, starts, nodes = (np.concatenate(x) for x in zip(*leaves))
-        hit = np.flatnonzero(_in_smaller(nodes, ids))
-        settled.append((ids[hit], versions[hit], starts[hit], nodes[:0]))
-    ids, versions, starts, _ = (np.concatenate(x) for x in zip(*settled))
+        found = p["packet"], ids, versions, (_unpack(p["gaps"]) - offsets).astype(np.int32)
+        if p["nodes"]:
+            nodes = np.zeros((len(ids), 8), np.uint8)
+            nodes[:, :7] = np.frombuffer(p["nodes"], np.uint8).reshape(-1, 7)
+            waiting.append((*found, nodes.view(np.uint64).ravel()))
+        else:
+            answers.append(found)
+    if waiting:
+        hit = _in_smaller(np.concatenate([w[4] for w in waiting]), np.concatenate([w[1] for w in waiting]))
+        ends = np.cumsum([len(w[1]) for w in waiting])[:-1]
+        answers += [(w[0], *(x[own] for x in w[1:4])) for w, own in zip(waiting, np.split(hit, ends)) if own.any()]
+    return pa.table({"packet": pa.array([a[0] for a in answers], pa.int64()),
+                     **{name: pa.array([a[k].tobytes() for a in answers], pa.binary()) for k, name in enumerate(("ids", "versions", "starts"), 1)}})
+
+
+def _by_document(answers: pa.Table) -> pa.Table:
+    """One row per document of a packet, with all of its positions found."""
+    ids, versions, starts = (np.frombuffer(b"".join(answers[k].to_pylist()), t) for k, t in (("ids", np.int64), ("versions", np.int32), ("starts", np.int32)))
     order = np.lexsort((versions, ids))
     ids, versions, starts = ids[order], versions[order], starts[order]
-    first = np.flatnonzero(np.concatenate([[True] * (len(ids) > 0), (ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1])]))
+    first = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1])]))
     lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), pa.int32()), pa.array(starts))
     return pa.table({"doc_id": ids[first], "version": versions[first], "starts": lists})
 
