@@ -23,7 +23,8 @@ def components(links: DataFrame) -> DataFrame:
         links = _downwards(_to_smallest(both, F.col("b") > F.col("a")))
         links = cut(_downwards(_to_smallest(links, F.lit(True))))
         if (now := _state(links)) == seen:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            ends = links.select("b").distinct().select("b", F.col("b").alias("component"))
+            return links.unionAll(ends).toDF("node", "component")
         seen = now
 
 

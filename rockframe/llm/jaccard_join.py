@@ -24,8 +24,10 @@ from rockframe.llm.words import fingerprints, lower_blank_words, mix, text_chunk
 
 #: Second-level parts in a group of the partition; a signature covers all but one.
 GROUP_PARTS = 2
-#: Parts beyond those needed, so that a set with up to this many empty parts need not sign them.
+#: Parts beyond those needed. Similar sets then agree on this many choices at least.
 SPARE_PARTS = 2
+#: An empty choice says nothing. Sets with ``SPARE_PARTS`` of them are partitioned anew, so often at most.
+PARTITIONS = 4
 #: A size band reaches over this many factors of 1 / similarity.
 BAND_STEPS = 3
 #: Sets and shingles in a block; sets that share signatures are compared block by block.
@@ -99,21 +101,32 @@ def signatures_of(shingles: np.ndarray, percent: int) -> np.ndarray:
     if not size or _most_different(size + floor(size * ratio + 1e-9), percent) < 1:
         return out[0]  # only an equal set is similar enough
     band = lambda n: floor(log(n) / log(ratio) / BAND_STEPS + 1e-9) if percent < 100 else 0
-    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
     for b in range(band(size), band(size * ratio) + 1):
         parts = _most_different(2 * ratio ** (BAND_STEPS * (b + 1)), percent) + 1 + SPARE_PARTS
         parts += -parts % GROUP_PARTS
-        # equal ranges of the fingerprints' upper half; the set is sorted, so each part is a slice
-        cuts = np.searchsorted(shingles, (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts) << np.uint64(32))
-        cuts[-1] = size
-        held = totals[cuts[1:]] - totals[cuts[:-1]]
-        grouped = held.reshape(-1, GROUP_PARTS)
-        chosen = (grouped.sum(1, keepdims=True) - grouped).ravel()
-        signed = mix(chosen + mix(np.arange(parts, dtype=np.uint64) + np.uint64(b << 32)))
-        out.append(signed[chosen != 0] if np.count_nonzero(chosen == 0) <= SPARE_PARTS else signed)
+        own = shingles
+        for again in range(PARTITIONS):
+            chosen = _choices(own, parts)
+            signed = mix(chosen + mix(np.arange(parts, dtype=np.uint64) + np.uint64((b * PARTITIONS + again) << 32)))
+            empty = chosen == 0
+            if np.count_nonzero(empty) < SPARE_PARTS:
+                out.append(signed[~empty])
+                break
+            out.append(signed if again == PARTITIONS - 1 else signed[~empty])
+            own = np.sort(mix(own + np.uint64(1)))
     return np.concatenate(out)
 
 
+def _choices(shingles: np.ndarray, parts: int) -> np.ndarray:
+    """For each part of a sorted set, a digest of its group without it; 0 if nothing is left."""
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
+    # equal ranges of the fingerprints' upper half; the set is sorted, so each part is a slice
+    cuts = np.searchsorted(shingles, (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts) << np.uint64(32))
+    cuts[-1] = len(shingles)
+    held = (totals[cuts[1:]] - totals[cuts[:-1]]).reshape(-1, GROUP_PARTS)
+    return (held.sum(1, keepdims=True) - held).ravel()
+
+
 def _most_different(sizes: float, percent: int) -> int:
     """Shingles in one set only, at most, of two similar sets with ``sizes`` shingles together."""
     return floor(sizes * (100 - percent) / (100 + percent) + 1e-9)
