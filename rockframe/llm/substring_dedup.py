@@ -89,7 +89,7 @@ def repeated_starts(docs: DataFrame, min_words: int) -> DataFrame:
             nodes, doc = windows(words, min_words)[at], np.repeat(np.arange(len(ids)), np.diff(offsets))[at]
             later = _in_smaller(nodes, ids[doc])
             part = nodes
-            for length, crowded in reversed([*zip(PREFIX_WORDS, common)]):
+            for length, crowded in reversed([*common.items()]):
                 prefix = windows(words, length)[at]
                 part = np.where(crowded[prefix % np.uint64(BUCKETS)], part, prefix)
             # what this packet has settled already travels without its node
@@ -108,23 +108,24 @@ def repeated_starts(docs: DataFrame, min_words: int) -> DataFrame:
             .groupBy("packet").applyInArrow(_by_document, "doc_id long, version int, starts array<int>"))
 
 
-def _plan(docs: DataFrame, min_words: int) -> tuple[int, list[np.ndarray]]:
+def _plan(docs: DataFrame, min_words: int) -> tuple[int, dict[int, np.ndarray]]:
     """Number of groups, and for each prefix length the buckets that need a longer one."""
+    lengths = [n for n in PREFIX_WORDS if n <= min_words]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(PREFIX_WORDS), BUCKETS), np.int64)
+        total = np.zeros((len(lengths), BUCKETS), np.int64)
         for _, words, offsets in text_chunks(batches, blank_words):
             at, words = starts_of(offsets, min_words), fingerprints(words)
-            for k, length in enumerate(PREFIX_WORDS):
+            for k, length in enumerate(lengths):
                 if len(at):
                     total[k] += np.bincount((windows(words, length)[at] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         k, bucket = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(bucket), pa.array(total[k, bucket])], ["k", "bucket", "n"])
 
-    total = np.zeros((len(PREFIX_WORDS), BUCKETS), np.int64)
+    total = np.zeros((len(lengths), BUCKETS), np.int64)
     for k, bucket, n in docs.select("text").mapInArrow(count, "k long, bucket long, n long").groupBy("k", "bucket").agg(F.sum("n")).collect():
         total[k, bucket] = n
-    return int(total[0].sum()) // GROUP_SUFFIXES + 1, [*(total > GROUP_SUFFIXES // 16)]
+    return int(total[0].sum()) // GROUP_SUFFIXES + 1, dict(zip(lengths, total > GROUP_SUFFIXES // 16))
 
 
 def _packets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
