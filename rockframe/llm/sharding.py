@@ -43,7 +43,7 @@ def balanced_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
             .withColumn("offset", F.col("start") + F.col("upto") - F.col("size"))
             .withColumn("shard", F.least(F.floor((F.col("offset") + F.col("size") / 2) * shards / F.col("total")), F.lit(shards - 1)).cast("int"))
             # position in the part's piece of the shard
-            .withColumn("place", F.row_number().over(Window.partitionBy("part", "shard").orderBy(*order)) - 1))
+            .withColumn("place", F.row_number().over(Window.partitionBy("part", "shard").orderBy("offset")) - 1))
     cuts = cut(cuts.drop("upto", "start", "total"))
     rows = cuts.groupBy("shard", "part").agg(F.count("*").alias("rows"))
     first = rows.withColumn("first", F.coalesce(F.sum("rows").over(Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
