@@ -4,14 +4,16 @@ Two sets of similar size and high Jaccard similarity differ in few shingles.
 The shingle domain is partitioned into groups of parts. If two sets differ in at
 most k shingles and there are over k / 2 groups, some group differs in one
 shingle at most, so the sets agree there on all parts but one. Every such choice
-of a group's parts gives a signature, made for one band of set sizes. Sets that
-share a signature are then compared exactly.
+of a group's parts gives a signature, made for one band of set sizes. As hashing
+deals the k shingles out at random, large sets get by with fewer groups. Sets
+that share a signature are then compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from math import floor, log
+from functools import lru_cache
+from math import floor, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,10 @@ GROUP_PARTS = 2
 SPARE_PARTS = 2
 #: An empty choice says nothing. Sets with ``SPARE_PARTS`` of them are partitioned anew, so often at most.
 PARTITIONS = 4
+#: Chance that two sets which are just similar enough share no signature; that of equal fingerprints is greater.
+MISSED = 1e-12
+#: Signatures that a task gathers before it deals them out, and those that meet in one group.
+PACKET_SIGNATURES, GROUP_SIGNATURES = 3_000_000, 1_000_000
 #: A size band reaches over this many factors of 1 / similarity.
 BAND_STEPS = 3
 #: Sets and shingles in a block; sets that share signatures are compared block by block.
@@ -48,12 +54,12 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80, shingle_words: in
     Documents with equal sets are compared once and linked in full.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = cut(docs.mapInArrow(_sign(percent, shingle_words), "doc_id long, n_shingles long, node long, signatures array<long>"))
+    sets = cut(docs.mapInArrow(_identify(percent, shingle_words), "doc_id long, n_shingles long, node long, n_signatures long"))
     nodes = cut(sets.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"), F.any_value("signatures").alias("signatures")))
-    signed = nodes.select("node", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("a")).where("a <> b")
-    near = components(signed.join(shared.select("signature", "b"), "signature").select(F.col("node").alias("a"), "b"))
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles")))
+    parts = (sets.agg(F.sum("n_signatures")).first()[0] or 0) // GROUP_SIGNATURES + 1
+    near = components(docs.mapInArrow(_deal(percent, shingle_words, parts), "part long, signatures binary, nodes binary, links binary")
+                      .groupBy("part").applyInArrow(_meet, "a long, b long"))
 
     links = cut(_compare(docs, nodes, near, percent, shingle_words))
     classes = (nodes.select("node", "doc_id", "copies")
@@ -77,17 +83,71 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tu
         yield rows, sets
 
 
-def _sign(percent: int, length: int):
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _identify(percent: int, length: int):
+    def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in _shingle_sets(batches, length):
-            signatures = [signatures_of(s, percent) for s in sets]
-            ends = np.cumsum([0, *map(len, signatures)])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_node(s) for s in sets], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(signatures).view(np.int64)))],
-                ["doc_id", "n_shingles", "node", "signatures"])
+                [rows.column("doc_id"), *(pa.array(x, pa.int64()) for x in (
+                    [len(s) for s in sets], [_node(s) for s in sets], [sum(parts for _, parts in _bands(len(s), percent)) for s in sets]))],
+                ["doc_id", "n_shingles", "node", "n_signatures"])
 
-    return sign
+    return identify
+
+
+def _deal(percent: int, length: int, parts: int):
+    """Send each signature to its part, from each packet once, with the smallest node that has it.
+
+    The packet's other nodes with that signature are linked to the smallest here.
+    """
+
+    def packed(held: list[tuple[np.ndarray, int]]) -> pa.RecordBatch:
+        signatures = np.concatenate([s for s, _ in held])
+        nodes = np.repeat(np.array([n for _, n in held], np.int64), [len(s) for s, _ in held])
+        signatures, nodes, links = _met(signatures, nodes)
+        part = (signatures % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        edges = np.flatnonzero(np.diff(part[order], prepend=-1))
+        sent = (signatures // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :7]
+        slices = np.split(order, edges[1:])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part[order[edges]]), *(pa.array(x, pa.binary()) for x in (
+                [sent[own].tobytes() for own in slices], [nodes[own].tobytes() for own in slices],
+                [links.tobytes(), *[b""] * (len(slices) - 1)]))],
+            ["part", "signatures", "nodes", "links"])
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, sets in _shingle_sets(batches, length):
+            for s in sets:
+                if len(signed := signatures_of(s, percent)):
+                    held.append((signed, _node(s)))
+                    size += len(signed)
+                if size >= PACKET_SIGNATURES:
+                    yield packed(held)
+                    held, size = [], 0
+        if held:
+            yield packed(held)
+
+    return deal
+
+
+def _met(signatures: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct signatures with their smallest nodes, and the links of other nodes to these."""
+    order = np.argsort(signatures)
+    signatures, nodes = signatures[order], nodes[order]
+    first = np.flatnonzero(np.concatenate([[True], signatures[1:] != signatures[:-1]]))
+    smallest = np.minimum.reduceat(nodes, first)
+    links = np.column_stack([nodes, np.repeat(smallest, np.diff(first, append=len(nodes)))])
+    return signatures[first], smallest, np.unique(links[links[:, 0] != links[:, 1]], axis=0)
+
+
+def _meet(packets: pa.Table) -> pa.Table:
+    """Links between all nodes that share a signature."""
+    signatures, nodes, links = (b"".join(packets[c].to_pylist()) for c in ("signatures", "nodes", "links"))
+    whole = np.zeros((len(nodes) // 8, 8), np.uint8)
+    whole[:, :7] = np.frombuffer(signatures, np.uint8).reshape(-1, 7)
+    links = np.concatenate([np.frombuffer(links, np.int64).reshape(-1, 2), _met(whole.view(np.uint64).ravel(), np.frombuffer(nodes, np.int64))[2]])
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def _node(shingles: np.ndarray) -> int | None:
@@ -95,15 +155,34 @@ def _node(shingles: np.ndarray) -> int | None:
     return xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
 
-def signatures_of(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted set, for its own size band and the next if similar sets reach into it."""
-    size, ratio, out = len(shingles), 100 / percent, [np.empty(0, np.uint64)]
+def _bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
+    """Size bands in which a set may have a partner, with their numbers of parts."""
+    ratio = 100 / percent
     if not size or _most_different(size + floor(size * ratio + 1e-9), percent) < 1:
-        return out[0]  # only an equal set is similar enough
+        return  # only an equal set is similar enough
     band = lambda n: floor(log(n) / log(ratio) / BAND_STEPS + 1e-9) if percent < 100 else 0
     for b in range(band(size), band(size * ratio) + 1):
-        parts = _most_different(2 * ratio ** (BAND_STEPS * (b + 1)), percent) + 1 + SPARE_PARTS
-        parts += -parts % GROUP_PARTS
+        yield b, _parts(_most_different(2 * ratio ** (BAND_STEPS * (b + 1)), percent))
+
+
+@lru_cache
+def _parts(different: int) -> int:
+    """Parts of which some are all but surely equal in two sets that differ in so many shingles."""
+    most = different + 1 + SPARE_PARTS
+    least = 1 if different else most
+    while least < most:
+        parts = (least + most) // 2
+        if parts * log1p(-((1 - 1 / parts) ** different)) <= log(MISSED):
+            most = parts
+        else:
+            least = parts + 1
+    return most + -most % GROUP_PARTS
+
+
+def signatures_of(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures of a sorted set, for its own size band and the next if similar sets reach into it."""
+    out = [np.empty(0, np.uint64)]
+    for b, parts in _bands(len(shingles), percent):
         own = shingles
         for again in range(PARTITIONS):
             chosen = _choices(own, parts)

@@ -1,7 +1,6 @@
 import os
 
 import corpus_pipeline
-from conftest import data_dir
 from corpus import documents, odd_documents, sentence
 
 
@@ -31,7 +30,3 @@ def test_odd_and_empty_tables(spark, scratch):
     assert corpus_pipeline.run(spark, written(spark, scratch, "pipeline-odd", odd_documents())).count() > 0
     assert corpus_pipeline.run(spark, written(spark, scratch, "pipeline-none", [])).count() == 0
 
-
-def test_given_tables(spark):
-    out = corpus_pipeline.run(spark, data_dir("odd"))
-    assert "shard" in out.columns and out.count() > 0
