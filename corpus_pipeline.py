@@ -16,10 +16,18 @@ from rockframe.llm.sharding import balanced_shards, text_bytes
 from rockframe.llm.storage import remove, write_new
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Documents whose id is in ``kept``. Rows without an id stay or go together."""
-    kept = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+#: Stands for a missing id, so that tables can be joined by one plain key.
+NO_ID = -(1 << 63)
+
+
+def _only(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame:
+    """Documents whose id is in ``kept``; with ``once``, equal texts of one id only once.
+
+    Rows without an id stay or go together.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("kept_id")
+    found = docs.select("*", key).join(kept.select(key), "kept_id", "left_semi")
+    return (found.dropDuplicates(["kept_id", "text"]) if once else found).select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,7 +38,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates, once."""
     first = near_duplicate_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _only(docs, first).dropDuplicates(["doc_id", "text"])
+    return _only(docs, first, once=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
