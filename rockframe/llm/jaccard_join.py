@@ -7,6 +7,10 @@ shingle at most, so the sets agree there on all parts but one. Every such choice
 of a group's parts gives a signature, made for one band of set sizes. As hashing
 deals the k shingles out at random, large sets get by with fewer groups. Sets
 that share a signature are then compared exactly.
+
+A passage that many documents quote fills whole parts of each and would join them
+all. Signatures made of common shingles only are therefore left out wherever a
+set's other signatures suffice to find every similar set.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from math import floor, log, log1p
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -28,10 +33,12 @@ from rockframe.llm.words import fingerprints, lower_blank_words, mix, text_chunk
 GROUP_PARTS = 2
 #: Parts beyond those needed. Similar sets then agree on this many choices at least.
 SPARE_PARTS = 2
-#: An empty choice says nothing. Sets with ``SPARE_PARTS`` of them are partitioned anew, so often at most.
-PARTITIONS = 4
 #: Chance that two sets which are just similar enough share no signature; that of equal fingerprints is greater.
 MISSED = 1e-12
+#: Large sets get parts for a chance that is smaller by this factor, so that some signatures can be left out.
+SPARE_CHANCE = 1e-3
+#: Shingles are counted in this many buckets. Those of a bucket are common if it holds this many times the mean.
+SHINGLE_BUCKETS, COMMON = 1 << 17, 1.5
 #: Signatures that a task gathers before it deals them out, and those that meet in one group.
 PACKET_SIGNATURES, GROUP_SIGNATURES = 3_000_000, 1_000_000
 #: A size band reaches over this many factors of 1 / similarity.
@@ -54,11 +61,12 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80, shingle_words: in
     Documents with equal sets are compared once and linked in full.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = cut(docs.mapInArrow(_identify(percent, shingle_words), "doc_id long, n_shingles long, node long, n_signatures long"))
+    found = cut(docs.mapInArrow(_identify(percent, shingle_words), "doc_id long, n_shingles long, node long, n_signatures long, buckets array<int>, counts array<int>"))
+    sets, common = found.where("buckets is null"), docs.sparkSession.sparkContext.broadcast(_common_buckets(found))
     nodes = cut(sets.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles")))
     parts = (sets.agg(F.sum("n_signatures")).first()[0] or 0) // GROUP_SIGNATURES + 1
-    near = components(docs.mapInArrow(_deal(percent, shingle_words, parts), "part long, signatures binary, nodes binary, links binary")
+    near = components(docs.mapInArrow(_deal(percent, shingle_words, parts, common), "part long, signatures binary, nodes binary, links binary")
                       .groupBy("part").applyInArrow(_meet, "a long, b long"))
 
     links = cut(_compare(docs, nodes, near, percent, shingle_words))
@@ -84,17 +92,37 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tu
 
 
 def _identify(percent: int, length: int):
+    """Describe each document's set; a last row per task counts the shingles of all sets by bucket."""
+    names, counted = ["doc_id", "n_shingles", "node", "n_signatures", "buckets", "counts"], pa.list_(pa.int32())
+
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SHINGLE_BUCKETS, np.int64)
         for rows, sets in _shingle_sets(batches, length):
+            total += np.bincount(_bucket(np.concatenate(sets)), minlength=SHINGLE_BUCKETS)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), *(pa.array(x, pa.int64()) for x in (
-                    [len(s) for s in sets], [_node(s) for s in sets], [sum(parts for _, parts in _bands(len(s), percent)) for s in sets]))],
-                ["doc_id", "n_shingles", "node", "n_signatures"])
+                    [len(s) for s in sets], [_node(s) for s in sets], [sum(parts for _, parts in _bands(len(s), percent)) for s in sets])),
+                 *[pa.nulls(len(sets), counted)] * 2], names)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.array([held], counted), pa.array([total[held]], counted)], names)
 
     return identify
 
 
-def _deal(percent: int, length: int, parts: int):
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(SHINGLE_BUCKETS)).astype(np.int64)
+
+
+def _common_buckets(found: DataFrame) -> np.ndarray:
+    """Whether the shingles of each bucket count as common. This decides how fast sets are compared, not which are linked."""
+    total = np.zeros(SHINGLE_BUCKETS, np.int64)
+    counts = (found.where("buckets is not null").select(F.explode(F.arrays_zip("buckets", "counts")).alias("of"))
+              .groupBy("of.buckets").agg(F.sum("of.counts").alias("n")).toArrow())
+    total[counts["buckets"].to_numpy()] = counts["n"].to_numpy()
+    return total > COMMON * total.mean() + 8
+
+
+def _deal(percent: int, length: int, parts: int, common: Broadcast):
     """Send each signature to its part, from each packet once, with the smallest node that has it.
 
     The packet's other nodes with that signature are linked to the smallest here.
@@ -119,7 +147,7 @@ def _deal(percent: int, length: int, parts: int):
         held, size = [], 0
         for _, sets in _shingle_sets(batches, length):
             for s in sets:
-                if len(signed := signatures_of(s, percent)):
+                if len(signed := signatures_of(s, percent, common.value)):
                     held.append((signed, _node(s)))
                     size += len(signed)
                 if size >= PACKET_SIGNATURES:
@@ -172,36 +200,45 @@ def _parts(different: int) -> int:
     least = 1 if different else most
     while least < most:
         parts = (least + most) // 2
-        if parts * log1p(-((1 - 1 / parts) ** different)) <= log(MISSED):
+        if _suffice(parts, different, MISSED * SPARE_CHANCE):
             most = parts
         else:
             least = parts + 1
     return most + -most % GROUP_PARTS
 
 
-def signatures_of(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted set, for its own size band and the next if similar sets reach into it."""
+def _suffice(parts: int, different: int, missed: float = MISSED) -> bool:
+    """Whether so many differing shingles leave one of the parts untouched, even if all fall on these."""
+    return parts > different or parts > 1 and parts * log1p(-((1 - 1 / parts) ** different)) <= log(missed)
+
+
+def signatures_of(shingles: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
+    """Signatures of a sorted set, for its own size band and the next if similar sets reach into it.
+
+    Those without a shingle outside the ``common`` buckets are left out if the
+    others suffice, and so are those without any shingle. Equal signatures are
+    of one kind, so a similar set that leaves out less still has the one it shares.
+    """
     out = [np.empty(0, np.uint64)]
+    different = _most_different(len(shingles) * (1 + 100 / percent), percent)
+    rare = np.ones(len(shingles), np.uint64) if common is None else (~common[_bucket(shingles)]).astype(np.uint64)
     for b, parts in _bands(len(shingles), percent):
-        own = shingles
-        for again in range(PARTITIONS):
-            chosen = _choices(own, parts)
-            signed = mix(chosen + mix(np.arange(parts, dtype=np.uint64) + np.uint64((b * PARTITIONS + again) << 32)))
-            empty = chosen == 0
-            if np.count_nonzero(empty) < SPARE_PARTS:
-                out.append(signed[~empty])
+        # equal ranges of the fingerprints' upper half; the set is sorted, so each part is a slice
+        cuts = np.searchsorted(shingles, (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts) << np.uint64(32))
+        cuts[-1] = len(shingles)
+        signed = mix(_choices(mix(shingles), cuts) + mix(np.arange(parts, dtype=np.uint64) + np.uint64(b << 32)))
+        for held in (rare, np.ones_like(rare)):
+            chosen = _choices(held, cuts) > 0
+            if _suffice(int(chosen.sum()), different):
+                signed = signed[chosen]
                 break
-            out.append(signed if again == PARTITIONS - 1 else signed[~empty])
-            own = np.sort(mix(own + np.uint64(1)))
+        out.append(signed)
     return np.concatenate(out)
 
 
-def _choices(shingles: np.ndarray, parts: int) -> np.ndarray:
-    """For each part of a sorted set, a digest of its group without it; 0 if nothing is left."""
-    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
-    # equal ranges of the fingerprints' upper half; the set is sorted, so each part is a slice
-    cuts = np.searchsorted(shingles, (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts) << np.uint64(32))
-    cuts[-1] = len(shingles)
+def _choices(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """For each part, the sum over its group's values without its own."""
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
     held = (totals[cuts[1:]] - totals[cuts[:-1]]).reshape(-1, GROUP_PARTS)
     return (held.sum(1, keepdims=True) - held).ravel()
 

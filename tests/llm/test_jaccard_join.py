@@ -72,8 +72,18 @@ def test_similar_sets_share_a_signature():
             more = draw.integers(2**63, size=extra).astype(np.uint64) * np.uint64(2) + np.uint64(1)
             cut = draw.integers(extra + 1)
             a, b = (np.unique(np.concatenate([common, x])) for x in (more[:cut], more[cut:]))
-            if extra:
-                assert np.intersect1d(jaccard_join.signatures_of(a, percent), jaccard_join.signatures_of(b, percent)).size, (percent, size, cut)
+            often = draw.random(jaccard_join.SHINGLE_BUCKETS) < draw.choice([0.1, 0.5, 0.9])
+            for buckets in (None, often) if extra else ():
+                assert np.intersect1d(*(jaccard_join.signatures_of(x, percent, buckets) for x in (a, b))).size, (percent, size, cut)
+
+
+def test_quoted_passage_does_not_make_documents_candidates():
+    draw = np.random.default_rng(4)
+    passage = draw.integers(2**64, size=80, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([passage, draw.integers(2**64, size=170, dtype=np.uint64)])) for _ in range(200)]
+    often = np.bincount(jaccard_join._bucket(np.concatenate(sets)), minlength=jaccard_join.SHINGLE_BUCKETS) > 20
+    shared = [np.unique(np.concatenate([jaccard_join.signatures_of(s, 80, buckets) for s in sets]), return_counts=True)[1].max() for buckets in (None, often)]
+    assert shared[0] > 1 == shared[1]
 
 
 def test_empty_table(spark):
