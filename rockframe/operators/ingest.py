@@ -4,8 +4,7 @@ Position is the only link between the three sensor files of a recording
 group ``(folder, kind, individual)``: line ``k`` of each file is the same
 cycle, and the anchor (``pdmp``) decides which cycles exist. Alignment is one
 aggregation keyed by ``(group, line_no)``, never a join per file, and lines
-are parsed before that shuffle so floats, not text, cross the network (an
-under-split input is parsed after it; see :mod:`rockframe.sources.sensor_files`).
+are parsed before that shuffle so floats, not text, cross the network.
 
 To survive a hot group (one group may hold a large share of all lines), rows
 are partitioned by ``(group, line bucket)`` where a bucket is a block of
@@ -19,25 +18,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rockframe.sources.sensor_files import (
-    SENSORS, line_bucket, newest_content, parsed_content, sensor_content,
+    SENSORS, WHITE_SPACE, line_bucket, newest_content, parsed_content, sensor_content,
     sensor_file_lines, with_file_keys,
 )
 
 ANCHOR = "pdmp"
 GROUP = ["folder", "kind", "individual"]
 LINE_KEY = GROUP + ["line_no"]
+#: Stands for a unit number too large for an int while cycles are numbered, so
+#: that plain joins match it. It sorts first, as NULL does.
+NO_UNIT = -1
 
 
 def align(content: DataFrame, values: list[str], sensors=SENSORS, anchor: str = ANCHOR) -> DataFrame:
     """One row per anchor line: ``has_{s}`` and ``{s}_{value}`` for each sensor.
 
     ``content`` holds the newest content rows of sensor files with
-    ``folder, kind, individual, sensor, line_no`` and the ``values`` columns,
-    and may already hold the line block ``__b`` it was partitioned by.
+    ``folder, kind, individual, sensor, line_no`` and the ``values`` columns.
     """
-    if "__b" not in content.columns:
-        content = content.withColumn("__b", line_bucket())
-    keyed = content.repartition(*GROUP, "__b")
+    keyed = content.withColumn("__b", line_bucket()).repartition(*GROUP, "__b")
     aggs = []
     for s in sensors:
         is_s = F.col("sensor") == s
@@ -72,6 +71,14 @@ def label_conflicts(raw: DataFrame) -> DataFrame:
     return a.where(differs).select(*LINE_KEY, "pdmp_label", "pin_label", "po_label")
 
 
+def _unit_named(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("individual", F.coalesce("individual", F.lit(NO_UNIT)))
+
+
+def _unit_restored(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("individual", F.nullif("individual", F.lit(NO_UNIT)))
+
+
 def with_global_index(cycles: DataFrame, out: str = "index") -> DataFrame:
     """Dense 1..N numbering in the order kind, unit, folder (bytes), line_no.
 
@@ -83,7 +90,7 @@ def with_global_index(cycles: DataFrame, out: str = "index") -> DataFrame:
 
     Cycles that still carry the line block ``__b`` of their alignment keep
     it, so the numbering reuses the alignment's partitioning instead of
-    shuffling the series again.
+    shuffling the series again. ``individual`` must not be NULL.
     """
     keyed = cycles if "__b" in cycles.columns else cycles.withColumn("__b", line_bucket())
     bkey = ["kind", "individual", "folder", "__b"]
@@ -123,7 +130,7 @@ def with_global_index(cycles: DataFrame, out: str = "index") -> DataFrame:
 def global_index(raw: DataFrame) -> DataFrame:
     """``index`` for every cycle (anchor line) of the newest content."""
     anchors = sensor_content(raw).where(F.col("sensor") == ANCHOR).select(*LINE_KEY)
-    return with_global_index(anchors).select("index", "folder", "kind", "individual", "line_no")
+    return _unit_restored(with_global_index(_unit_named(anchors))).select("index", "folder", "kind", "individual", "line_no")
 
 
 def consolidate_cycles(raw: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
@@ -133,11 +140,7 @@ def consolidate_cycles(raw: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
     Rejected paths and superseded deliveries are ignored; invalid tokens
     become NULL samples in place.
     """
-    parsed = parsed_content(raw, tuple(GROUP))
-    content = parsed.select(
-        *GROUP, "sensor", "line_no", *[c for c in ["__b"] if c in parsed.columns],
-        "label", "samples",
-    )
+    content = _unit_named(parsed_content(raw)).select(*GROUP, "sensor", "line_no", "label", "samples")
     aligned = align(content, ["label", "samples"], sensors, anchor)
     cycles = aligned.select(
         *GROUP,
@@ -148,8 +151,8 @@ def consolidate_cycles(raw: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
     )
     cols = ["fault_class", *sensors, "individual", "kind", "folder", "line_no"]
     if not with_index:
-        return cycles.select(*cols)
-    return with_global_index(cycles).select("index", *cols)
+        return _unit_restored(cycles).select(*cols)
+    return _unit_restored(with_global_index(cycles)).select("index", *cols)
 
 
 def sensor_line_gaps(raw: DataFrame) -> DataFrame:
@@ -306,7 +309,7 @@ def unit_cycle_counts(raw: DataFrame, units: DataFrame) -> DataFrame:
         F.count_distinct("folder").alias("folders"),
     )
     reg = units.select(
-        F.col("individual").alias("reg_id"), F.lower(F.trim("site")).alias("site")
+        F.col("individual").alias("reg_id"), F.lower(F.trim("site", F.lit(WHITE_SPACE))).alias("site")
     )
     return per_unit.join(reg, per_unit.individual == reg.reg_id, "left").select(
         "individual", "data_cycles", "ref_cycles", "folders", "site",

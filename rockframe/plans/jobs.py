@@ -23,20 +23,55 @@ from rockframe.sources.tables import read_cycles, read_fault_codes, read_raw_lin
 CONSOLIDATED_COLUMNS = [
     "index", "fault_class", "pdmp", "pin", "po", "individual", "kind", "folder", "line_no",
 ]
+MALFORMED_COLUMNS = ["file_path", "line_no", "first_bad_pos", "first_bad_token", "n_invalid"]
 TRIMMED_COLUMNS = ["cycle_id", "fault_class", "individual", "pdmp", "pin", "po", "kind"]
 
 
 # ---------------------------------------------------------------- queries
 
 
-def feature_table(spark: SparkSession, root: str) -> DataFrame:
+# A query that makes a stage writes it to ``out``, replacing an earlier table, and
+# returns what it reads back. Without ``out`` it takes a new scratch folder.
+
+
+def feature_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The 40-column feature table, one row per distinct cycle."""
-    return feats.feature_table(read_cycles(spark, root))
+    table = feats.feature_table(read_cycles(spark, root))
+    return storage.written(table, out or storage.scratch_path(spark, "features"))
+
+
+def dedupe_cycles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each cycle once, all columns unchanged."""
+    once = ops.dedupe_cycles(read_cycles(spark, root))
+    return storage.written(once, out or storage.scratch_path(spark, "deduplicated"))
+
+
+def consolidate_cycles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per cycle with three aligned float series and its index.
+
+    Writes ``{out}/consolidated`` and ``{out}/quarantine``.
+    """
+    out = out or storage.scratch_path(spark, "consolidate")
+    run_consolidate(spark, read_raw_lines(spark, root), f"{out}/consolidated", f"{out}/quarantine")
+    return storage.read_stage(spark, f"{out}/consolidated", CONSOLIDATED_COLUMNS)
 
 
-def trim_cycles(spark: SparkSession, root: str) -> DataFrame:
+def malformed_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Content lines holding a token that is not a number."""
+    bad = malformed(parsed_content(read_raw_lines(spark, root))).select(*MALFORMED_COLUMNS)
+    return storage.written(bad, out or storage.scratch_path(spark, "malformed-lines"), by=None)
+
+
+def rejected_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Paths that are not sensor files, with their rows and uploads."""
+    rejected = ingest.rejected_files(read_raw_lines(spark, root))
+    return storage.written(rejected, out or storage.scratch_path(spark, "rejected-files"), by=None)
+
+
+def trim_cycles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every series cut to the shortest pdmp length of the stage."""
-    return ops.trim_cycles(read_cycles(spark, root))
+    trimmed = ops.trim_cycles(read_cycles(spark, root))
+    return storage.written(trimmed, out or storage.scratch_path(spark, "trimmed"))
 
 
 def trim_cycles_all_sensors(spark: SparkSession, root: str) -> DataFrame:
@@ -44,10 +79,14 @@ def trim_cycles_all_sensors(spark: SparkSession, root: str) -> DataFrame:
     return ops.trim_cycles(read_cycles(spark, root), over_all_sensors=True)
 
 
-def trim_and_featurize(spark: SparkSession, root: str) -> DataFrame:
-    """Trim to the common pdmp length, then the feature table of the result."""
-    trimmed = ops.trim_cycles(read_cycles(spark, root))
-    return feats.feature_table(trimmed, dedupe=False)
+def trim_and_featurize(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Trim to the common pdmp length, then the feature table of the result.
+
+    Writes ``{out}/trimmed`` and ``{out}/features``.
+    """
+    out = out or storage.scratch_path(spark, "trim-and-featurize")
+    trimmed = trim_cycles(spark, root, f"{out}/trimmed")
+    return storage.written(feats.feature_table(trimmed, dedupe=False), f"{out}/features")
 
 
 def feature_table_by_kind(spark: SparkSession, root: str, kind: str = "data") -> DataFrame:
@@ -130,9 +169,7 @@ def run_consolidate(spark: SparkSession, raw: DataFrame, out: str,
     """
     if quarantine:
         storage.write_quarantine(ingest.rejected_files(raw), f"{quarantine}/rejected_files")
-        bad = malformed(parsed_content(raw)).select(
-            "file_path", "line_no", "first_bad_pos", "first_bad_token", "n_invalid"
-        )
+        bad = malformed(parsed_content(raw)).select(*MALFORMED_COLUMNS)
         storage.write_quarantine(bad, f"{quarantine}/malformed_lines")
     storage.write_stage(ingest.consolidate_cycles(raw), out)
     return out
@@ -182,7 +219,7 @@ def run_raw_to_features(spark: SparkSession, raw: DataFrame, out: str,
 
 
 __all__ = [
-    "feature_table", "trim_cycles", "trim_cycles_all_sensors", "trim_and_featurize",
+    "feature_table", "dedupe_cycles", "consolidate_cycles", "malformed_lines", "rejected_files", "trim_cycles", "trim_cycles_all_sensors", "trim_and_featurize",
     "feature_table_by_kind", "feature_table_with_units", "feature_null_report",
     "repartition_by_individual", "raw_to_features", "run_consolidate", "run_trim",
     "run_featurize", "run_raw_to_features",

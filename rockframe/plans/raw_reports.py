@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rockframe.operators import ingest
-from rockframe.sources.sensor_files import malformed, parsed_content
 from rockframe.sources.tables import read_raw_lines, read_units
 
 
@@ -18,11 +17,6 @@ def list_sensor_files(spark: SparkSession, root: str) -> DataFrame:
     return ingest.list_sensor_files(read_raw_lines(spark, root))
 
 
-def rejected_files(spark: SparkSession, root: str) -> DataFrame:
-    """Paths that are not sensor files, with their rows and uploads."""
-    return ingest.rejected_files(read_raw_lines(spark, root))
-
-
 def latest_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Per path: the kept upload and what it supersedes."""
     return ingest.latest_deliveries(read_raw_lines(spark, root))
@@ -33,14 +27,6 @@ def parse_lines(spark: SparkSession, root: str) -> DataFrame:
     return ingest.parse_sensor_lines(read_raw_lines(spark, root))
 
 
-def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Content lines holding a token that is not a number."""
-    parsed = parsed_content(read_raw_lines(spark, root))
-    return malformed(parsed).select(
-        "file_path", "line_no", "first_bad_pos", "first_bad_token", "n_invalid"
-    )
-
-
 def align_sensors(spark: SparkSession, root: str) -> DataFrame:
     """pdmp lines with the pin and po lines of the same number attached."""
     return ingest.align_sensors(read_raw_lines(spark, root))
@@ -61,11 +47,6 @@ def global_index(spark: SparkSession, root: str) -> DataFrame:
     return ingest.global_index(read_raw_lines(spark, root))
 
 
-def consolidate_cycles(spark: SparkSession, root: str) -> DataFrame:
-    """One row per cycle with three aligned float series and its index."""
-    return ingest.consolidate_cycles(read_raw_lines(spark, root))
-
-
 def unit_cycle_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cycles per unit and kind from the raw files, with register status."""
     return ingest.unit_cycle_counts(read_raw_lines(spark, root), read_units(spark, root))

@@ -19,14 +19,10 @@ from rockframe.functions.series import single_precision_mean, tail_mean, window_
 from rockframe.functions.stats import HEAD, MOMENT_CAP, TAIL, kurtosis_of, moments, skewness_of
 from rockframe.operators import cycles as ops
 from rockframe.operators.cycles import ANCHOR, KEY, SENSORS, once_per_cycle
+from rockframe.sources.sensor_files import WHITE_SPACE
 from rockframe.sources.tables import read_cycles, read_fault_codes, read_units
 
 
-def dedupe_cycles(spark: SparkSession, root: str) -> DataFrame:
-    """Each cycle once, all columns unchanged."""
-    return ops.dedupe_cycles(read_cycles(spark, root))
-
-
 def length_profile(spark: SparkSession, root: str) -> DataFrame:
     """One row: cycles and the shortest and longest series of each sensor."""
     return ops.length_profile(read_cycles(spark, root))
@@ -152,7 +148,7 @@ def site_fault_rates(spark: SparkSession, root: str) -> DataFrame:
     per_cycle = _classes(read_cycles(spark, root), "individual")
     by_unit = per_cycle.groupBy("individual", "class_id").agg(F.count("*").alias("n"))
     units = read_units(spark, root).select(
-        F.col("individual").alias("unit"), F.lower(F.trim("site")).alias("site")
+        F.col("individual").alias("unit"), F.lower(F.trim("site", F.lit(WHITE_SPACE))).alias("site")
     )
     joined = by_unit.join(units, by_unit.individual == units.unit, "left")
     counts = joined.groupBy("site", "class_id").agg(F.sum("n").cast("long").alias("cycles"))

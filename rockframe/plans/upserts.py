@@ -1,168 +1,140 @@
 """Incremental jobs: merge late deliveries into the consolidated stage and
 bring a stored feature table up to date with the stage.
 
-Both stored tables are Parquet folders partitioned by a hash bucket of their
-key (``bucket=N/``). A merge finds the touched keys, builds the new content
-of only the buckets holding them (untouched rows of those buckets are copied,
-touched ones rebuilt), stages it under the shared scratch folder, and then
-replaces exactly those bucket folders with Spark's dynamic partition
-overwrite. Buckets without a change are never rewritten, and running a merge
-twice gives the same table.
+A merge never changes a stored file. It adds a version: one Parquet folder
+with all current rows of the touched keys, then one with the keys themselves.
+The newest version that lists a key holds that key's rows, or none if the key
+is gone. A merge that stops midway leaves a version without a finished key
+folder, which readers skip, so the table stays as it was. To drop superseded
+rows, write what :func:`read_stored` returns to a new folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from rockframe.functions.labels import label_to_class
 from rockframe.operators import features as feats
 from rockframe.operators import ingest
 from rockframe.operators.cycles import KEY, SENSORS
-from rockframe.sources import storage
 from rockframe.sources.sensor_files import sensor_file_lines
 
 GROUP = ingest.GROUP
-BUCKET = "bucket"
+VERSION = "version"
 STAGE_COLUMNS = [*GROUP, "line_no", "fault_class", *SENSORS]
+STAGE_SCHEMA = ("folder string, kind string, individual int, line_no bigint, fault_class string, "
+                "pdmp array<float>, pin array<float>, po array<float>")
+FINGERPRINT = "fingerprint"
 
 
-def bucket_of(keys: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+def _folders(spark: SparkSession, pattern: str) -> list[int]:
+    """Version numbers of the folders that match ``pattern``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(status.getPath()) for status in fs.globStatus(path) or []]
+    return sorted(int(f.rpartition(f"{VERSION}=")[2].partition("/")[0]) for f in found)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _on(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys``, NULLs matching each other; adds the other columns of ``right``."""
+    right = right.select(F.struct(*keys).alias("__key"), *[c for c in right.columns if c not in keys])
+    return left.withColumn("__key", F.struct(*keys)).join(right, "__key", how).drop("__key")
 
 
-def replace_buckets(spark: SparkSession, rows: DataFrame, path: str,
-                    touched: DataFrame) -> None:
-    """Make every bucket listed in ``touched`` hold exactly its ``rows``.
+def read_stored(spark: SparkSession, path: str, schema: str | StructType,
+                keys: list[str]) -> DataFrame:
+    """The current rows of a stored table; none if it does not exist yet."""
+    empty = spark.createDataFrame([], schema)
+    versions = _folders(spark, f"{path}/keys/{VERSION}=*/_SUCCESS")
+    if not versions:
+        return empty
 
-    The rows are first written to a staging folder, because Spark refuses to
-    overwrite a table it is reading in the same plan; the staged copy then
-    overwrites only its own buckets. A touched bucket left without rows is
-    overwritten with an empty file, since a dynamic overwrite only replaces
-    buckets that receive rows. Bucket ids number at most ``buckets``, so
-    listing the empty ones on the driver is bounded.
-    """
-    staged = storage.scratch_path(spark, "staged-buckets")
-    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-    written = spark.read.schema(rows.schema).parquet(staged)
-    empty = [r[BUCKET] for r in
-             touched.join(written.select(BUCKET).distinct(), BUCKET, "left_anti").collect()]
-    (written.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-    schema = rows.drop(BUCKET).schema
-    for b in empty:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
+    def read(part: str, columns: StructType) -> DataFrame:
+        return (spark.read.schema(StructType(list(columns)).add(VERSION, IntegerType()))
+                .option("basePath", f"{path}/{part}")
+                .parquet(*[f"{path}/{part}/{VERSION}={v}" for v in versions]))
+
+    newest = read("keys", empty.select(*keys).schema).groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
+    return _on(read("rows", empty.schema), newest, [*keys, VERSION], "left_semi").drop(VERSION)
 
 
 def merge_rebuilt(spark: SparkSession, path: str, touched: DataFrame, keys: list[str],
-                  rebuilt: DataFrame, buckets: int = 64) -> None:
-    """Replace every row of the ``touched`` keys in the bucketed table at
-    ``path`` by ``rebuilt`` (which holds all current rows of those keys)."""
-    rebuilt = rebuilt.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched_buckets = touched.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
-    rows = rebuilt
-    if table_exists(spark, path):
-        stored = spark.read.schema(rebuilt.schema).parquet(path)
-        kept = (stored.join(touched_buckets, BUCKET, "left_semi")
-                .join(touched, keys, "left_anti").select(*rebuilt.columns))
-        rows = kept.unionByName(rebuilt)
-    replace_buckets(spark, rows, path, touched_buckets)
-
-
-def read_bucketed(spark: SparkSession, path: str, columns: list[str],
-                  like: DataFrame | None = None) -> DataFrame:
-    """Read a bucketed table; ``like`` supplies the schema when the table
-    may still hold no file."""
-    reader = spark.read if like is None else spark.read.schema(
-        like.withColumn(BUCKET, F.lit(0)).schema)
-    return reader.parquet(path).select(*columns)
+                  rebuilt: DataFrame) -> None:
+    """Replace every row of the ``touched`` keys in the table at ``path`` by
+    ``rebuilt`` (which holds all current rows of those keys)."""
+    version = max(_folders(spark, f"{path}/rows/{VERSION}=*"), default=0) + 1
+    rebuilt.write.parquet(f"{path}/rows/{VERSION}={version}")
+    touched.select(*keys).distinct().write.parquet(f"{path}/keys/{VERSION}={version}")
 
 
 # ------------------------------------------------------- consolidated stage
 
 
-def write_group_stage(raw: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write the consolidated stage (without index) bucketed by group."""
-    cycles = ingest.consolidate_cycles(raw, with_index=False).select(*STAGE_COLUMNS)
-    cycles.withColumn(BUCKET, bucket_of(GROUP, buckets)).write.mode("overwrite") \
-        .partitionBy(BUCKET).parquet(path)
-
-
-def refresh_group_stage(spark: SparkSession, raw: DataFrame, path: str, since,
-                        buckets: int = 64) -> None:
-    """Fold rows ingested at or after ``since`` into the stored stage.
+def refresh_group_stage(spark: SparkSession, raw: DataFrame, path: str, since=None) -> None:
+    """Fold rows ingested at or after ``since`` (all without it) into the stored stage.
 
     A group (folder, kind, unit) any of whose sensor files got such a row is
     rebuilt from the newest content over all of ``raw``; new groups are
     added and cycles no longer present disappear with their group's rebuild.
     """
-    late = sensor_file_lines(raw.where(F.col("ingested_at") >= F.lit(since)))
-    touched = late.select(*GROUP).distinct()
-    if touched.isEmpty():
-        return
-    merge_rebuilt(spark, path, touched, GROUP, rebuild_groups(raw, touched), buckets)
+    late = raw if since is None else raw.where(F.col("ingested_at") >= F.lit(since))
+    touched = sensor_file_lines(late).select(*GROUP).distinct()
+    if not touched.isEmpty():
+        merge_rebuilt(spark, path, touched, GROUP, rebuild_groups(raw, touched))
+
+
+def lines_of(raw: DataFrame, touched: DataFrame) -> DataFrame:
+    """All rows of the sensor files of the ``touched`` groups."""
+    return _on(sensor_file_lines(raw), touched, GROUP, "left_semi").drop(*GROUP, "sensor")
 
 
 def rebuild_groups(raw: DataFrame, touched: DataFrame) -> DataFrame:
     """Consolidated cycles (without index) of the ``touched`` groups only."""
-    group_rows = sensor_file_lines(raw).join(touched, GROUP, "left_semi")
-    rebuilt = ingest.consolidate_cycles(group_rows.drop(*GROUP, "sensor"), with_index=False)
-    return rebuilt.select(*STAGE_COLUMNS)
+    return ingest.consolidate_cycles(lines_of(raw, touched), with_index=False).select(*STAGE_COLUMNS)
 
 
 def read_group_stage(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STAGE_COLUMNS)
+    return read_stored(spark, path, STAGE_SCHEMA, GROUP)
 
 
 # ------------------------------------------------------------ feature table
 
 
-def _content_hash(label_class: F.Column) -> F.Column:
-    """Fingerprint of everything a feature row depends on."""
-    return F.xxhash64(label_class, F.col("individual"), *[F.col(s) for s in SENSORS])
+def _fingerprint(label_class: F.Column) -> F.Column:
+    """Digest of everything a feature row depends on.
+
+    Values are hashed as text, in which NULL series, empty series and NULL or
+    NaN samples all differ; hashing the arrays would skip NULLs.
+    """
+    parts = [label_class, F.col("individual"), *map(F.col, SENSORS)]
+    return F.xxhash64(*[F.coalesce(p.cast("string"), F.lit("")) for p in parts])
 
 
-def write_feature_store(cycles: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write the feature table of ``cycles`` bucketed by cycle id."""
-    table = feats.feature_table(cycles)
-    table.withColumn(BUCKET, bucket_of([KEY], buckets)).write.mode("overwrite") \
-        .partitionBy(BUCKET).parquet(path)
+def _with_fingerprint(table: DataFrame) -> DataFrame:
+    return table.withColumn(FINGERPRINT, _fingerprint(F.col("fault_class")))
 
 
-def upsert_features(spark: SparkSession, stage: DataFrame, path: str,
-                    buckets: int = 64) -> None:
+def upsert_features(spark: SparkSession, stage: DataFrame, path: str) -> None:
     """Bring the stored feature table at ``path`` up to date with ``stage``.
 
     Only new or changed cycles are featurized: a cycle is unchanged when the
-    fingerprint of its class, unit and series equals the stored row's. The
+    fingerprint of its class, unit and series equals the stored one. The
     comparison moves ids and fingerprints only, never series.
     """
-    if not table_exists(spark, path):
-        write_feature_store(stage, path, buckets)
-        return
-    current = stage.select(
-        KEY, _content_hash(label_to_class("fault_class")).alias("__h")
-    ).dropDuplicates([KEY])
-    stored = spark.read.parquet(path)
-    stored_keys = stored.select(KEY, BUCKET, _content_hash(F.col("fault_class")).alias("__h"))
-    fresh = current.join(stored_keys.select(KEY, "__h"), [KEY, "__h"], "left_anti")
-    vanished = stored_keys.join(current.select(KEY), KEY, "left_anti")
-    touched = fresh.select(KEY).unionByName(vanished.select(KEY))
-    touched_buckets = touched.select(bucket_of([KEY], buckets).alias(BUCKET)).distinct()
-    if touched_buckets.isEmpty():
+    current = stage.select(KEY, _fingerprint(label_to_class("fault_class")).alias(FINGERPRINT)).dropDuplicates([KEY])
+    schema = _with_fingerprint(feats.feature_table(stage)).schema
+    stored = read_stored(spark, path, schema, [KEY]).select(KEY, FINGERPRINT)
+    fresh = current.join(stored, [KEY, FINGERPRINT], "left_anti").select(KEY)
+    touched = fresh.unionByName(stored.join(current, KEY, "left_anti").select(KEY))
+    if touched.isEmpty():
         return
-    kept = (
-        stored.join(touched_buckets, BUCKET, "left_semi")
-        .join(current.select(KEY, "__h"),
-              [KEY], "left_semi")
-        .join(fresh.select(KEY), KEY, "left_anti")
-    )
-    changed_rows = stage.join(fresh.select(KEY), KEY, "left_semi")
-    rebuilt = feats.feature_table(changed_rows).withColumn(BUCKET, bucket_of([KEY], buckets))
-    replace_buckets(spark, kept.unionByName(rebuilt.select(*kept.columns)), path, touched_buckets)
+    changed = stage.join(fresh, KEY, "left_semi")
+    merge_rebuilt(spark, path, touched, [KEY], _with_fingerprint(feats.feature_table(changed)))
+
+
+def read_features(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored feature table; ``like`` is a stage with its columns."""
+    schema = _with_fingerprint(feats.feature_table(like)).schema
+    return read_stored(spark, path, schema, [KEY]).drop(FINGERPRINT)

@@ -6,15 +6,13 @@ ingested_at``. A sensor file is a path whose last segment is
 path before the last slash. A path can be uploaded several times; the upload
 with the greatest ``delivery_id`` is the file's content.
 
-Parsing is CPU-bound. A large input is read in many splits and parsed where
-it is read, so floats rather than text cross any later shuffle. An input read
-in fewer splits than the session has cores (one small file) is first
-hash-partitioned by file and block of lines, and parsed after that shuffle.
+Lines are parsed where they are read, so floats rather than text cross any
+later shuffle. How many tasks share that work is up to the reader's split size
+(``spark.sql.files.maxPartitionBytes``).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from rockframe.functions.series import ColumnOrName, col
 KINDS = ("data", "ref")
 SENSORS = ("pdmp", "pin", "po")
 # Last path segment of a sensor file: kind, sensor, unit digits.
-SENSOR_FILE_NAME = r"^(data|ref)_(pdmp|pin|po)([0-9]+)\.csv$"
+SENSOR_FILE_NAME = r"^(data|ref)_(pdmp|pin|po)([0-9]+)\.csv\z"
 # A sample token after trimming: a decimal number with optional sign,
 # fraction and exponent.
 DECIMAL_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -31,6 +29,8 @@ NAN_TOKEN = r"^(?i)[+-]?nan$"
 INF_TOKEN = r"^(?i)([+-]?)(inf|infinity)$"
 # Characters trimmed from both ends of a sample token.
 TOKEN_PAD = " \t\r"
+# White space around names in the unit register.
+WHITE_SPACE = " \t\r\n\f\v"
 # Consecutive line numbers per block: the unit by which the lines of one file
 # (or recording group) are spread over partitions.
 LINE_BUCKET = 4096
@@ -95,35 +95,9 @@ def line_bucket(line_no: str = "line_no") -> Column:
     return F.floor((F.col(line_no) - 1) / LINE_BUCKET).cast("long")
 
 
-def under_split(lines: DataFrame) -> bool:
-    """True when ``lines`` is read in fewer splits than the session has cores.
-
-    Sessions that expose no split counts (Spark Connect) are taken as well
-    split, so nothing is added to the plan.
-    """
-    try:
-        splits = lines.rdd.getNumPartitions()
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-    except PySparkNotImplementedError:
-        return False
-    return splits < cores
-
-
-def parsed_content(raw: DataFrame, group: tuple[str, ...] | None = None) -> DataFrame:
-    """Newest content of every sensor file, parsed.
-
-    When ``raw`` is under-split, the rows are first hash-partitioned so that
-    the parse uses every core: by line, or, with ``group``, by ``group`` and
-    line block (column ``__b``), which a later shuffle on the same keys
-    reuses.
-    """
-    content = sensor_content(raw)
-    if under_split(raw):
-        if group is None:
-            content = content.repartition("file_path", "line_no")
-        else:
-            content = content.withColumn("__b", line_bucket()).repartition(*group, "__b")
-    return parsed_lines(content)
+def parsed_content(raw: DataFrame) -> DataFrame:
+    """Newest content of every sensor file, parsed."""
+    return parsed_lines(sensor_content(raw))
 
 
 def parse_token(token: Column) -> Column:

@@ -9,6 +9,7 @@ the same folder, so no single task writes a third of the data.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
     Taken from the session: ``spark.checkpoint.dir`` (the folder the cluster
-    names for checkpoints), else the checkpoint folder set on the context,
-    else the SQL warehouse folder.
+    names for checkpoints), else the checkpoint folder set on the context. A
+    local session without either gets a temporary folder; on a cluster the
+    executors would not share it, so there it is an error.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -31,7 +33,9 @@ def scratch_root(spark: SparkSession) -> str:
     ctx = spark.sparkContext.getCheckpointDir()
     if ctx:
         return ctx.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="rockframe-")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -54,6 +58,12 @@ def read_stage(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
+def written(df: DataFrame, path: str, by: str | None = UNIT) -> DataFrame:
+    """Write a stage table, replacing any earlier one, and read it back."""
+    write_stage(df, path, by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Write a quarantine table (rejected files, malformed lines), replacing it."""
     df.write.mode("overwrite").parquet(path)

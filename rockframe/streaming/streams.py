@@ -3,7 +3,7 @@
 Raw lines arrive in micro-batches. Every batch is first appended to a landing
 table (partitioned by batch id and overwritten on replay, so a restarted
 batch never lands twice); then only the keys the batch touched are rebuilt
-from the landing table and merged into a bucketed sink (see
+from the landing table and merged into the sink (see
 :mod:`rockframe.plans.upserts`). A late ``po`` file or a re-delivery simply
 touches its group again, and the rebuilt group replaces the earlier output.
 Progress lives in the checkpoint folder; a restarted query resumes from it.
@@ -22,16 +22,20 @@ from pyspark.sql.streaming import StreamingQuery
 from rockframe.functions.labels import label_to_class
 from rockframe.operators import features as feats
 from rockframe.operators.cycles import KEY, SENSORS
-from rockframe.plans.upserts import (
-    BUCKET, GROUP, bucket_of, merge_rebuilt, read_bucketed, rebuild_groups, table_exists,
-)
+from rockframe.plans.upserts import GROUP, lines_of, merge_rebuilt, read_stored, rebuild_groups
 from rockframe.sources.sensor_files import (
     malformed, newest_content, parsed_lines, sensor_file_lines, with_file_keys,
 )
 
-BATCH = "batch_id"
-MALFORMED_COLUMNS = ["file_path", "line_no", "first_bad_pos", "first_bad_token", "n_invalid"]
-COMPLETION_COLUMNS = [*GROUP, "pdmp_at", "pin_at", "po_at", "complete", "completed_at", "wait_s"]
+BATCH, BUCKET = "batch_id", "bucket"
+MALFORMED_SCHEMA = ("file_path string, line_no bigint, first_bad_pos int, first_bad_token string, "
+                    "n_invalid int")
+COMPLETION_SCHEMA = ("folder string, kind string, individual int, pdmp_at timestamp, pin_at timestamp, "
+                     "po_at timestamp, complete boolean, completed_at timestamp, wait_s bigint")
+
+
+def bucket_of(keys: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 def _start(stream: DataFrame, checkpoint: str, trigger: dict | None, process=None,
@@ -78,8 +82,9 @@ def consolidate_stream(lines: DataFrame, sink: str, landing: str, checkpoint: st
                        buckets: int = 64) -> StreamingQuery:
     """Keep a consolidated stage (without index) up to date as lines arrive.
 
-    ``sink`` is bucketed by group; ``quarantine`` (optional) receives the
-    rejected paths of every batch.
+    :func:`rockframe.plans.upserts.read_group_stage` reads ``sink``.
+    ``quarantine`` (optional) receives the rejected paths of every batch and
+    the malformed lines of the files it touches (:func:`read_malformed`).
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -95,11 +100,25 @@ def consolidate_stream(lines: DataFrame, sink: str, landing: str, checkpoint: st
             return
         wanted = touched.select(bucket_of(GROUP, buckets).alias(BUCKET)).distinct()
         raw = read_landed(spark, landing, wanted)
-        merge_rebuilt(spark, sink, touched, GROUP, rebuild_groups(raw, touched), buckets)
+        merge_rebuilt(spark, sink, touched, GROUP, rebuild_groups(raw, touched))
+        if quarantine:
+            files = sensor_file_lines(batch.select("file_path")).select("file_path").distinct()
+            _judge_files(spark, lines_of(raw, touched), files, f"{quarantine}/malformed_lines")
 
     return _start(lines, checkpoint, trigger, process)
 
 
+def _judge_files(spark: SparkSession, raw: DataFrame, files: DataFrame, sink: str) -> None:
+    """Replace the reports on ``files`` by those on their newest deliveries in ``raw``."""
+    content = newest_content(sensor_file_lines(raw.join(files, "file_path", "left_semi")))
+    columns = spark.createDataFrame([], MALFORMED_SCHEMA).columns
+    merge_rebuilt(spark, sink, files, ["file_path"], malformed(parsed_lines(content)).select(*columns))
+
+
+def read_malformed(spark: SparkSession, sink: str) -> DataFrame:
+    return read_stored(spark, sink, MALFORMED_SCHEMA, ["file_path"])
+
+
 def malformed_lines_stream(lines: DataFrame, sink: str, landing: str, checkpoint: str,
                            trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
     """Keep the malformed-line quarantine of the newest deliveries up to date.
@@ -115,16 +134,13 @@ def malformed_lines_stream(lines: DataFrame, sink: str, landing: str, checkpoint
         if touched.isEmpty():
             return
         wanted = touched.select(bucket_of(["file_path"], buckets).alias(BUCKET)).distinct()
-        raw = read_landed(spark, landing, wanted).join(touched, "file_path", "left_semi")
-        content = newest_content(sensor_file_lines(raw))
-        rebuilt = malformed(parsed_lines(content)).select(*MALFORMED_COLUMNS)
-        merge_rebuilt(spark, sink, touched, ["file_path"], rebuilt, buckets)
+        _judge_files(spark, read_landed(spark, landing, wanted), touched, sink)
 
     return _start(lines, checkpoint, trigger, process)
 
 
 def group_completion_stream(lines: DataFrame, sink: str, events: str, checkpoint: str,
-                            trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+                            trigger: dict | None = None) -> StreamingQuery:
     """Track when the three sensor files of every recording group arrived.
 
     A streaming aggregation keeps one small state row per group (the first
@@ -141,18 +157,17 @@ def group_completion_stream(lines: DataFrame, sink: str, events: str, checkpoint
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         status = completion_status(batch)
-        before = None
-        if table_exists(spark, sink):
-            before = read_bucketed(spark, sink, [*GROUP, "complete"], status).where("complete")
-        newly = status.where("complete")
-        if before is not None:
-            newly = newly.join(before.select(*GROUP), GROUP, "left_anti")
-        land(newly, events, batch_id)
-        merge_rebuilt(spark, sink, status.select(*GROUP), GROUP, status, buckets)
+        before = read_completion(spark, sink).where("complete").select(*GROUP)
+        land(status.where("complete").join(before, GROUP, "left_anti"), events, batch_id)
+        merge_rebuilt(spark, sink, status, GROUP, status)
 
     return _start(arrivals, checkpoint, trigger, process)
 
 
+def read_completion(spark: SparkSession, sink: str) -> DataFrame:
+    return read_stored(spark, sink, COMPLETION_SCHEMA, GROUP)
+
+
 def completion_status(arrivals: DataFrame) -> DataFrame:
     """Completion columns from per-group first arrivals of each sensor."""
     ats = [F.col(f"{s}_at") for s in SENSORS]
@@ -188,5 +203,5 @@ def class_counts_stream(cycles: DataFrame, sink: str, checkpoint: str,
 
 __all__ = [
     "consolidate_stream", "malformed_lines_stream", "group_completion_stream",
-    "features_stream", "class_counts_stream", "completion_status", "land", "read_landed",
+    "read_malformed", "read_completion", "features_stream", "class_counts_stream", "completion_status", "land", "read_landed",
 ]

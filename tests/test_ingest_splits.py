@@ -1,34 +1,36 @@
-"""Ingest plans: the same rows from few or many splits, one shuffle of series.
-
-An under-split input is spread before parsing; a well-split one is parsed
-where it is read. Both paths must produce the same tables.
-"""
+"""Ingest plans: one plan for every input size, one shuffle of series."""
 
 import pytest
 from conftest import data_dir
 
 from rockframe.operators import ingest
-from rockframe.sources.sensor_files import malformed, parsed_content, under_split
 from rockframe.sources.tables import read_raw_lines
 
 
-def _same_rows(a, b):
-    assert a.schema == b.schema
-    assert a.exceptAll(b).count() == 0
-    assert b.exceptAll(a).count() == 0
-
-
-@pytest.mark.parametrize("name", ["odd", "sf0.001"])
-def test_parse_path_does_not_change_rows(spark, name):
-    raw = read_raw_lines(spark, data_dir(name))
-    few = raw.coalesce(1)
-    many = raw.repartition(2 * spark.sparkContext.defaultParallelism)
-    assert under_split(few) and not under_split(many)
-    _same_rows(ingest.consolidate_cycles(few), ingest.consolidate_cycles(many))
-    _same_rows(ingest.parse_sensor_lines(few), ingest.parse_sensor_lines(many))
-    cols = ["file_path", "line_no", "first_bad_pos", "first_bad_token", "n_invalid"]
-    _same_rows(malformed(parsed_content(few)).select(*cols),
-               malformed(parsed_content(many)).select(*cols))
+def test_planning_runs_no_job_and_ignores_the_number_of_splits(spark):
+    raw = read_raw_lines(spark, data_dir("sf0.001"))
+    context, plans = spark.sparkContext, []
+    context.setJobGroup("planning", "plans only")
+    try:
+        for splits in (1, 4 * context.defaultParallelism):
+            cycles = ingest.consolidate_cycles(raw.repartition(splits))
+            plans.append(cycles._jdf.queryExecution().optimizedPlan().toString().count("Repartition"))
+        assert list(context.statusTracker().getJobIdsForGroup("planning")) == []
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert plans[0] == plans[1]
+
+
+def test_cycles_of_a_unit_too_large_for_an_int_are_numbered(spark):
+    # Made-up recordings; the second unit does not fit an int.
+    rows = [(f"b1/data_{s}{unit}.csv", 1, k, f"{k},{k}.5,2", None)
+            for unit in ("7", "99999999999") for s in ("pdmp", "pin") for k in (1, 2)]
+    raw = spark.createDataFrame(rows, "file_path string, delivery_id long, line_no long, value string, ingested_at timestamp")
+    got = ingest.consolidate_cycles(raw).orderBy("index").collect()
+    assert [(r["index"], r.individual, r.line_no, r.fault_class, r.pdmp, r.pin, r.po) for r in got] == [
+        (1, None, 1, "1", [1.5, 2.0], [1.5, 2.0], None), (2, None, 2, "2", [2.5, 2.0], [2.5, 2.0], None),
+        (3, 7, 1, "1", [1.5, 2.0], [1.5, 2.0], None), (4, 7, 2, "2", [2.5, 2.0], [2.5, 2.0], None)]
+    assert ingest.global_index(raw).count() == 4
 
 
 def test_numbering_reuses_the_alignment_shuffle(spark):

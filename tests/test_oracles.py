@@ -5,7 +5,7 @@ import pytest
 from compare import duck, mismatches
 from conftest import data_dir
 
-from rockframe.plans import raw_reports, series_reports, stage_reports
+from rockframe.plans import jobs, raw_reports, series_reports, stage_reports
 
 TWTT = {c: 1e-3 for c in ("pdmp_twtt", "pin_twtt", "po_twtt")}
 
@@ -24,7 +24,7 @@ CASES = {
     "slice_windows": (series_reports.slice_windows, series_reports.SLICE_WINDOWS_SQL),
     "series_long_format": (series_reports.series_long_format,
                            series_reports.SERIES_LONG_FORMAT_SQL),
-    "dedupe_cycles": (stage_reports.dedupe_cycles, stage_reports.DEDUPE_CYCLES_SQL),
+    "dedupe_cycles": (jobs.dedupe_cycles, stage_reports.DEDUPE_CYCLES_SQL),
     "length_profile": (stage_reports.length_profile, stage_reports.LENGTH_PROFILE_SQL),
     "individual_length_profile": (stage_reports.individual_length_profile,
                                   stage_reports.INDIVIDUAL_LENGTH_PROFILE_SQL),
@@ -57,26 +57,24 @@ CASES = {
     "trim_cycles": (None, stage_reports.TRIM_CYCLES_SQL),
     "trim_cycles_all_sensors": (None, stage_reports.TRIM_CYCLES_ALL_SENSORS_SQL),
     "list_sensor_files": (raw_reports.list_sensor_files, raw_reports.LIST_SENSOR_FILES_SQL),
-    "rejected_files": (raw_reports.rejected_files, raw_reports.REJECTED_FILES_SQL),
+    "rejected_files": (jobs.rejected_files, raw_reports.REJECTED_FILES_SQL),
     "delivery_diff": (raw_reports.delivery_diff, raw_reports.DELIVERY_DIFF_SQL),
     "latest_deliveries": (raw_reports.latest_deliveries, raw_reports.LATEST_DELIVERIES_SQL),
     "delivery_timeline": (raw_reports.delivery_timeline, raw_reports.DELIVERY_TIMELINE_SQL),
     "late_deliveries": (raw_reports.late_deliveries, raw_reports.LATE_DELIVERIES_SQL),
     "parse_lines": (raw_reports.parse_lines, raw_reports.PARSE_LINES_SQL),
-    "malformed_lines": (raw_reports.malformed_lines, raw_reports.MALFORMED_LINES_SQL),
+    "malformed_lines": (jobs.malformed_lines, raw_reports.MALFORMED_LINES_SQL),
     "align_sensors": (raw_reports.align_sensors, raw_reports.ALIGN_SENSORS_SQL),
     "label_conflicts": (raw_reports.label_conflicts, raw_reports.LABEL_CONFLICTS_SQL),
     "global_index": (raw_reports.global_index, raw_reports.GLOBAL_INDEX_SQL),
     "sensor_line_gaps": (raw_reports.sensor_line_gaps, raw_reports.SENSOR_LINE_GAPS_SQL),
     "unit_cycle_counts": (raw_reports.unit_cycle_counts, raw_reports.UNIT_CYCLE_COUNTS_SQL),
-    "consolidate_cycles": (raw_reports.consolidate_cycles,
+    "consolidate_cycles": (jobs.consolidate_cycles,
                            raw_reports.CONSOLIDATE_CYCLES_SQL),
 }
 
 
 def _query(name):
-    from rockframe.plans import jobs
-
     fn, _ = CASES[name]
     return fn or getattr(jobs, name)
 
