@@ -57,9 +57,8 @@ def mean_sql(arr: str) -> str:
     """SQL text of the double mean of an array expression: NULL if NULL or
     empty, NaN if a sample is NaN, NULL if a sample is NULL."""
     return (
-        f"aggregate({arr}, named_struct('s', 0D, 'n', 0L), "
-        f"(__a, __v) -> named_struct('s', __a.s + CAST(__v AS DOUBLE), 'n', __a.n + 1), "
-        f"__a -> try_divide(__a.s, __a.n))"
+        f"try_divide(aggregate({arr}, 0D, (__a, __v) -> __a + CAST(__v AS DOUBLE)), "
+        f"array_size({arr}))"
     )
 
 
@@ -83,9 +82,8 @@ def single_precision_mean(x: str) -> Column:
     """Sum left to right rounding every partial sum to float, then divide by n
     in double. This is how the stored ``_total_avg`` feature is defined."""
     return F.expr(
-        f"aggregate({ident(x)}, named_struct('s', CAST(0 AS FLOAT), 'n', 0L), "
-        f"(__a, __v) -> named_struct('s', CAST(__a.s + __v AS FLOAT), 'n', __a.n + 1), "
-        f"__a -> try_divide(CAST(__a.s AS DOUBLE), __a.n))"
+        f"try_divide(CAST(aggregate({ident(x)}, CAST(0 AS FLOAT), "
+        f"(__a, __v) -> CAST(__a + __v AS FLOAT)) AS DOUBLE), array_size({ident(x)}))"
     )
 
 

@@ -1,9 +1,8 @@
-"""Statistics of one series and between series, as native array folds.
+"""Statistics of one series and between series.
 
-Each statistic is a Spark ``aggregate`` (a fold over the array inside one
-row), written as Spark SQL text and parsed once. A value needed by every
-element, such as the mean in a centred-moment pass, is carried in the fold's
-state, so it is never recomputed per element. Undefined statistics (empty
+Moments and ranks need several passes over the samples, which array functions
+would interpret one by one; they are computed with NumPy on Arrow batches of
+cycles. What follows from them is plain Spark columns. Undefined statistics (empty
 window, zero spread) are NULL; NaN samples give NaN; NULL samples (invalid
 tokens) make every statistic that covers them NULL.
 
@@ -12,10 +11,13 @@ Series are passed by column name.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rockframe.functions.series import ident, resolve_bound
+from rockframe.functions.series import ident, single_precision_mean, tail_mean, window_mean
 
 # Window defaults of the feature job: head [0, 150), fixed mid range
 # [200, 500), a tail of 150 samples ending at the anchor length, and a cap of
@@ -26,58 +28,54 @@ TAIL = 150
 MOMENT_CAP = 571
 
 
-def _struct(fields: dict[str, str]) -> str:
-    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields.items()) + ")"
+#: Cycles whose samples are held as doubles at a time.
+SLICE = 1024
+MOMENTS = ("struct<n: bigint, mean: double, ss: double, m2: double, m3: double, m4: double, "
+           "constant: boolean>")
 
 
-def _constant(n: str, s: str, mn: str, mx: str) -> str:
-    """Non-empty, no NULL sample, one repeated value, and that value not NaN."""
-    return f"({n} > 0 AND {s} IS NOT NULL AND {mn} = {mx} AND NOT isnan({mx}))"
-
-
-def moments_sql(arr: str) -> str:
-    """SQL text of ``struct(n, mean, ss, m2, m3, m4, constant)`` of an array.
+def moments(x: str, cap: int | None = None) -> Column:
+    """Central moments of ``x[0:cap]`` (whole series when ``cap`` is None).
 
-    ``m_k`` is the mean of ``(x - mean)^k`` and ``ss`` the sum of squared
-    deviations; ``constant`` marks a non-empty window of one repeated value,
-    whose moments are exactly 0.
+    Gives ``struct(n, mean, ss, m2, m3, m4, constant)``: ``m_k`` is the mean of
+    ``(x - mean)^k`` and ``ss`` the sum of squared deviations; ``constant``
+    marks a non-empty window of one repeated value, whose moments are exactly 0.
     """
-    first = (
-        f"aggregate({arr}, "
-        + _struct({"n": "0L", "s": "0D", "mn": "CAST(NULL AS FLOAT)",
-                   "mx": "CAST(NULL AS FLOAT)"})
-        + ", (__a, __v) -> "
-        + _struct({"n": "__a.n + 1", "s": "__a.s + CAST(__v AS DOUBLE)",
-                   "mn": "least(__a.mn, __v)", "mx": "greatest(__a.mx, __v)"})
-        + ", __a -> "
-        + _struct({"n": "__a.n", "mu": "try_divide(__a.s, __a.n)",
-                   "constant": _constant("__a.n", "__a.s", "__a.mn", "__a.mx")})
-        + ")"
-    )
-    d = "(CAST(__v AS DOUBLE) - __b.f.mu)"
-    return (
-        f"aggregate({arr}, "
-        + _struct({"f": first, "p2": "0D", "p3": "0D", "p4": "0D"})
-        + ", (__b, __v) -> "
-        + _struct({"f": "__b.f", "p2": f"__b.p2 + {d} * {d}", "p3": f"__b.p3 + {d} * {d} * {d}",
-                   "p4": f"__b.p4 + {d} * {d} * {d} * {d}"})
-        + ", __b -> "
-        + _struct({
-            "n": "__b.f.n", "mean": "__b.f.mu",
-            "ss": "IF(__b.f.constant, 0D, __b.p2)",
-            "m2": "IF(__b.f.constant, 0D, try_divide(__b.p2, __b.f.n))",
-            "m3": "IF(__b.f.constant, 0D, try_divide(__b.p3, __b.f.n))",
-            "m4": "IF(__b.f.constant, 0D, try_divide(__b.p4, __b.f.n))",
-            "constant": "__b.f.constant",
-        })
-        + ")"
-    )
 
-
-def moments(x: str, cap: int | None = None) -> Column:
-    """Central moments of ``x[0:cap]`` (whole series when ``cap`` is None)."""
-    arr = ident(x) if cap is None else f"slice({ident(x)}, 1, {int(cap)})"
-    return F.expr(moments_sql(arr))
+    @F.arrow_udf(MOMENTS)
+    def of_batch(series: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_moments(series.slice(k, SLICE), cap) for k in range(0, max(len(series), 1), SLICE)])
+
+    return of_batch(F.col(ident(x)))
+
+
+def _moments(series: pa.ListArray, cap: int | None) -> pa.StructArray:
+    """Moments of many series at once, their samples lying one after another."""
+    n = pc.fill_null(pc.list_value_length(series), 0).to_numpy().astype(np.int64)
+    samples = series.flatten()
+    x, missing = samples.to_numpy(zero_copy_only=False).astype(np.float64), samples.is_null().to_numpy(zero_copy_only=False)
+    if cap is not None:
+        kept = np.arange(len(x)) - np.repeat(np.cumsum(n) - n, n) < cap
+        x, missing, n = x[kept], missing[kept], np.minimum(n, cap)
+    filled = n > 0
+    starts = (np.cumsum(n) - n)[filled]
+
+    def by_series(reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(n))
+        if len(starts):
+            out[filled] = reduce.reduceat(values, starts)
+        return out
+
+    with np.errstate(all="ignore"):
+        mean = by_series(np.add, x) / n
+        unknown = by_series(np.add, missing.astype(np.int64)) > 0
+        constant = filled & ~unknown & (by_series(np.minimum, x) == by_series(np.maximum, x))
+        off = x - np.repeat(mean, n)
+        sums = [np.where(constant, 0.0, by_series(np.add, off**k)) for k in (2, 3, 4)]
+        undefined = unknown | ~filled
+        columns = [pa.array(n), pa.array(mean, mask=undefined), pa.array(sums[0], mask=unknown),
+                   *[pa.array(s / n, mask=undefined) for s in sums], pa.array(constant)]
+    return pa.StructArray.from_arrays(columns, ["n", "mean", "ss", "m2", "m3", "m4", "constant"], mask=series.is_null())
 
 
 def variance_of(m: Column) -> Column:
@@ -124,85 +122,32 @@ def pooled_t_of(a: str, b: str) -> Column:
     )
 
 
-def kruskal_wallis_sql(*series: str) -> str:
-    """SQL text of the Kruskal-Wallis H of several series (see
-    :func:`kruskal_wallis`)."""
-    cols = [ident(s) for s in series]
-    k = len(cols)
-    pooled = "sort_array(concat(" + ", ".join(
-        f"transform({c}, __v -> named_struct('v', __v, 'g', {g}))" for g, c in enumerate(cols)
-    ) + "))"
-    zero = _struct({
-        "v": "CAST(NULL AS FLOAT)", "i": "0D", "t": "0D",
-        **{f"c{g}": "0D" for g in range(k)}, **{f"r{g}": "0D" for g in range(k)}, "tie": "0D",
-    })
-    mid = "(__a.i + (__a.t + 1D) / 2D)"
-
-    def closed_rank(g):
-        return f"(__a.r{g} + __a.c{g} * {mid})"
-
-    closed_tie = "(__a.tie + __a.t * __a.t * __a.t - __a.t)"
-    same = "(__e.v = __a.v)"
-    step = _struct({
-        "v": "__e.v",
-        "i": f"IF({same}, __a.i, __a.i + __a.t)",
-        "t": f"IF({same}, __a.t + 1D, 1D)",
-        **{f"c{g}": f"IF({same}, __a.c{g}, 0D) + IF(__e.g = {g}, 1D, 0D)" for g in range(k)},
-        **{f"r{g}": f"IF({same}, __a.r{g}, {closed_rank(g)})" for g in range(k)},
-        "tie": f"IF({same}, __a.tie, {closed_tie})",
-    })
-    sizes = [f"CAST(array_size({c}) AS DOUBLE)" for c in cols]
-    big_n = "(" + " + ".join(sizes) + ")"
-    spread = " + ".join(
-        f"try_divide({closed_rank(g)} * {closed_rank(g)}, {sizes[g]})" for g in range(k)
-    )
-    h = f"(try_divide(12D, {big_n} * ({big_n} + 1D)) * ({spread}) - 3D * ({big_n} + 1D))"
-    finish = (
-        f"try_divide({h}, 1D - try_divide({closed_tie}, "
-        f"{big_n} * {big_n} * {big_n} - {big_n}))"
-    )
-    defined = " AND ".join(
-        f"array_size({c}) > 0 AND NOT exists({c}, __v -> __v IS NULL)" for c in cols
-    )
-    any_nan = " OR ".join(f"exists({c}, __v -> isnan(__v))" for c in cols)
-    fold = f"aggregate({pooled}, {zero}, (__a, __e) -> {step}, __a -> {finish})"
-    return (
-        f"CASE WHEN {defined} THEN "
-        f"CASE WHEN {any_nan} THEN CAST('NaN' AS DOUBLE) ELSE {fold} END END"
-    )
-
-
 def kruskal_wallis(*series: str) -> Column:
     """Kruskal-Wallis H of several series, with mid-ranks and tie correction.
 
-    The samples are tagged with their group, pooled and sorted; one fold over
-    the sorted array walks the runs of equal values, adding the mid-rank of
-    each run to the rank sum of every group it touches and ``t^3 - t`` to the
-    tie sum. O(N log N) per row, no shuffle. NULL if a series is NULL, empty
-    or holds a NULL, or all pooled values are equal; NaN if any is NaN.
+    NULL if a series is NULL, empty or holds a NULL, or all pooled values are
+    equal; NaN if any is NaN.
     """
-    return F.expr(kruskal_wallis_sql(*series))
-
-
-def series_summary_sql(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mid=MID,
-                       tail: int = TAIL) -> str:
-    """SQL text of everything the feature job needs from one series (see
-    :func:`series_summary`)."""
-    from rockframe.functions.series import mean_sql, slice_window_sql
-
-    c = ident(x)
-    length = f"array_size({ident(anchor)})"
-    total = (f"try_divide(CAST(aggregate({c}, CAST(0 AS FLOAT), "
-             f"(__a, __v) -> CAST(__a + __v AS FLOAT)) AS DOUBLE), array_size({c}))")
-    return _struct({
-        "whole": moments_sql(c),
-        "capped": (f"IF(array_size({c}) > {int(cap)}, "
-                   f"{moments_sql(f'slice({c}, 1, {int(cap)})')}, NULL)"),
-        "total_avg": total,
-        "head": mean_sql(slice_window_sql(x, *head)),
-        "mid": mean_sql(slice_window_sql(x, *mid)),
-        "tail": mean_sql(slice_window_sql(x, f"{length} - {tail}", length)),
-    })
+
+    @F.arrow_udf("double")
+    def of_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array([_rank_test([c[k] for c in columns]) for k in range(len(columns[0]))], pa.float64())
+
+    return of_batch(*[F.col(ident(s)) for s in series])
+
+
+def _rank_test(series: list[pa.ListScalar]) -> float | None:
+    if any(not s.is_valid or not len(s) or s.values.null_count for s in series):
+        return None
+    groups = [s.values.to_numpy() for s in series]
+    sizes, pooled = np.array([len(g) for g in groups]), np.concatenate(groups)
+    if np.isnan(pooled).any():
+        return float("nan")
+    _, value, ties = np.unique(pooled, return_inverse=True, return_counts=True)
+    ranks = (np.cumsum(ties) - (ties - 1) / 2)[value]
+    sums, n, ties = np.add.reduceat(ranks, np.cumsum(sizes) - sizes), float(len(pooled)), ties.astype(np.float64)
+    spread = 1 - (ties**3 - ties).sum() / (n**3 - n)
+    return float((12 / (n * (n + 1)) * (sums**2 / sizes).sum() - 3 * (n + 1)) / spread) if spread else None
 
 
 def series_summary(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mid=MID,
@@ -210,11 +155,12 @@ def series_summary(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mid=MI
     """Everything the feature job needs from one series.
 
     ``whole`` and ``capped`` are :func:`moments` of the whole series and of
-    its first ``cap`` samples, ``capped`` being NULL (not folded again) when
-    the series has no more than ``cap`` samples; ``total_avg`` is the single-precision mean;
+    its first ``cap`` samples; ``total_avg`` is the single-precision mean;
     ``head``, ``mid`` and ``tail`` are window means, the tail ending at the
-    anchor series' length. Each part is its own small fold over a slice: a
-    fold's state is rebuilt for every element, so several folds with two to
-    four fields run several times faster than one fold carrying all of them.
+    anchor series' length.
     """
-    return F.expr(series_summary_sql(x, anchor, cap, head, mid, tail))
+    return F.struct(
+        moments(x).alias("whole"), moments(x, cap).alias("capped"),
+        single_precision_mean(x).alias("total_avg"), window_mean(x, *head).alias("head"),
+        window_mean(x, *mid).alias("mid"), tail_mean(x, anchor, tail).alias("tail"),
+    )

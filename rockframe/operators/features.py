@@ -1,9 +1,8 @@
 """The feature job: ten columns per sensor and four cross-sensor columns.
 
-All features are a map-only projection over the cycle rows: each sensor's
-series is read by a few small folds (:func:`series_summary`), the cross-sensor rank
-test by one sort and one fold. No Python runs on the executors and no row is
-shuffled by the features themselves.
+All features are a map-only projection over the cycle rows: window means by
+array functions, moments and the rank test by NumPy on Arrow batches. The
+features themselves shuffle no row.
 """
 
 from __future__ import annotations
@@ -53,7 +52,7 @@ def with_sensor_summaries(df: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
 def sensor_feature_columns(sensor: str, narrow: bool = True) -> dict:
     """The ten feature columns of one sensor, read from its summary struct."""
     m = F.col(_summary_col(sensor))
-    w, c = m["whole"], F.coalesce(m["capped"], m["whole"])
+    w, c = m["whole"], m["capped"]
     f = (lambda v: v.cast("float")) if narrow else (lambda v: v)
     head, tail = f(m["head"]), f(m["tail"])
     twtt = one_sample_t(w["n"], w["mean"], w["ss"], w["constant"], m["total_avg"])

@@ -173,7 +173,8 @@ def test_feature_table_shape_and_plan(spark, cycles):
         assert types[n] == ("double" if n.endswith("total_avg") else "float"), n
     assert table.count() == 7
     plan = table._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "BatchEvalPython" not in plan
+    assert plan.count("ArrowEvalPython") == 1
     assert plan.count("Exchange") == 1
 
 
