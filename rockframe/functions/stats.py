@@ -42,42 +42,42 @@ def moments(x: str, cap: int | None = None) -> Column:
     marks a non-empty window of one repeated value, whose moments are exactly 0.
     """
 
+    # Nested, so that it travels with the task: executors need no copy of this package.
+    def of_slice(series: pa.ListArray, cap: int | None) -> pa.StructArray:
+        """Moments of many series at once, their samples lying one after another."""
+        n = pc.fill_null(pc.list_value_length(series), 0).to_numpy().astype(np.int64)
+        samples = series.flatten()
+        x, missing = samples.to_numpy(zero_copy_only=False).astype(np.float64), samples.is_null().to_numpy(zero_copy_only=False)
+        if cap is not None:
+            kept = np.arange(len(x)) - np.repeat(np.cumsum(n) - n, n) < cap
+            x, missing, n = x[kept], missing[kept], np.minimum(n, cap)
+        filled = n > 0
+        starts = (np.cumsum(n) - n)[filled]
+
+        def by_series(reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
+            out = np.zeros(len(n))
+            if len(starts):
+                out[filled] = reduce.reduceat(values, starts)
+            return out
+
+        with np.errstate(all="ignore"):
+            mean = by_series(np.add, x) / n
+            unknown = by_series(np.add, missing.astype(np.int64)) > 0
+            constant = filled & ~unknown & (by_series(np.minimum, x) == by_series(np.maximum, x))
+            off = x - np.repeat(mean, n)
+            sums = [np.where(constant, 0.0, by_series(np.add, off**k)) for k in (2, 3, 4)]
+            undefined = unknown | ~filled
+            columns = [pa.array(n), pa.array(mean, mask=undefined), pa.array(sums[0], mask=unknown),
+                       *[pa.array(s / n, mask=undefined) for s in sums], pa.array(constant)]
+        return pa.StructArray.from_arrays(columns, ["n", "mean", "ss", "m2", "m3", "m4", "constant"], mask=series.is_null())
+
     @F.arrow_udf(MOMENTS)
     def of_batch(series: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_moments(series.slice(k, SLICE), cap) for k in range(0, max(len(series), 1), SLICE)])
+        return pa.concat_arrays([of_slice(series.slice(k, SLICE), cap) for k in range(0, max(len(series), 1), SLICE)])
 
     return of_batch(F.col(ident(x)))
 
 
-def _moments(series: pa.ListArray, cap: int | None) -> pa.StructArray:
-    """Moments of many series at once, their samples lying one after another."""
-    n = pc.fill_null(pc.list_value_length(series), 0).to_numpy().astype(np.int64)
-    samples = series.flatten()
-    x, missing = samples.to_numpy(zero_copy_only=False).astype(np.float64), samples.is_null().to_numpy(zero_copy_only=False)
-    if cap is not None:
-        kept = np.arange(len(x)) - np.repeat(np.cumsum(n) - n, n) < cap
-        x, missing, n = x[kept], missing[kept], np.minimum(n, cap)
-    filled = n > 0
-    starts = (np.cumsum(n) - n)[filled]
-
-    def by_series(reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(n))
-        if len(starts):
-            out[filled] = reduce.reduceat(values, starts)
-        return out
-
-    with np.errstate(all="ignore"):
-        mean = by_series(np.add, x) / n
-        unknown = by_series(np.add, missing.astype(np.int64)) > 0
-        constant = filled & ~unknown & (by_series(np.minimum, x) == by_series(np.maximum, x))
-        off = x - np.repeat(mean, n)
-        sums = [np.where(constant, 0.0, by_series(np.add, off**k)) for k in (2, 3, 4)]
-        undefined = unknown | ~filled
-        columns = [pa.array(n), pa.array(mean, mask=undefined), pa.array(sums[0], mask=unknown),
-                   *[pa.array(s / n, mask=undefined) for s in sums], pa.array(constant)]
-    return pa.StructArray.from_arrays(columns, ["n", "mean", "ss", "m2", "m3", "m4", "constant"], mask=series.is_null())
-
-
 def variance_of(m: Column) -> Column:
     """Population variance from a :func:`moments` struct."""
     return m["m2"]
@@ -129,27 +129,27 @@ def kruskal_wallis(*series: str) -> Column:
     equal; NaN if any is NaN.
     """
 
+    # Nested, so that it travels with the task: executors need no copy of this package.
+    def rank_test(series: list[pa.ListScalar]) -> float | None:
+        if any(not s.is_valid or not len(s) or s.values.null_count for s in series):
+            return None
+        groups = [s.values.to_numpy() for s in series]
+        sizes, pooled = np.array([len(g) for g in groups]), np.concatenate(groups)
+        if np.isnan(pooled).any():
+            return float("nan")
+        _, value, ties = np.unique(pooled, return_inverse=True, return_counts=True)
+        ranks = (np.cumsum(ties) - (ties - 1) / 2)[value]
+        sums, n, ties = np.add.reduceat(ranks, np.cumsum(sizes) - sizes), float(len(pooled)), ties.astype(np.float64)
+        spread = 1 - (ties**3 - ties).sum() / (n**3 - n)
+        return float((12 / (n * (n + 1)) * (sums**2 / sizes).sum() - 3 * (n + 1)) / spread) if spread else None
+
     @F.arrow_udf("double")
     def of_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array([_rank_test([c[k] for c in columns]) for k in range(len(columns[0]))], pa.float64())
+        return pa.array([rank_test([c[k] for c in columns]) for k in range(len(columns[0]))], pa.float64())
 
     return of_batch(*[F.col(ident(s)) for s in series])
 
 
-def _rank_test(series: list[pa.ListScalar]) -> float | None:
-    if any(not s.is_valid or not len(s) or s.values.null_count for s in series):
-        return None
-    groups = [s.values.to_numpy() for s in series]
-    sizes, pooled = np.array([len(g) for g in groups]), np.concatenate(groups)
-    if np.isnan(pooled).any():
-        return float("nan")
-    _, value, ties = np.unique(pooled, return_inverse=True, return_counts=True)
-    ranks = (np.cumsum(ties) - (ties - 1) / 2)[value]
-    sums, n, ties = np.add.reduceat(ranks, np.cumsum(sizes) - sizes), float(len(pooled)), ties.astype(np.float64)
-    spread = 1 - (ties**3 - ties).sum() / (n**3 - n)
-    return float((12 / (n * (n + 1)) * (sums**2 / sizes).sum() - 3 * (n + 1)) / spread) if spread else None
-
-
 def series_summary(x: str, anchor: str, cap: int = MOMENT_CAP, head=HEAD, mid=MID,
                    tail: int = TAIL) -> Column:
     """Everything the feature job needs from one series.
