@@ -10,14 +10,16 @@ that share a signature are then compared exactly.
 
 A passage that many documents quote fills whole parts of each and would join them
 all. Signatures made of common shingles only are therefore left out wherever a
-set's other signatures suffice to find every similar set.
+set's other signatures suffice to find every similar set. The shingles in which
+two sets differ may be just their rare ones, so only the rare shingles beyond the
+largest possible difference count for this.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from math import floor, log, log1p
+from math import floor, inf, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -207,9 +209,15 @@ def _parts(different: int) -> int:
     return most + -most % GROUP_PARTS
 
 
-def _suffice(parts: int, different: int, missed: float = MISSED) -> bool:
-    """Whether so many differing shingles leave one of the parts untouched, even if all fall on these."""
-    return parts > different or parts > 1 and parts * log1p(-((1 - 1 / parts) ** different)) <= log(missed)
+def _suffice(parts: int, different: int, missed: float = MISSED, shared: float = inf) -> bool:
+    """Whether so many differing shingles all but surely leave a part untouched that holds one of the ``shared`` ones.
+
+    Hashing deals out both kinds independently. By default every part holds a shared one.
+    """
+    if shared == inf and parts > different:
+        return True
+    untouched, held = (1 - 1 / parts) ** different, 1 - (1 - 1 / parts) ** shared
+    return parts > 1 and shared > 0 and parts * log1p(-untouched * held) <= log(missed)
 
 
 def signatures_of(shingles: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
@@ -221,6 +229,7 @@ def signatures_of(shingles: np.ndarray, percent: int, common: np.ndarray | None
     """
     out = [np.empty(0, np.uint64)]
     different = _most_different(len(shingles) * (1 + 100 / percent), percent)
+    own = floor(len(shingles) * (100 - percent) / 100 + 1e-9)  # shingles that a similar set may lack
     rare = np.ones(len(shingles), np.uint64) if common is None else (~common[_bucket(shingles)]).astype(np.uint64)
     for b, parts in _bands(len(shingles), percent):
         # equal ranges of the fingerprints' upper half; the set is sorted, so each part is a slice
@@ -229,7 +238,7 @@ def signatures_of(shingles: np.ndarray, percent: int, common: np.ndarray | None
         signed = mix(_choices(mix(shingles), cuts) + mix(np.arange(parts, dtype=np.uint64) + np.uint64(b << 32)))
         for held in (rare, np.ones_like(rare)):
             chosen = _choices(held, cuts) > 0
-            if _suffice(int(chosen.sum()), different):
+            if chosen.sum() > different or _suffice(parts, different, shared=int(held.sum()) - own):
                 signed = signed[chosen]
                 break
         out.append(signed)

@@ -77,6 +77,20 @@ def test_similar_sets_share_a_signature():
                 assert np.intersect1d(*(jaccard_join.signatures_of(x, percent, buckets) for x in (a, b))).size, (percent, size, cut)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature_if_only_their_difference_is_rare(percent):
+    """As with a text that has many copies, and one that adds a passage of its own to it."""
+    draw = np.random.default_rng(6)
+    for size in [*range(10, 400, 13), *range(400, 12000, 400)]:
+        text = np.unique(draw.integers(2**64, size=size, dtype=np.uint64))
+        often = np.zeros(jaccard_join.SHINGLE_BUCKETS, bool)
+        often[jaccard_join._bucket(text)] = True
+        more = draw.integers(2**64, size=3 * size, dtype=np.uint64)
+        more = more[~often[jaccard_join._bucket(more)]][: int(size * (100 / percent - 1) + 1e-9)]
+        longer = np.unique(np.concatenate([text, more]))
+        assert np.intersect1d(*(jaccard_join.signatures_of(x, percent, often) for x in (text, longer))).size, size
+
+
 def test_quoted_passage_does_not_make_documents_candidates():
     draw = np.random.default_rng(4)
     passage = draw.integers(2**64, size=80, dtype=np.uint64)
