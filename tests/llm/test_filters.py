@@ -1,6 +1,7 @@
 """Quality rules, host reputation and licence notices."""
 
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -97,3 +98,12 @@ def test_notices_equal_a_comparison_with_every_template(spark, similarity):
     got = find_licenses(documents(spark, rows), similarity=similarity).collect()
     same_rows([(r.doc_id, r.passage, r.license, round(r.similarity, 9), r.notice) for r in got], want)
     assert want and find_licenses(documents(spark, [])).collect() == []
+
+
+def test_notices_over_several_lines(spark):
+    """Licence texts as they stand in files: wrapped, indented, and between other lines."""
+    full = {(name, len(text)): text for name, text in LICENSE_NOTICES if len(text) > 150}
+    for width in (60, 78, 10_000):
+        rows = [(i, f"Some words before it\n\n{textwrap.fill(text, width, initial_indent='  ')}\n\nand others after it", "en", "web") for i, text in enumerate(full.values())]
+        got = find_licenses(documents(spark, rows)).collect()
+        same_rows([(r.doc_id, r.passage, r.license, r.similarity) for r in got], [(i, 2, name, 1.0) for i, (name, _) in enumerate(full)])
