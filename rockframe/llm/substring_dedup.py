@@ -1,11 +1,12 @@
-"""Remove passages that another document already holds, with suffix trees over words.
+"""Remove passages that another document already holds, by grouping suffixes over words.
 
 Every word position starts a suffix. Suffixes are dealt out by the first words
 they begin with: one word, or more where that beginning is too common, so that
-each group fits a task's memory. Within a group the suffixes are arranged as the
-subtree below its prefixes, cut off at ``min_words`` words: a node at that depth
-with several leaves is a passage that occurs more than once. Neighbouring
-passages join into maximal repeats.
+each group fits a task's memory. Within a group the suffixes are sorted by a
+fingerprint of their first ``min_words`` words, which stands for the node at that
+depth of a suffix tree: a node with several leaves is a passage that occurs more
+than once. The tree itself is not built, as longer repeats are covered by the
+passages of ``min_words`` words that they consist of.
 """
 
 from __future__ import annotations
