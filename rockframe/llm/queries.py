@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rockframe.llm import (
-    decontamination, host_reputation, jaccard_join, licenses, mixing, quality_classifier, quality_rules, sharding,
-    substring_dedup, toxicity,
+    byte_pairs, collocations, decontamination, host_reputation, jaccard_join, licenses, mixing, quality_classifier, quality_rules,
+    resampling, sharding, substring_dedup, toxicity,
 )
 
 
@@ -89,3 +89,21 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in the documents."""
     return licenses.find_licenses(_table(spark, root, "documents"))
+
+
+def collocation_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep closest company."""
+    return collocations.find_collocations(_table(spark, root, "documents")).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A twentieth of the documents, drawn so that their phrases resemble those of the benchmark."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def token_round_trip(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
+    """Length and digest of each document's tokens, and the digest of the text they decode to."""
+    ranks = byte_pairs.read_ranks(rank_file)
+    texts = byte_pairs.decode_tokens(byte_pairs.encode_texts(_table(spark, root, "documents"), ranks), ranks)
+    return texts.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
