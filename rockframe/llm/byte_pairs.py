@@ -35,15 +35,11 @@ PIECES = (r"'(?:[stmd]|re|ve|ll)| ?+\p{L}++| ?+\p{N}++| ?+[^\p{White_Space}\p{L}
 _CUT = regex.compile(r"(?<=\P{White_Space}) (?=\p{L})")
 #: A blank before other white space or the end, which may belong to the piece before it.
 _ODD_BLANK = regex.compile(r" (?:\p{White_Space}|\Z)")
-#: Steps and encoded pieces kept by a worker; beyond that it starts anew.
-MOST_STEPS, MOST_PIECES = 400_000, 400_000
+#: States a worker keeps before it starts anew, and encoded pieces before it drops those not used lately.
+MOST_STATES, MOST_PIECES = 150_000, 150_000
 #: Characters or tokens of one text handled at a time (about), and tokens put out at a time.
 AT_ONCE, TOKENS_AT_ONCE = 1 << 16, 1 << 20
 
-#: Beginnings of tokens, the longest first: a node of the token tree, and the token before.
-State = tuple[tuple[int, int], ...]
-
-
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """Tokens and their ids from a rank file; by default ``RANK_FILE`` in the folder ``TOKENIZER_DIR`` names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:
@@ -69,6 +65,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], pieces: str = PIECES) -> None:
         self.ranks, self.pieces = ranks, regex.compile(pieces)
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.length = {rank: len(token) for token, rank in ranks.items()}
         # The tree of all tokens: a node and a byte lead to a node; some nodes are tokens.
         self.tree: dict[int, int] = {}
         self.token_at: dict[int, int] = {}
@@ -82,17 +79,16 @@ class Transducer:
             self.token_at[node] = rank
         self.open = {step >> 8 for step in self.tree}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int]] | None] = {}
+        self.known, self.spaced = _Pieces(self, {}), _Spaced(self, {})
         self.forget()
 
     def __reduce__(self) -> tuple:
         return Transducer, (self.ranks, self.pieces.pattern)
 
     def forget(self) -> None:
-        """Drop all states and encoded pieces."""
-        self.held: list[State] = [((0, self.NONE),)]
-        self.states: dict[State, int] = {self.held[0]: 0}
-        self.steps: dict[int, tuple[int, int]] = {}
-        self.known, self.spaced = _Pieces(self), _Spaced(self)
+        """Drop all states."""
+        self.states: dict[tuple, _State] = {}
+        self.start = self.state(((0, self.NONE),))
 
     def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
         """Parts that stand at one end of ``token`` while it is merged, and the rank that takes each away.
@@ -122,47 +118,43 @@ class Transducer:
         return not any((rank := self.ranks.get(a + b)) is not None and rank < a_until and rank <= b_until
                        for a, a_until in self._edge(last, -1) for b, b_until in right)
 
-    def _step(self, state: int, byte: int) -> tuple[int, int]:
+    def state(self, open_: tuple[tuple[int, int], ...]) -> _State:
+        if open_ not in self.states:
+            self.states[open_] = _State(self, open_)
+        return self.states[open_]
+
+    def step(self, open_: tuple[tuple[int, int], ...], byte: int) -> tuple[_State, int]:
         """The next state, and the last token of what has been read."""
         after, ended = [], None
-        for node, last in self.held[state]:
+        for node, last in open_:
             node = self.tree.get(node << 8 | byte)
             if node is not None:
                 if ended is None and (token := self.token_at.get(node)) is not None and self._may_follow(last, token):
                     ended = token
                 if node in self.open:
                     after.append((node, last))
-        key = (*after, (0, ended))  # every byte is a token, so one has ended
-        if key not in self.states:
-            self.states[key] = len(self.held)
-            self.held.append(key)
-        return self.states[key], ended
+        return self.state((*after, (0, ended))), ended  # every byte is a token, so one has ended
 
     def transduce(self, piece: bytes) -> Iterator[list[int]]:
         """Tokens of one piece, in parts, each as soon as no later byte can change it."""
-        state, steps, lasts = 0, self.steps, []
-        for byte in piece:
-            found = steps.get(state << 8 | byte)
-            if found is None:
-                found = steps[state << 8 | byte] = self._step(state, byte)
-            state, last = found
-            lasts.append(last)
-            if len(lasts) == AT_ONCE:
-                ways = {len(lasts) - self.depth[node] for node, _ in self.held[state]}
+        state, lasts = self.start, []
+        for at in range(0, len(piece), AT_ONCE):
+            for byte in piece[at:at + AT_ONCE]:
+                state, last = state[byte]
+                lasts.append(last)
+            final = len(lasts)
+            if at + AT_ONCE < len(piece):
+                ways = {final - self.depth[node] for node, _ in state.open}
                 while len(ways) > 1:
                     ways.remove(far := max(ways))
-                    ways.add(far - len(self.tokens[lasts[far - 1]]))
+                    ways.add(far - self.length[lasts[far - 1]])
                 final = ways.pop()
-                yield self._way_back(lasts, final)
-                del lasts[:final]
-        yield self._way_back(lasts, len(lasts))
-
-    def _way_back(self, lasts: list[int], end: int) -> list[int]:
-        way = []
-        while end > 0:
-            way.append(lasts[end - 1])
-            end -= len(self.tokens[way[-1]])
-        return way[::-1]
+            way, end = [], final
+            while end > 0:
+                way.append(last := lasts[end - 1])
+                end -= self.length[last]
+            yield way[::-1]
+            del lasts[:final]
 
     def whole(self, piece: str) -> bytes:
         """Tokens of one piece, as bytes of 32-bit integers."""
@@ -170,8 +162,10 @@ class Transducer:
 
     def encode(self, text: str) -> np.ndarray:
         """Tokens of a whole text."""
-        if len(self.known) + len(self.spaced) > MOST_PIECES or len(self.steps) > MOST_STEPS:
+        if len(self.states) > MOST_STATES:
             self.forget()
+        if len(self.known) + len(self.spaced) > MOST_PIECES:
+            self.known, self.spaced = _Pieces(self, dict(self.known)), _Spaced(self, dict(self.spaced))
         start, found = 0, []
         while start < len(text):
             cut = _CUT.search(text, start + AT_ONCE)
@@ -183,29 +177,47 @@ class Transducer:
         return np.frombuffer(b"".join(found), np.int32)
 
 
+class _State(dict):
+    """Leads from each byte seen here to the next state and the last token.
+
+    ``open`` holds the beginnings of tokens, the longest first: a node of the
+    token tree, and the token before.
+    """
+
+    __slots__ = ("transducer", "open")
+
+    def __init__(self, transducer: Transducer, open_: tuple[tuple[int, int], ...]) -> None:
+        self.transducer, self.open = transducer, open_
+
+    def __missing__(self, byte: int) -> tuple[_State, int]:
+        found = self[byte] = self.transducer.step(self.open, byte)
+        return found
+
+
 class _Pieces(dict):
-    """Encoded pieces by their text, as bytes of 32-bit integers."""
+    """Encoded pieces by their text, as bytes of 32-bit integers; ``older`` holds those of before, which are taken over if used again."""
 
-    def __init__(self, transducer: Transducer) -> None:
-        self.transducer = transducer
+    def __init__(self, transducer: Transducer, older: dict[str, bytes]) -> None:
+        self.transducer, self.older = transducer, older
 
     def __missing__(self, piece: str) -> bytes:
-        return self.keep(piece, self.transducer.whole(piece))
-
-    def keep(self, piece: str, found: bytes) -> bytes:
+        found = self.older.pop(piece, None) or self.encoded(piece)
         if len(piece) <= 64:
             self[piece] = found
         return found
 
+    def encoded(self, piece: str) -> bytes:
+        return self.transducer.whole(piece)
+
 
 class _Spaced(_Pieces):
     """Encoded words with the blank before them, which always begins a piece."""
 
-    def __missing__(self, word: str) -> bytes:
+    def encoded(self, word: str) -> bytes:
         first, *rest = self.transducer.pieces.findall(" " + word)
         if not rest:
-            return self.keep(word, self.transducer.whole(first))
-        return self.keep(word, b"".join([self[first[1:]], *map(self.transducer.known.__getitem__, rest)]))
+            return self.transducer.whole(first)
+        return b"".join([self[first[1:]], *map(self.transducer.known.__getitem__, rest)])
 
 
 def decoded(tokens: dict[int, bytes], ids: np.ndarray) -> Iterator[str]:
