@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rockframe.operators import ingest
+from rockframe.operators import ingest, trends
 from rockframe.sources.tables import read_raw_lines, read_units
 
 
@@ -250,3 +250,8 @@ LEFT JOIN i ON i.folder = p.folder AND i.kind = p.kind AND i.individual = p.indi
 LEFT JOIN o ON o.folder = p.folder AND o.kind = p.kind AND o.individual = p.individual
   AND o.line_no = p.line_no
 """
+
+
+def unit_pressure_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly pressure level of each unit and its change since the month before with cycles."""
+    return trends.monthly_pressure(read_raw_lines(spark, root))

@@ -5,8 +5,12 @@ A merge never changes a stored file. It adds a version: one Parquet folder
 with all current rows of the touched keys, then one with the keys themselves.
 The newest version that lists a key holds that key's rows, or none if the key
 is gone. A merge that stops midway leaves a version without a finished key
-folder, which readers skip, so the table stays as it was. To drop superseded
-rows, write what :func:`read_stored` returns to a new folder.
+folder, which readers skip, so the table stays as it was.
+
+After every :data:`MOST_VERSIONS` versions the current rows are written once more as
+a version of their own, marked as a base. Readers open nothing older than the newest
+base, so a read costs the same however many merges there have been. The older
+folders stay for readers that began before; they may be deleted when none is left.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ STAGE_COLUMNS = [*GROUP, "line_no", "fault_class", *SENSORS]
 STAGE_SCHEMA = ("folder string, kind string, individual int, line_no bigint, fault_class string, "
                 "pdmp array<float>, pin array<float>, po array<float>")
 FINGERPRINT = "fingerprint"
+#: Versions that readers have to put together at most, about.
+MOST_VERSIONS = 16
 
 
 def _folders(spark: SparkSession, pattern: str) -> list[int]:
@@ -43,11 +49,20 @@ def _on(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFra
     return left.withColumn("__key", F.struct(*keys)).join(right, "__key", how).drop("__key")
 
 
-def read_stored(spark: SparkSession, path: str, schema: str | StructType,
-                keys: list[str]) -> DataFrame:
-    """The current rows of a stored table; none if it does not exist yet."""
+def _versions(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """Finished versions from the newest base on, of those ``before`` a version if given."""
+    found, bases = (
+        [v for v in _folders(spark, f"{path}/{part}/{VERSION}=*/_SUCCESS") if before is None or v < before]
+        for part in ("keys", "bases")
+    )
+    return [v for v in found if v >= max(bases, default=0)]
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | StructType, keys: list[str],
+                before: int | None = None) -> DataFrame:
+    """The current rows of a stored table, or those ``before`` a version; none if it does not exist yet."""
     empty = spark.createDataFrame([], schema)
-    versions = _folders(spark, f"{path}/keys/{VERSION}=*/_SUCCESS")
+    versions = _versions(spark, path, before)
     if not versions:
         return empty
 
@@ -61,12 +76,32 @@ def read_stored(spark: SparkSession, path: str, schema: str | StructType,
 
 
 def merge_rebuilt(spark: SparkSession, path: str, touched: DataFrame, keys: list[str],
-                  rebuilt: DataFrame) -> None:
+                  rebuilt: DataFrame, version: int | None = None) -> None:
     """Replace every row of the ``touched`` keys in the table at ``path`` by
-    ``rebuilt`` (which holds all current rows of those keys)."""
-    version = max(_folders(spark, f"{path}/rows/{VERSION}=*"), default=0) + 1
-    rebuilt.write.parquet(f"{path}/rows/{VERSION}={version}")
-    touched.select(*keys).distinct().write.parquet(f"{path}/keys/{VERSION}={version}")
+    ``rebuilt`` (which holds all current rows of those keys).
+
+    With a ``version`` of its own, a merge can be repeated after a stop: it
+    overwrites what it wrote before. Versions must grow by 2 at least.
+    """
+    version = version or max(_folders(spark, f"{path}/rows/{VERSION}=*"), default=0) + 1
+    _write_version(path, touched.select(*keys).distinct(), rebuilt, version)
+    if len(_versions(spark, path)) > MOST_VERSIONS:
+        compact(spark, path, rebuilt.schema, keys, version + 1)
+
+
+def _write_version(path: str, touched: DataFrame, rows: DataFrame, version: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/rows/{VERSION}={version}")
+    touched.write.mode("overwrite").parquet(f"{path}/keys/{VERSION}={version}")
+
+
+def compact(spark: SparkSession, path: str, schema: str | StructType, keys: list[str], version: int) -> None:
+    """Write the current rows as one version and mark it as the base of later reads.
+
+    The mark comes last: a stop before it leaves a version that changes nothing.
+    """
+    rows = read_stored(spark, path, schema, keys, before=version)
+    _write_version(path, rows.select(*keys).distinct(), rows.hint("rebalance"), version)
+    spark.range(0).write.mode("overwrite").parquet(f"{path}/bases/{VERSION}={version}")
 
 
 # ------------------------------------------------------- consolidated stage
@@ -85,9 +120,14 @@ def refresh_group_stage(spark: SparkSession, raw: DataFrame, path: str, since=No
         merge_rebuilt(spark, path, touched, GROUP, rebuild_groups(raw, touched))
 
 
+def in_groups(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows of the ``touched`` groups."""
+    return _on(rows, touched, GROUP, "left_semi")
+
+
 def lines_of(raw: DataFrame, touched: DataFrame) -> DataFrame:
     """All rows of the sensor files of the ``touched`` groups."""
-    return _on(sensor_file_lines(raw), touched, GROUP, "left_semi").drop(*GROUP, "sensor")
+    return in_groups(sensor_file_lines(raw), touched).drop(*GROUP, "sensor")
 
 
 def rebuild_groups(raw: DataFrame, touched: DataFrame) -> DataFrame:

@@ -22,7 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rockframe.functions.labels import label_to_class
 from rockframe.operators import features as feats
 from rockframe.operators.cycles import KEY, SENSORS
-from rockframe.plans.upserts import GROUP, lines_of, merge_rebuilt, read_stored, rebuild_groups
+from rockframe.operators.ingest import LINE_KEY
+from rockframe.plans.upserts import (
+    GROUP, STAGE_COLUMNS, STAGE_SCHEMA, in_groups, lines_of, merge_rebuilt, read_stored, rebuild_groups,
+)
 from rockframe.sources.sensor_files import (
     malformed, newest_content, parsed_lines, sensor_file_lines, with_file_keys,
 )
@@ -34,6 +37,13 @@ COMPLETION_SCHEMA = ("folder string, kind string, individual int, pdmp_at timest
                      "po_at timestamp, complete boolean, completed_at timestamp, wait_s bigint")
 
 
+#: Columns of the log after the batch number.
+LOG_TYPES = (
+    ("folder", "string"), ("kind", "string"), ("individual", "int"), ("line_no", "bigint"), ("change", "string"),
+    ("fault_class", "string"), *((s, "array<float>") for s in SENSORS),
+)
+
+
 def bucket_of(keys: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
@@ -108,6 +118,51 @@ def consolidate_stream(lines: DataFrame, sink: str, landing: str, checkpoint: st
     return _start(lines, checkpoint, trigger, process)
 
 
+def changed_cycles(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cycles that differ between two states of the stage, with ``change`` and their new values.
+
+    ``change`` is added, changed or removed. Series are equal if their lengths and
+    samples are; NaN equals NaN.
+    """
+    values = [c for c in STAGE_COLUMNS if c not in LINE_KEY]
+    old, new = (state.select(F.struct(*LINE_KEY).alias("cycle"), F.struct(*values).alias(name))
+                for state, name in ((before, "old"), (after, "new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return old.join(new, "cycle", "full_outer").where(~F.equal_null("old", "new")).select("cycle.*", change.alias("change"), *[f"new.{v}" for v in values])
+
+
+def progress_stream(lines: DataFrame, sink: str, landing: str, log: str, checkpoint: str,
+                    number: str = "batch_no", trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+    """Keep a consolidated stage up to date and log what each batch changes for its readers.
+
+    ``sink`` can be read after every batch (:func:`rockframe.plans.upserts.read_group_stage`).
+    ``log`` gets the rows of :func:`changed_cycles` between the states before and
+    after a batch, with the batch's greatest ``number``; replayed in that order
+    they give the stage. A batch has versions and log files of its own, which
+    it overwrites if it is repeated after a stop.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark, version = batch.sparkSession, 2 * batch_id + 2
+        land(_group_bucket(batch, buckets), landing, batch_id)
+        touched = sensor_file_lines(batch.select("file_path")).select(*GROUP).distinct()
+        if touched.isEmpty():
+            return
+        raw = read_landed(spark, landing, touched.select(bucket_of(GROUP, buckets).alias(BUCKET)).distinct())
+        merge_rebuilt(spark, sink, touched, GROUP, rebuild_groups(raw, touched), version)
+        before, after = (in_groups(read_stored(spark, sink, STAGE_SCHEMA, GROUP, before=v), touched) for v in (version, version + 1))
+        named = F.lit(batch.agg(F.max(number)).first()[0]).cast("long").alias(number)
+        land(changed_cycles(before, after).select(named, "*"), log, batch_id)
+
+    return _start(lines, checkpoint, trigger, process)
+
+
+def read_progress(spark: SparkSession, log: str, number: str = "batch_no") -> DataFrame:
+    """The log of :func:`progress_stream`; replay it by rising ``number``."""
+    schema = f"{number} bigint, {', '.join(f'{c} {t}' for c, t in LOG_TYPES)}, {BATCH} int"
+    return spark.read.schema(schema).parquet(log).drop(BATCH)
+
+
 def _judge_files(spark: SparkSession, raw: DataFrame, files: DataFrame, sink: str) -> None:
     """Replace the reports on ``files`` by those on their newest deliveries in ``raw``."""
     content = newest_content(sensor_file_lines(raw.join(files, "file_path", "left_semi")))
@@ -202,6 +257,6 @@ def class_counts_stream(cycles: DataFrame, sink: str, checkpoint: str,
 
 
 __all__ = [
-    "consolidate_stream", "malformed_lines_stream", "group_completion_stream",
+    "consolidate_stream", "progress_stream", "read_progress", "changed_cycles", "malformed_lines_stream", "group_completion_stream",
     "read_malformed", "read_completion", "features_stream", "class_counts_stream", "completion_status", "land", "read_landed",
 ]

@@ -30,3 +30,38 @@ def test_consolidation_resumes_with_the_files_that_came_later(spark, scratch):
         want = ingest.consolidate_cycles(seen, with_index=False).select(*upserts.STAGE_COLUMNS)
         assert _same(upserts.read_group_stage(spark, f"{out}/stage"), want)
     assert _same(streams.read_malformed(spark, f"{out}/quarantine/malformed_lines"), jobs.malformed_lines(spark, root))
+
+
+FEED = "batch_no long, file_path string, delivery_id long, line_no long, value string, ingested_at long"
+
+
+def _cycles(rows):
+    return {tuple(r[k] for k in ingest.LINE_KEY): (r.fault_class, *map(str, (r.pdmp, r.pin, r.po))) for r in rows}
+
+
+def test_progress_log_tells_readers_every_change_also_after_a_stop(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upserts, "MOST_VERSIONS", 2)  # so that the stage is compacted on the way
+    out = os.path.join(scratch, "progress")
+    # Made-up recordings: a late po file, a shorter newer delivery, an older one that comes late, a repeated one, a stray file.
+    line = lambda batch, name, delivery, no, value: (batch, f"b1/data_{name}.csv", delivery, no, value, batch)
+    feed = [line(1, "pdmp5", 1, 1, "1,2,3"), line(1, "pdmp5", 1, 2, "2,nan"), line(1, "pdmp6", 9, 1, "4,4"), line(2, "po5", 2, 1, "1,7"),
+            line(3, "pdmp5", 5, 1, "1,2,4"), line(4, "pdmp6", 3, 1, "5,5"), line(4, "notes", 6, 1, "x"), line(5, "pdmp5", 7, 1, "1,2,4"), line(6, "pdmp5", 7, 2, "2,nan")]
+    want = {1: {("added", 5, 1), ("added", 5, 2), ("added", 6, 1)}, 2: {("changed", 5, 1)}, 3: {("changed", 5, 1), ("removed", 5, 2)}, 6: {("added", 5, 2)}}
+    state = {}
+    for some in ((1, 2), (3, 4, 5, 6)):  # the stream stops in between
+        for number in some:
+            spark.createDataFrame([r for r in feed if r[0] == number], FEED).coalesce(1).write.mode("append").parquet(f"{out}/inbox")
+        lines = spark.readStream.schema(spark.read.parquet(f"{out}/inbox").schema).option("maxFilesPerTrigger", 1).parquet(f"{out}/inbox")
+        streams.progress_stream(lines, f"{out}/stage", f"{out}/landing", f"{out}/log", f"{out}/checkpoint").awaitTermination()
+        log = streams.read_progress(spark, f"{out}/log").collect()
+        assert {n: {(r.change, r.individual, r.line_no) for r in log if r.batch_no == n} for n in {r.batch_no for r in log}} == {n: w for n, w in want.items() if n <= some[-1]}
+        for number in some:
+            new = [r for r in log if r.batch_no == number]
+            state |= _cycles(new)
+            for r in new:
+                if r.change == "removed":
+                    assert (r.fault_class, r.pdmp, r.pin, r.po) == (None,) * 4
+                    del state[tuple(r[k] for k in ingest.LINE_KEY)]
+        seen = spark.createDataFrame([r for r in feed if r[0] <= some[-1]], FEED)
+        assert state == _cycles(ingest.consolidate_cycles(seen, with_index=False).collect()) == _cycles(upserts.read_group_stage(spark, f"{out}/stage").collect())
+    assert os.listdir(f"{out}/stage/bases")

@@ -52,3 +52,21 @@ def test_upsert_notices_every_change_of_a_series(spark, scratch):
     assert len(os.listdir(f"{path}/keys")) == 2
     changed = spark.read.parquet(f"{path}/rows/version=2").select("cycle_id").collect()
     assert {r.cycle_id for r in changed} == {1, 2, 3, 6}
+
+
+def test_many_merges_leave_few_versions_to_read(spark, scratch, monkeypatch):
+    path, schema = os.path.join(scratch, "compacted"), "k long, v long"
+    rows = lambda *pairs: spark.createDataFrame(pairs, schema)
+    read = lambda: {tuple(r) for r in upserts.read_stored(spark, path, schema, ["k"]).collect()}
+    monkeypatch.setattr(upserts, "MOST_VERSIONS", 3)
+    for n in range(8):
+        upserts.merge_rebuilt(spark, path, rows((n, 0), (0, 0)), ["k"], rows((n, n)) if n < 7 else rows())
+        assert len(upserts._versions(spark, path)) <= 3
+    assert read() == {(n, n) for n in range(1, 7)}
+    # A compaction that stops before its mark changes nothing, nor does one that is repeated.
+    last = upserts._versions(spark, path)[-1]
+    stored = upserts.read_stored(spark, path, schema, ["k"])
+    upserts._write_version(path, stored.select("k"), stored, last + 1)
+    assert read() == {(n, n) for n in range(1, 7)}
+    upserts.compact(spark, path, schema, ["k"], last + 2)
+    assert read() == {(n, n) for n in range(1, 7)} and len(upserts._versions(spark, path)) == 1
