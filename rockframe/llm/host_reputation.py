@@ -91,9 +91,10 @@ def looks_bad(url: str, html: str) -> Column:
     """Outcome of a page from its own content; null if there is neither url nor page.
 
     Bad are pages with a spam word in the address, and pages with a character of
-    ``#*$%&|<>`` for every third word of visible text.
+    ``#*$%&|<>`` for every third word of visible text. A script or style that is
+    not closed runs to the end of the page.
     """
     spam = F.col(url).rlike(r"(?i)\b(" + "|".join(SPAM_WORDS) + r")\b")
-    text = F.regexp_replace(F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>", " "), r"<[^>]*>|&#?\w+;", " ")
+    text = F.regexp_replace(F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1>|\z)", " "), r"<[^<>]*>|&#?\w+;", " ")
     symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
     return reduce(lambda a, b: F.coalesce(a | b, a, b), (spam, 3 * symbols > F.regexp_count(text, F.lit(r"\S+"))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from rockframe.llm.text_features import FEATURES, fit, labelled_sample, row_sums, scored, sigmoid
+from rockframe.llm.text_features import FEATURES, fit, labelled_sample, row_sums, scored, sigmoid, undecided
 from rockframe.llm.words import blank_words, fingerprints, mix, starts_of, windows
 
 #: Labelled documents to learn from, at most.
@@ -29,8 +29,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, train: Column, most_docs:
     condition on ``labels`` for the rows to learn from. Returns a row per
     document row: ``doc_id`` and ``score``. Texts that are null or empty are
     scored by the model's constant term.
+    Without labels every score is 0.5.
     """
     model = fit(labelled_sample(docs, labels, "quality", train, most_docs), blank_words, _ngrams, train_model)
+    if model is None:
+        return undecided(docs)
     weights, (slope, shift) = model[:-2], model[-2:]
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 

@@ -35,8 +35,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, train: Colum
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 
-def fit(sample: DataFrame, split: Callable[[bytes], list[bytes]], extract: Extractor, train: Callable) -> np.ndarray:
-    """Train a linear model in one task over the bounded sample.
+def fit(sample: DataFrame, split: Callable[[bytes], list[bytes]], extract: Extractor, train: Callable) -> np.ndarray | None:
+    """Train a linear model in one task over the bounded sample; None if it is empty.
 
     ``train(columns, offsets, labels)`` returns float weights, which may have
     more entries than there are features.
@@ -56,9 +56,12 @@ def fit(sample: DataFrame, split: Callable[[bytes], list[bytes]], extract: Extra
 
     rows = (sample.mapInArrow(features, "id string, label double, columns array<int>")
             .groupBy(F.lit(0).alias("all")).applyInArrow(learn, "model binary").collect())
-    if not rows:
-        raise ValueError("no labelled documents to learn from")
-    return np.frombuffer(bytes(rows[0].model), np.float64)
+    return np.frombuffer(bytes(rows[0].model), np.float64) if rows else None
+
+
+def undecided(docs: DataFrame) -> DataFrame:
+    """The score 0.5 for every row, where there was nothing to learn from."""
+    return docs.select("doc_id", F.lit(0.5).alias("score"))
 
 
 def scored(docs: DataFrame, split: Callable[[bytes], list[bytes]], extract: Extractor, score: Callable) -> DataFrame:

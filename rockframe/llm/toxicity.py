@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from rockframe.llm.text_features import FEATURES, fit, labelled_sample, row_sums, scored, sigmoid
+from rockframe.llm.text_features import FEATURES, fit, labelled_sample, row_sums, scored, sigmoid, undecided
 from rockframe.llm.words import alnum_words, fingerprints, mix
 
 #: Words that can stand for each other in a sentence; the first of each line is neutral.
@@ -42,8 +42,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column, most_docs:
     ``labels`` for the rows to learn from. Returns a row per document row:
     ``doc_id`` and ``score``. Texts that are null or empty are scored by the
     model's constant term.
+    Without labels every score is 0.5.
     """
     model = fit(labelled_sample(docs, labels, "toxic", train, most_docs), alnum_words, word_features, train_model)
+    if model is None:
+        return undecided(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model.astype(np.float32))
 
     def score(columns: np.ndarray, offsets: np.ndarray) -> np.ndarray:

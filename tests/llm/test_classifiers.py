@@ -51,5 +51,5 @@ def test_odd_rows_get_a_score(spark, label, score):
     labels = spark.createDataFrame([(i, i % 2, i % 2, "z") for i in range(1, 130)] + [(5, None, None, "z"), (None, 1, 1, "z")], "doc_id long, toxic int, quality int, text string")
     got = score(docs, labels, F.lit(True)).collect()
     assert len(got) == docs.count() and all(0 <= r.score <= 1 for r in got)
-    with pytest.raises(ValueError):
-        score(docs, labels.limit(0), F.lit(True))
+    undecided = score(docs, labels.limit(0), F.lit(True)).collect()
+    assert len(undecided) == len(got) and {r.score for r in undecided} == {0.5}

@@ -107,3 +107,10 @@ def test_notices_over_several_lines(spark):
         rows = [(i, f"Some words before it\n\n{textwrap.fill(text, width, initial_indent='  ')}\n\nand others after it", "en", "web") for i, text in enumerate(full.values())]
         got = find_licenses(documents(spark, rows)).collect()
         same_rows([(r.doc_id, r.passage, r.license, r.similarity) for r in got], [(i, 2, name, 1.0) for i, (name, _) in enumerate(full)])
+
+
+def test_unclosed_tags_and_scripts_of_a_long_page_are_read_once(spark):
+    # Made-up pages of a megabyte; reading on from every "<" would take hours.
+    rows = [("http://a/", "word " + "<" * 1_000_000, True), ("http://a/", "plain words " * 9 + "<script " * 125_000, False), ("http://a/", "words <b>here</b> & there <script>$$$$$$", False)]
+    got = spark.createDataFrame(rows, "url string, html string, want boolean").select("want", looks_bad("url", "html").alias("got")).collect()
+    assert all(r.got == r.want for r in got)
