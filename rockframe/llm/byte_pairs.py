@@ -36,7 +36,7 @@ _CUT = regex.compile(r"(?<=\P{White_Space}) (?=\p{L})")
 #: A blank before other white space or the end, which may belong to the piece before it.
 _ODD_BLANK = regex.compile(r" (?:\p{White_Space}|\Z)")
 #: States a worker keeps before it starts anew, and encoded pieces before it drops those not used lately.
-MOST_STATES, MOST_PIECES = 150_000, 150_000
+MOST_STATES, MOST_PIECES = 130_000, 130_000
 #: Characters or tokens of one text handled at a time (about), and tokens put out at a time.
 AT_ONCE, TOKENS_AT_ONCE = 1 << 16, 1 << 20
 

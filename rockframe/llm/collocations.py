@@ -1,11 +1,11 @@
 """Phrases whose words stand together far more often than apart.
 
-Frequent phrases are found length by length. A phrase can only be frequent if its
-beginning and its last word are, so the frequent phrases of one length are
-compiled into a double-array trie, which every task gets. The task moves all
-positions of its texts through the trie at once, word by word, and counts which
-frequent words follow where a phrase has ended. The sums over all tasks give the
-frequent phrases that are one word longer.
+Frequent phrases are found length by length. A phrase can only be frequent if it
+is so without its last word and without its first. So the frequent phrases of one
+length are compiled into a double-array trie, which every task gets. The task
+moves all positions of its texts through the trie at once, word by word, and where
+a phrase has ended and the next position begins one too, it counts the word that
+follows. The sums over all tasks give the frequent phrases that are one word longer.
 
 A trie holds at most ``BLOCK`` phrases. More are dealt out to several tries, one
 job each, so what a task has to hold does not grow with the corpus.
@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 from xxhash import xxh64_intdigest
 
 from rockframe.llm.storage import remove, write_new
+from rockframe.llm.words import windows
 
 #: Phrases in one trie.
 BLOCK = 500_000
 #: Words coded together.
-CHUNK_WORDS = 1_000_000
-#: Frequent words are marked in a table of this many places. A shared place costs work, no result.
+CHUNK_WORDS = 400_000
+#: Beginnings of frequent phrases are marked in a table of this many places. A shared place costs work, no result.
 PLACES = 1 << 22
 #: Stands for the end of a piece of text. No word, since it ends pieces itself.
 END = "."
@@ -122,23 +123,36 @@ class DoubleArray:
         return at, self.phrase_at[states]
 
 
-def _longer(coded: DataFrame, phrases: pa.Table, length: int, frequent: np.ndarray) -> DataFrame:
-    """How often each frequent word follows each of ``phrases``: ``id, next, f``."""
+def _marks(phrases: DataFrame, length: int) -> np.ndarray:
+    """Places of all ``phrases``, whichever trie they are in."""
+
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys").flatten().to_numpy().view(np.uint64)
+            found = np.unique(windows(keys, length)[::length] % PLACES)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], ["place"])
+
+    marks = np.zeros(PLACES, bool)
+    marks[phrases.select("keys").mapInArrow(places, "place long").distinct().toArrow()["place"].to_numpy()] = True
+    return marks
+
+
+def _longer(coded: DataFrame, phrases: pa.Table, length: int, marks: np.ndarray) -> DataFrame:
+    """How often each word follows each of ``phrases`` and ends a marked one: ``id, next, f``."""
     keys = phrases["keys"].combine_chunks().flatten().to_numpy()
     alphabet = np.unique(keys)
     trie = DoubleArray((np.searchsorted(alphabet, keys) + 1).reshape(-1, length))
-    shared = coded.sparkSession.sparkContext.broadcast((trie, alphabet, phrases["id"].to_numpy(), frequent))
+    shared = coded.sparkSession.sparkContext.broadcast((trie, alphabet, phrases["id"].to_numpy(), marks))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, alphabet, names, frequent = shared.value
+        trie, alphabet, names, marks = shared.value
         for batch in batches:
             for ids, keys in zip(*(batch.column(c) for c in ("ids", "keys"))):
                 ids, keys = np.frombuffer(ids.as_py(), np.int32), keys.values.to_numpy()
                 place = np.minimum(np.searchsorted(alphabet, keys), len(alphabet) - 1)
                 at, phrase = trie.phrases(np.where(alphabet[place] == keys, place + 1, 0)[ids], length)
-                follows = ids[at + length]
-                able = frequent[keys % PLACES][follows]
-                pairs, n = np.unique(phrase[able] * len(keys) + follows[able], return_counts=True)
+                able = marks[windows(keys.view(np.uint64)[ids], length)[at + 1] % PLACES]
+                pairs, n = np.unique(phrase[able] * len(keys) + ids[at + length][able], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(names[pairs // len(keys)]), pa.array(keys[pairs % len(keys)]), pa.array(n)], ["id", "next", "f"])
 
     return coded.select("ids", "keys").mapInArrow(count, "id long, next long, f long").groupBy("id", "next").agg(F.sum("f").alias("f"))
@@ -151,16 +165,14 @@ def frequent_phrases(coded: DataFrame, least: int, longest: int) -> list[str]:
     words = words.where((F.col("f") >= least) & (F.col("phrase") != END)).withColumn("id", F.xxhash64("lang", "phrase"))
     paths = [write_new(words.select("id", "lang", "phrase", "f", F.array("id").alias("keys")))]
     words = spark.read.schema(_FREQUENT).parquet(paths[0])
-    frequent = np.zeros(PLACES, bool)
-    frequent[words.select(F.pmod("id", F.lit(PLACES)).alias("place")).distinct().toArrow()["place"].to_numpy()] = True
     after = words.select(F.col("id").alias("next"), F.col("phrase").alias("word"))
     for length in range(1, longest):
         known, found = spark.read.schema(_FREQUENT).parquet(paths[-1]), []
-        blocks = -(-known.count() // BLOCK)
+        blocks, marks = -(-known.count() // BLOCK), _marks(known, length)
         for block in range(blocks):
             # The hash that deals them out is not the one that names them.
             own = known.where(F.pmod(F.hash("id"), F.lit(blocks)) == block).select("id", "keys").toArrow()
-            found.append(write_new(_longer(coded, own, length, frequent).where(F.col("f") >= least)))
+            found.append(write_new(_longer(coded, own, length, marks).where(F.col("f") >= least)))
         if not found:
             break
         pairs = spark.read.schema("id long, next long, f long").parquet(*found)

@@ -50,7 +50,7 @@ def test_phrases_equal_a_count_by_hand(spark, least, best):
         same_rows(find_collocations(documents(spark, rows).repartition(3), least, best=best).collect(), counted_by_hand(rows, least, best))
 
 
-def test_many_small_tries_and_chunks_change_nothing(spark, monkeypatch):
+def test_many_small_tries_change_nothing(spark, monkeypatch):
     rows = phrase_rows(5)
     monkeypatch.setattr(collocations, "BLOCK", 7)
     same_rows(find_collocations(documents(spark, rows), 3).collect(), counted_by_hand(rows, 3, 2000))
