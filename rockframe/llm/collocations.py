@@ -31,6 +31,8 @@ from rockframe.llm.words import windows
 BLOCK = 500_000
 #: Words coded together.
 CHUNK_WORDS = 400_000
+#: Chunks that a task reads or writes at a time.
+GROUP_ROWS = 16
 #: Beginnings of frequent phrases are marked in a table of this many places. A shared place costs work, no result.
 PLACES = 1 << 22
 #: Stands for the end of a piece of text. No word, since it ends pieces itself.
@@ -58,11 +60,14 @@ def _coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _chunk(lang: str, words: list[bytes]) -> pa.RecordBatch:
     coded = pa.array(words, pa.string()).dictionary_encode()
     ids, own = coded.indices.to_numpy(), coded.dictionary
-    seed = xxh64_intdigest(lang.encode(), 42)  # as Spark's xxhash64 of language and word
-    keys = np.array([xxh64_intdigest(w, seed) for w in own.cast(pa.binary()).to_pylist()], np.uint64).view(np.int64)
-    row = {"lang": lang, "ids": ids.tobytes(), "words": own, "counts": np.bincount(ids), "keys": keys}
-    lists = {name: pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), pa.array(row[name])) for name in ("words", "counts", "keys")}
-    return pa.RecordBatch.from_pydict({"lang": [lang], "ids": [row["ids"]], **lists})
+    lists = {name: pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), pa.array(row)) for name, row in (("words", own), ("counts", np.bincount(ids)))}
+    return pa.RecordBatch.from_pydict({"lang": [lang], "ids": [ids.tobytes()], **lists})
+
+
+def _keys(lang: str, words: pa.Array) -> np.ndarray:
+    """Fingerprints of words of one language, as Spark's ``xxhash64`` of language and word."""
+    seed = xxh64_intdigest(lang.encode(), 42)
+    return np.fromiter((xxh64_intdigest(w, seed) for w in words.cast(pa.binary()).to_pylist()), np.uint64, len(words)).view(np.int64)
 
 
 class DoubleArray:
@@ -147,15 +152,15 @@ def _longer(coded: DataFrame, phrases: pa.Table, length: int, marks: np.ndarray)
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, alphabet, names, marks = shared.value
         for batch in batches:
-            for ids, keys in zip(*(batch.column(c) for c in ("ids", "keys"))):
-                ids, keys = np.frombuffer(ids.as_py(), np.int32), keys.values.to_numpy()
+            for lang, ids, words in zip(*(batch.column(c) for c in ("lang", "ids", "words"))):
+                ids, keys = np.frombuffer(ids.as_py(), np.int32), _keys(lang.as_py(), words.values)
                 place = np.minimum(np.searchsorted(alphabet, keys), len(alphabet) - 1)
                 at, phrase = trie.phrases(np.where(alphabet[place] == keys, place + 1, 0)[ids], length)
                 able = marks[windows(keys.view(np.uint64)[ids], length)[at + 1] % PLACES]
                 pairs, n = np.unique(phrase[able] * len(keys) + ids[at + length][able], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(names[pairs // len(keys)]), pa.array(keys[pairs % len(keys)]), pa.array(n)], ["id", "next", "f"])
 
-    return coded.select("ids", "keys").mapInArrow(count, "id long, next long, f long").groupBy("id", "next").agg(F.sum("f").alias("f"))
+    return coded.select("lang", "ids", "words").mapInArrow(count, "id long, next long, f long").groupBy("id", "next").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(coded: DataFrame, least: int, longest: int) -> list[str]:
@@ -198,8 +203,8 @@ def find_collocations(docs: DataFrame, least: int = 100, longest: int = 5, best:
     numbers long. Ties go to the more frequent phrase, then in order of bytes.
     """
     spark = docs.sparkSession
-    texts = docs.select("text", "lang").mapInArrow(_coded, "lang string, ids binary, words array<string>, counts array<long>, keys array<long>")
-    path = write_new(texts)
+    texts = docs.select("text", "lang").mapInArrow(_coded, "lang string, ids binary, words array<string>, counts array<long>")
+    path = write_new(texts, GROUP_ROWS)
     coded = spark.read.parquet(path)
     paths = frequent_phrases(coded, least, longest)
     counted = spark.read.schema(_FREQUENT).parquet(*paths).select("lang", "phrase", "f")

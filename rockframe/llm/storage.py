@@ -29,10 +29,14 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_new(df: DataFrame) -> str:
-    """Write ``df`` as Parquet to a new folder below the checkpoint folder and return its path."""
+def write_new(df: DataFrame, group_rows: int | None = None) -> str:
+    """Write ``df`` as Parquet to a new folder below the checkpoint folder and return its path.
+
+    Tasks hold a row group at a time. With rows of megabytes, ``group_rows`` keeps them small.
+    """
     path = f"{shared_folder(df.sparkSession)}/{uuid4().hex}"
-    df.write.parquet(path)
+    options = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+    df.write.options(compression="zstd", **options).parquet(path)
     return path
 
 
