@@ -20,18 +20,30 @@ from rockframe.llm.storage import remove, write_new
 NO_ID = -(1 << 63)
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _only(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame:
     """Documents whose id is in ``kept``; with ``once``, equal texts of one id only once.
 
     Rows without an id stay or go together.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("kept_id")
-    found = docs.select("*", key).join(kept.select(key), "kept_id", "left_semi")
-    return (found.dropDuplicates(["kept_id", "text"]) if once else found).select(docs.columns)
+    name = _unused(docs, "kept_id")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias(name)
+    found = docs.select("*", key).join(kept.select(key), name, "left_semi")
+    return (found.dropDuplicates([name, "text"]) if once else found).select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, so also those without text.
+
+    Of several documents with one id, all stay if one is kept.
+    """
     return _only(docs, judge_quality(docs).where("kept"))
 
 
@@ -42,23 +54,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.
+
+    Documents without words hold none. Of several with one id, all stay if one holds none.
+    """
     found = find_contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
     return _only(docs, found.where(F.size("hits") == 0))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat and sample documents so that their sources reach their target weights."""
-    copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
-    mixed = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return mixed.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_copies")))).select(docs.columns)
+    """Repeat and sample documents so that their sources reach their target weights.
+
+    Documents without a source form one of their own. Those with one id are taken equally often.
+    """
+    key, times, copy = (_unused(docs, name) for name in ("mixed_id", "mixed_copies", "mixed_copy"))
+    copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(times))
+    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col(key)))
+    return mixed.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add each document's shard. Copies of a document share one."""
+    """Add each document's shard. Copies of a document share one; a column ``shard`` is replaced."""
     sizes = docs.groupBy("doc_id").agg(F.sum(text_bytes("text")).alias("size"))
-    shards = balanced_shards(sizes).select(F.col("doc_id").alias("placed_id"), "shard")
-    return docs.drop("shard").join(shards, docs["doc_id"].eqNullSafe(F.col("placed_id"))).drop("placed_id")
+    key = _unused(docs, "placed_id")
+    shards = balanced_shards(sizes).select(F.col("doc_id").alias(key), "shard")
+    return docs.drop("shard").join(shards, F.col("doc_id").eqNullSafe(F.col(key))).drop(key)
 
 
 STAGES = [

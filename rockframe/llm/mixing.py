@@ -15,6 +15,8 @@ from rockframe.llm.storage import cut
 
 #: Ranks are first summed in this many buckets per source; only one bucket per source is then ordered row by row.
 RANK_BUCKETS = 1 << 14
+#: Exchanges by which a source may come nearer to its target after the draw.
+EXCHANGES = 4
 
 
 def word_count(text: str | Column) -> Column:
@@ -52,11 +54,11 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), most_copies:
     row: ``doc_id``, ``source``, ``size`` (words; 0 for null), ``source_size``,
     ``target`` (words the source should give) and ``copies``, at most
     ``most_copies`` rounded up. Documents without words are taken like others.
-    The draw depends on ``doc_id``, ``seed`` and the text only, so reruns agree;
-    equal rows are drawn together. A source's words differ from its target by
-    less than its largest document, or group of equal rows, and mostly by far less.
+    The draw depends on the row and ``seed`` only, so reruns agree; equal rows
+    are drawn together. Once drawn, up to ``EXCHANGES`` documents of a source are exchanged
+    for others as long as that brings its words nearer to the target.
     """
-    sized = cut(docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")))
+    sized = cut(docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("doc_id", "source", "text", F.lit(seed)).alias("draw")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = cut(targets.withColumn("whole", F.floor(rate + 1e-12)).withColumn("part", F.greatest(rate - F.col("whole"), F.lit(0.0)))
@@ -91,16 +93,36 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), most_copies:
 
 
 def _corrections(ranked: DataFrame) -> DataFrame:
-    """For each source the one draw that, added or dropped, brings it nearest to its target.
+    """The draws that are to be changed, so that no source stays off its target for a few long documents.
 
-    Long documents at the edge of the sample would otherwise leave a small
-    source well off its target.
+    Up to ``EXCHANGES`` times, the source drops one draw, adds one, or both, whichever
+    brings it nearest to its target. Draws of equal size are alike here, so a few of each
+    size are enough.
     """
-    gaps = ranked.groupBy("source", "wanted").agg((F.col("wanted") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))).alias("gap"))
-    gaps = gaps.select(F.col("source").alias("of"), "gap")
-    change = F.when(F.col("taken"), -F.col("words")).otherwise(F.col("words"))
-    left = F.abs(F.col("gap") - change)
-    return (ranked.where("open").groupBy("source", "draw", "taken").agg(F.sum("size").alias("words"))
-            .join(gaps, F.col("source").eqNullSafe(F.col("of"))).where(left < F.abs("gap"))
-            .groupBy("source").agg(F.min_by("draw", F.struct(left, F.col("draw"))).alias("draw"))
-            .select("draw", F.lit(True).alias("changed")).distinct())
+    gap = F.col("wanted") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))
+    gaps = cut(ranked.groupBy("source", "wanted").agg(gap.alias("gap")).select("source", "gap"))
+    alike = Window.partitionBy("of", "taken", "words").orderBy("draw")
+    sizes = (ranked.where("open").groupBy(F.col("source").alias("of"), "draw", "taken").agg(F.sum("size").alias("words"))
+             .withColumn("n", F.row_number().over(alike)).where(F.col("n") <= EXCHANGES))
+    nothing = gaps.select("*", F.lit(None).cast("long").alias("draw"), F.lit(0).cast("long").alias("words"), F.explode(F.array(F.lit(True), F.lit(False))).alias("taken"))
+    pool = sizes.join(gaps, F.col("of").eqNullSafe(F.col("source"))).select(nothing.columns).unionByName(nothing).withColumn("changed", F.lit(False))
+    for _ in range(EXCHANGES):
+        pool = _exchange(pool)
+    return pool.where("changed").select("draw", "changed")
+
+
+def _exchange(pool: DataFrame) -> DataFrame:
+    """Swap the pair of a taken and an open draw of each source that leaves the smallest gap. Null draws stand for none."""
+    # What is dropped stands where the size would lie that fills the gap it leaves.
+    pool = pool.withColumn("place", F.col("words") + F.when(F.col("taken"), F.col("gap")).otherwise(0.0))
+    line = Window.partitionBy("source").orderBy("place", "taken", "draw")
+    added = F.when(~F.col("taken"), F.struct("place", F.col("draw").alias("added")))
+    near = {"below": F.last(added, ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, 0)),
+            "above": F.first(added, ignorenulls=True).over(line.rowsBetween(0, Window.unboundedFollowing))}
+    left = lambda c: F.col("place") - F.col(f"{c}.place")
+    swap = lambda c: F.when(F.col("taken") & F.col(c).isNotNull(), F.struct(F.abs(left(c)).alias("off"), left(c).alias("left"), F.col("draw").alias("dropped"), F.col(f"{c}.added")))
+    pool = pool.withColumns(near).withColumn("best", F.min(F.least(swap("below"), swap("above"))).over(Window.partitionBy("source")))
+    pool = pool.withColumn("better", F.col("best.off") < F.abs("gap"))
+    hit = F.coalesce(F.col("better") & ((F.col("draw") == F.col("best.dropped")) | (F.col("draw") == F.col("best.added"))), F.lit(False))
+    return pool.select("source", F.when(F.col("better"), F.col("best.left")).otherwise(F.col("gap")).alias("gap"), "draw", "words",
+                       (F.col("taken") != hit).alias("taken"), (F.col("changed") != hit).alias("changed"))

@@ -28,8 +28,8 @@ INNER = 11.14
 REJECT = 13.28
 #: A shorter document's statistics vary more; its distance shrinks in proportion to its words.
 FULL_WORDS = 100
-#: Fewer documents of a source are judged with their language, and of a language with all.
-LEAST_DOCS = 200
+#: Up to this many groups, of some 300 bytes each, their estimates are sent to every task; more are joined by a shuffle.
+SENT_GROUPS = 50_000
 BLOCK_DOCS = 2000
 STARTS, STEPS = 8, 10
 
@@ -72,15 +72,20 @@ def base_statistics(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, f"{kept}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
 
 
-def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, least_docs: int = 200) -> DataFrame:
     """Base statistics with a verdict for each document.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; other columns
     are ignored. ``base_failed`` marks texts under ``least_words`` words or with
     more than ``most_repeated`` of them in repeated runs. Of the others those far
     outside their group's distribution are rejected; ``distance`` is the squared
-    Mahalanobis distance, null where the base rules failed. Null languages and
-    sources form groups of their own. ``kept`` tells the outcome.
+    Mahalanobis distance, null where the base rules failed. ``kept`` tells the outcome.
+
+    A source with fewer than ``least_docs`` such documents in a language is judged
+    with the other small ones of the language, and if these are too few as well, with
+    those of all languages. ``judged_with`` names the group, null where the base rules
+    failed. Null languages and sources form groups of their own. Repeated rows count
+    each time and get the same verdict, whatever the order of the rows.
     """
     base = base_statistics(docs).withColumn("base_failed", (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     share = lambda c: F.col(c) / F.greatest("n_words", F.lit(1))
@@ -88,38 +93,41 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float =
         F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)), F.log1p(share("n_symbols")),
         F.log1p(F.col("n_dup_lines").cast("double")) / 4, share("n_repeat_words"))))
 
-    passed = _grouped(base.where(~F.col("base_failed")))
+    passed = base.where(~F.col("base_failed"))
+    groups = cut(_groups(passed, least_docs))
+    sent = F.broadcast if groups.count() <= SENT_GROUPS else lambda table: table
+    passed = passed.join(sent(groups), F.struct("lang", "source").eqNullSafe(F.col("of"))).drop("of")
     blocks = F.ceil(F.col("docs") / BLOCK_DOCS)
     starts = (passed.select("group", "x", F.pmod(F.xxhash64("doc_id", "x"), blocks).alias("block"))
               .groupBy("group", "block").applyInArrow(_densest_half, "group string, block long, center array<double>, covariance array<double>"))
     median = lambda c, n: F.array(*(F.median(F.col(c)[k]) for k in range(n)))
     p = len(STATISTICS)
     first = _inverted(starts.groupBy("group").agg(median("center", p).alias("center"), median("covariance", p * p).alias("covariance")))
-    inner = passed.join(first, "group").where(_distance() <= INNER)
+    inner = passed.join(sent(first), "group").where(_distance() <= INNER)
     x = lambda i: F.col("x")[i]
     final = _inverted(inner.groupBy("group").agg(
         F.array(*(F.avg(x(i)) for i in range(p))).alias("center"), F.array(*(F.covar_pop(x(i), x(j)) for i in range(p) for j in range(p))).alias("covariance")))
-    judged = (_grouped(base.where(~F.col("base_failed"))).join(final, "group", "left").withColumn("distance", _distance())
-              .select(*base.columns, "distance").unionByName(base.where("base_failed").withColumn("distance", F.lit(None).cast("double"))))
+    judged = (passed.join(sent(final), "group", "left").select(*base.columns, _distance().alias("distance"), F.col("group").alias("judged_with"))
+              .unionByName(base.where("base_failed"), allowMissingColumns=True))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= REJECT)).drop("x")
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
-    """Add the group that a document is judged in, and the group's number of documents."""
+def _groups(rows: DataFrame, least_docs: int) -> DataFrame:
+    """For each language and source ``of``, the group it is judged in and the group's number of documents."""
     key = lambda *c: F.to_json(F.struct(*c), {"ignoreNullFields": "false"})
     by_source = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    names = by_source.withColumn("name", F.when(F.col("n") >= LEAST_DOCS, key("lang", "source")))
+    names = by_source.withColumn("name", F.when(F.col("n") >= least_docs, key("lang", "source")))
     rest = names.where("name is null").groupBy("lang").agg(F.sum("n").alias("m"))
     names = (names.join(rest.withColumnRenamed("lang", "rest_lang"), F.col("lang").eqNullSafe(F.col("rest_lang")), "left")
-             .withColumn("group", F.coalesce("name", F.when(F.col("m") >= LEAST_DOCS, key("lang")), F.lit("all"))))
+             .withColumn("group", F.coalesce("name", F.when(F.col("m") >= least_docs, key("lang")), F.lit("all"))))
     docs = names.groupBy("group").agg(F.sum("n").alias("docs"))
-    names = names.join(docs, "group").select(F.struct("lang", "source").alias("of"), "group", "docs")
-    return rows.join(names, F.struct("lang", "source").eqNullSafe(F.col("of"))).drop("of")
+    return names.join(docs, "group").select(F.struct("lang", "source").alias("of"), "group", "docs")
 
 
 def _densest_half(block: pa.Table) -> pa.Table:
     """Minimum covariance determinant of one block: concentration steps from several starts."""
     x = np.stack(block["x"].to_numpy()) if len(block) else np.empty((0, len(STATISTICS)))
+    x = x[np.lexsort(x.T)]  # rows arrive in any order
     half, best = (len(x) + x.shape[1] + 1) // 2, (np.inf, None, None)
     random = np.random.default_rng(len(x))
     for start in range(STARTS):

@@ -26,6 +26,16 @@ def test_stages_take_effect(spark, scratch):
     assert {r.doc_id for r in out} <= ids and {r.shard for r in out} == set(range(8))
 
 
+def test_columns_named_like_the_helpers_pass_through(spark, scratch):
+    root = written(spark, scratch, "pipeline-names", [(i, sentence(i, 80), "en", "web") for i in range(40)])
+    names = ("kept_id", "KEPT_ID_", "mixed_id", "mixed_copies", "mixed_copy", "placed_id")
+    docs = spark.read.parquet(f"{root}/documents.parquet").selectExpr("*", *(f"'own' AS {n}" for n in names))
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, root)
+        assert out.columns == docs.columns + ["shard"] * (name == "shards")
+        assert {tuple(r) for r in out.select(*names).collect()} == {("own",) * len(names)}
+
+
 def test_odd_and_empty_tables(spark, scratch):
     assert corpus_pipeline.run(spark, written(spark, scratch, "pipeline-odd", odd_documents())).count() > 0
     assert corpus_pipeline.run(spark, written(spark, scratch, "pipeline-none", [])).count() == 0

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 from corpus import documents, odd_documents, same_rows, sentence
+from pyspark.sql import functions as F
 
 from rockframe.llm.host_reputation import host_bounds, judge_pages, looks_bad, with_host
 from rockframe.llm.licenses import LICENSE_NOTICES, find_licenses
@@ -39,6 +40,15 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
 
+def test_small_sources_are_judged_together_and_row_order_does_not_matter(spark):
+    rows = [(i, sentence(i, 60 + i % 100), ("en", "de")[i % 10 == 0], ("web", None)[i % 7 == 0]) for i in range(600)]
+    docs = documents(spark, rows)
+    got = judge_quality(docs, least_docs=80).select("doc_id", "judged_with", "kept").collect()
+    assert {r.judged_with for r in got} == {'{"lang":"en","source":"web"}', "all"}
+    assert {r.judged_with for r in judge_quality(docs, least_docs=1000).collect()} == {"all"}
+    same_rows(judge_quality(docs.orderBy(F.desc("doc_id")).repartition(5), least_docs=80).select("doc_id", "judged_with", "kept").collect(), got)
+
+
 RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"))
 
 

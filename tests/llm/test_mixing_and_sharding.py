@@ -46,6 +46,20 @@ def test_mix_reaches_its_targets(spark):
     same_rows(mix_sources(documents(spark, rows).repartition(7)).collect(), got)
 
 
+def test_no_exchange_brings_small_sources_nearer(spark):
+    rows = [(i, sentence(i, 20 + i * i * 37 % 900), "en", f"s{i % 8}") for i in range(80)]
+    sources = defaultdict(list)
+    for r in mix_sources(documents(spark, rows)).collect():
+        sources[r.source].append(r)
+    for got in sources.values():
+        wanted, size = got[0].target, sum(r["size"] for r in got)
+        whole = int(wanted / size + 1e-12)
+        left = wanted - sum(r.copies * r["size"] for r in got)
+        dropped = [0] + [r["size"] for r in got if r.copies > whole]
+        added = [0] + [r["size"] for r in got if r.copies == whole < 3]
+        assert abs(left) <= min(abs(left + d - a) for d in dropped for a in added) + 1e-6
+
+
 def test_inclusion_does_not_depend_on_length(spark):
     """Of a source of which half is wanted, about half of the short and of the long documents are taken."""
     rows = [(i, sentence(i, 10 if i % 2 else 60), "en", "a" if i % 4 < 3 else "b") for i in range(4000)]
