@@ -8,6 +8,11 @@ of a group's parts gives a signature, made for one band of set sizes. As hashing
 deals the k shingles out at random, large sets get by with fewer groups. Sets
 that share a signature are then compared exactly.
 
+A signature may hold a single shingle, and in a large collection most texts share
+some run of frequent words with others. Sets of one signature are therefore
+candidates only if their profiles allow it: the shingles of a set are counted in a
+few bins, and two sets differ in at least as many shingles as their counts do.
+
 A passage that many documents quote fills whole parts of each and would join them
 all. Signatures made of common shingles only are therefore left out wherever a
 set's other signatures suffice to find every similar set. The shingles in which
@@ -41,6 +46,10 @@ MISSED = 1e-12
 SPARE_CHANCE = 1e-3
 #: Shingles are counted in this many buckets. Those of a bucket are common if it holds this many times the mean.
 SHINGLE_BUCKETS, COMMON = 1 << 17, 1.5
+#: Bins of a set's profile. Counts stop at 255, which brings two profiles no further apart.
+PROFILE_BINS = 64
+#: Groups up to this many sets compare the profiles of all pairs at once, so many pairs at a time.
+SMALL_GROUP, PROFILE_PAIRS = 16, 1 << 16
 #: Signatures that a task gathers before it deals them out, and those that meet in one group.
 PACKET_SIGNATURES, GROUP_SIGNATURES = 3_000_000, 1_000_000
 #: A size band reaches over this many factors of 1 / similarity.
@@ -63,13 +72,15 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80, shingle_words: in
     Documents with equal sets are compared once and linked in full.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = cut(docs.mapInArrow(_identify(percent, shingle_words), "doc_id long, n_shingles long, node long, n_signatures long, buckets array<int>, counts array<int>"))
+    found = cut(docs.mapInArrow(_identify(percent, shingle_words), "doc_id long, n_shingles long, node long, n_signatures long, profile binary, buckets array<int>, counts array<int>"))
     sets, common = found.where("buckets is null"), docs.sparkSession.sparkContext.broadcast(_common_buckets(found))
     nodes = cut(sets.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles")))
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"), F.min("profile").alias("profile")))
     parts = (sets.agg(F.sum("n_signatures")).first()[0] or 0) // GROUP_SIGNATURES + 1
-    near = components(docs.mapInArrow(_deal(percent, shingle_words, parts, common), "part long, signatures binary, nodes binary, links binary")
-                      .groupBy("part").applyInArrow(_meet, "a long, b long"))
+    met = (docs.mapInArrow(_deal(percent, shingle_words, parts, common), "part long, signatures binary, nodes binary")
+           .groupBy("part").applyInArrow(_meet, "met long, node long").distinct())
+    near = components(met.join(nodes.select("node", "n_shingles", "profile"), "node").groupBy(F.pmod("met", F.lit(parts)))
+                      .applyInArrow(_alike(percent), "a long, b long"))
 
     links = cut(_compare(docs, nodes, near, percent, shingle_words))
     classes = (nodes.select("node", "doc_id", "copies")
@@ -95,7 +106,7 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tu
 
 def _identify(percent: int, length: int):
     """Describe each document's set; a last row per task counts the shingles of all sets by bucket."""
-    names, counted = ["doc_id", "n_shingles", "node", "n_signatures", "buckets", "counts"], pa.list_(pa.int32())
+    names, counted = ["doc_id", "n_shingles", "node", "n_signatures", "profile", "buckets", "counts"], pa.list_(pa.int32())
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SHINGLE_BUCKETS, np.int64)
@@ -104,13 +115,18 @@ def _identify(percent: int, length: int):
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), *(pa.array(x, pa.int64()) for x in (
                     [len(s) for s in sets], [_node(s) for s in sets], [sum(parts for _, parts in _bands(len(s), percent)) for s in sets])),
-                 *[pa.nulls(len(sets), counted)] * 2], names)
+                 pa.array([_profile(s) for s in sets], pa.binary()), *[pa.nulls(len(sets), counted)] * 2], names)
         held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.array([held], counted), pa.array([total[held]], counted)], names)
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.nulls(1, pa.binary()), pa.array([held], counted), pa.array([total[held]], counted)], names)
 
     return identify
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    bins = (mix(shingles) % np.uint64(PROFILE_BINS)).astype(np.int64)
+    return np.minimum(np.bincount(bins, minlength=PROFILE_BINS), 255).astype(np.uint8).tobytes()
+
+
 def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(SHINGLE_BUCKETS)).astype(np.int64)
 
@@ -125,59 +141,94 @@ def _common_buckets(found: DataFrame) -> np.ndarray:
 
 
 def _deal(percent: int, length: int, parts: int, common: Broadcast):
-    """Send each signature to its part, from each packet once, with the smallest node that has it.
+    """Send each signature to its part with its node, of equal sets in a packet only one."""
 
-    The packet's other nodes with that signature are linked to the smallest here.
-    """
-
-    def packed(held: list[tuple[np.ndarray, int]]) -> pa.RecordBatch:
-        signatures = np.concatenate([s for s, _ in held])
-        nodes = np.repeat(np.array([n for _, n in held], np.int64), [len(s) for s, _ in held])
-        signatures, nodes, links = _met(signatures, nodes)
+    def packed(held: dict[int, np.ndarray]) -> pa.RecordBatch:
+        signatures = np.concatenate([*held.values()])
+        nodes = np.repeat(np.array([*held], np.int64), [len(s) for s in held.values()])
         part = (signatures % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         edges = np.flatnonzero(np.diff(part[order], prepend=-1))
         sent = (signatures // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :7]
         slices = np.split(order, edges[1:])
         return pa.RecordBatch.from_arrays(
-            [pa.array(part[order[edges]]), *(pa.array(x, pa.binary()) for x in (
-                [sent[own].tobytes() for own in slices], [nodes[own].tobytes() for own in slices],
-                [links.tobytes(), *[b""] * (len(slices) - 1)]))],
-            ["part", "signatures", "nodes", "links"])
+            [pa.array(part[order[edges]]), *(pa.array([x[own].tobytes() for own in slices], pa.binary()) for x in (sent, nodes))],
+            ["part", "signatures", "nodes"])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = {}, 0
         for _, sets in _shingle_sets(batches, length):
             for s in sets:
-                if len(signed := signatures_of(s, percent, common.value)):
-                    held.append((signed, _node(s)))
+                if (node := _node(s)) not in held and len(signed := signatures_of(s, percent, common.value)):
+                    held[node] = signed
                     size += len(signed)
                 if size >= PACKET_SIGNATURES:
                     yield packed(held)
-                    held, size = [], 0
+                    held, size = {}, 0
         if held:
             yield packed(held)
 
     return deal
 
 
-def _met(signatures: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct signatures with their smallest nodes, and the links of other nodes to these."""
-    order = np.argsort(signatures)
-    signatures, nodes = signatures[order], nodes[order]
-    first = np.flatnonzero(np.concatenate([[True], signatures[1:] != signatures[:-1]]))
-    smallest = np.minimum.reduceat(nodes, first)
-    links = np.column_stack([nodes, np.repeat(smallest, np.diff(first, append=len(nodes)))])
-    return signatures[first], smallest, np.unique(links[links[:, 0] != links[:, 1]], axis=0)
-
-
 def _meet(packets: pa.Table) -> pa.Table:
-    """Links between all nodes that share a signature."""
-    signatures, nodes, links = (b"".join(packets[c].to_pylist()) for c in ("signatures", "nodes", "links"))
+    """Nodes that share a signature with others, by an identity of the group that they form.
+
+    Similar sets share many signatures; the same group comes under one identity each time.
+    """
+    signatures, nodes = (b"".join(packets[c].to_pylist()) for c in ("signatures", "nodes"))
     whole = np.zeros((len(nodes) // 8, 8), np.uint8)
     whole[:, :7] = np.frombuffer(signatures, np.uint8).reshape(-1, 7)
-    links = np.concatenate([np.frombuffer(links, np.int64).reshape(-1, 2), _met(whole.view(np.uint64).ravel(), np.frombuffer(nodes, np.int64))[2]])
-    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+    signatures, nodes = whole.view(np.uint64).ravel(), np.frombuffer(nodes, np.int64)
+    order = np.argsort(signatures)
+    same = signatures[order[1:]] == signatures[order[:-1]]
+    order = order[np.append(same, False) | np.insert(same, 0, False)]  # most signatures are of one node
+    order = order[np.lexsort((nodes[order], signatures[order]))]
+    signatures, nodes = signatures[order], nodes[order]
+    new = np.ones(len(nodes), bool)
+    new[1:] = (signatures[1:] != signatures[:-1]) | (nodes[1:] != nodes[:-1])
+    signatures, nodes = signatures[new], nodes[new]
+    first = np.flatnonzero(np.diff(signatures, prepend=~signatures[:1]))
+    sizes = np.diff(first, append=len(nodes))
+    group = np.add.reduceat(mix(nodes.view(np.uint64)), first) if len(first) else signatures
+    several = np.repeat(sizes > 1, sizes)
+    return pa.table({"met": np.repeat(group, sizes)[several].view(np.int64), "node": nodes[several]})
+
+
+def _alike(percent: int):
+    """Links that join all nodes of a group whose profiles allow them to be similar."""
+
+    def may_link(profiles: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        apart = np.concatenate([np.abs(profiles[a[k : k + PROFILE_PAIRS]] - profiles[b[k : k + PROFILE_PAIRS]]).sum(1) for k in range(0, len(a), PROFILE_PAIRS)] or [a])
+        return apart <= (size[a] + size[b]) * (100 - percent) / (100 + percent) + 1e-9
+
+    def alike(table: pa.Table) -> pa.Table:
+        table = table.sort_by("met")
+        met, nodes, size = (table[c].to_numpy() for c in ("met", "node", "n_shingles"))
+        profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE_BINS).astype(np.int16)
+        first = np.flatnonzero(np.concatenate([[True], met[1:] != met[:-1]]))
+        sizes = np.diff(first, append=len(met))
+        end = np.repeat(np.where(sizes <= SMALL_GROUP, first + sizes, 0), sizes)
+        links = []
+        for step in range(1, SMALL_GROUP):
+            a = np.flatnonzero(np.arange(len(met)) + step < end)
+            a = a[may_link(profiles, size, a, a + step)]
+            links.append((a, a + step))
+        for k in np.flatnonzero(sizes > SMALL_GROUP):
+            left, reached = np.arange(first[k], first[k] + sizes[k]), []
+            while len(left):  # follow the links from one node to the next
+                if not reached:
+                    reached, left = [left[0]], left[1:]
+                one = reached.pop()
+                found = may_link(profiles, size, np.full(len(left), one), left)
+                links.append((np.full(found.sum(), one), left[found]))
+                reached.extend(left[found])
+                left = left[~found]
+        a, b = (nodes[np.concatenate(x).astype(np.int64)] for x in zip(*links))
+        pairs = np.unique(np.column_stack([a, b]), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return alike
 
 
 def _node(shingles: np.ndarray) -> int | None:

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import documents, odd_documents, same_rows, sentence
 
@@ -100,5 +101,37 @@ def test_quoted_passage_does_not_make_documents_candidates():
     assert shared[0] > 1 == shared[1]
 
 
+def test_shared_phrases_do_not_make_documents_candidates(spark, monkeypatch):
+    draw, seen, compare = random.Random(7), [], jaccard_join._compare
+    monkeypatch.setattr(jaccard_join, "_compare", lambda docs, nodes, near, *more: seen.append(near.count()) or compare(docs, nodes, near, *more))
+    phrases = [f"this is shared phrase {k}" for k in range(1250)]
+    rows = [(i, " ".join(f"{draw.choice(phrases)} a{draw.random()} b{draw.random()}" for _ in range(25)), "en", "web") for i in range(300)]
+    rows.append((300, rows[7][1] + " end", "en", "web"))
+    got = jaccard_join.near_duplicate_classes(documents(spark, rows), 80, 5).collect()
+    same_rows(got, classes_of(rows, 80, 5))
+    assert seen == [2]
+
+
+@pytest.mark.parametrize("small", [2, 16])
+def test_similar_sets_of_a_group_stay_joined(monkeypatch, small):
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", small)
+    draw = np.random.default_rng(8)
+    sets = []
+    for size in (5, 60, 900, 40000):
+        own = draw.integers(2**64, size=size, dtype=np.uint64)
+        for _ in range(6):  # each differs from the one before by a tenth at most
+            sets.append(np.unique(own))
+            own = np.concatenate([own[size // 20 :], draw.integers(2**64, size=size // 20, dtype=np.uint64)])
+    group = pa.table({"met": [1] * len(sets), "node": range(len(sets)), "n_shingles": [len(s) for s in sets], "profile": [jaccard_join._profile(s) for s in sets]})
+    links = jaccard_join._alike(80)(group)
+    label = list(range(len(sets)))
+    for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+        label = [label[a] if x == label[b] else x for x in label]
+    for a, b in combinations(range(len(sets)), 2):
+        common = len(np.intersect1d(sets[a], sets[b]))
+        assert label[a] == label[b] or 100 * common < 80 * (len(sets[a]) + len(sets[b]) - common)
+    assert len(set(label)) > 1
+
+
 def test_empty_table(spark):
     assert jaccard_join.near_duplicate_classes(documents(spark, [])).collect() == []
