@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rockframe.sources.sensor_files import (
-    SENSORS, WHITE_SPACE, line_bucket, newest_content, parsed_content, sensor_content,
+    SENSORS, WHITE_SPACE, line_bucket, newest_content, parsed_content, parsed_lines, sensor_content,
     sensor_file_lines, with_file_keys,
 )
 
@@ -140,7 +140,13 @@ def consolidate_cycles(raw: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
     Rejected paths and superseded deliveries are ignored; invalid tokens
     become NULL samples in place.
     """
-    content = _unit_named(parsed_content(raw)).select(*GROUP, "sensor", "line_no", "label", "samples")
+    return consolidate_content(sensor_content(raw), sensors, anchor, with_index)
+
+
+def consolidate_content(content: DataFrame, sensors=SENSORS, anchor: str = ANCHOR,
+                        with_index: bool = True) -> DataFrame:
+    """:func:`consolidate_cycles` for lines that are the newest content of sensor files."""
+    content = _unit_named(parsed_lines(content)).select(*GROUP, "sensor", "line_no", "label", "samples")
     aligned = align(content, ["label", "samples"], sensors, anchor)
     cycles = aligned.select(
         *GROUP,
@@ -319,7 +325,7 @@ def unit_cycle_counts(raw: DataFrame, units: DataFrame) -> DataFrame:
 
 __all__ = [
     "align", "align_sensors", "label_conflicts", "with_global_index", "global_index",
-    "consolidate_cycles", "sensor_line_gaps", "parse_sensor_lines", "list_sensor_files",
+    "consolidate_cycles", "consolidate_content", "sensor_line_gaps", "parse_sensor_lines", "list_sensor_files",
     "rejected_files", "delivery_diff", "latest_deliveries", "late_deliveries",
     "delivery_timeline", "unit_cycle_counts", "newest_content",
 ]

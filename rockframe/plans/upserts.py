@@ -23,7 +23,8 @@ from rockframe.functions.labels import label_to_class
 from rockframe.operators import features as feats
 from rockframe.operators import ingest
 from rockframe.operators.cycles import KEY, SENSORS
-from rockframe.sources.sensor_files import sensor_file_lines
+from rockframe.sources import storage
+from rockframe.sources.sensor_files import newest_deliveries, sensor_file_lines
 
 GROUP = ingest.GROUP
 VERSION = "version"
@@ -125,14 +126,25 @@ def in_groups(rows: DataFrame, touched: DataFrame) -> DataFrame:
     return _on(rows, touched, GROUP, "left_semi")
 
 
-def lines_of(raw: DataFrame, touched: DataFrame) -> DataFrame:
-    """All rows of the sensor files of the ``touched`` groups."""
-    return in_groups(sensor_file_lines(raw), touched).drop(*GROUP, "sensor")
+def newest_lines_of(raw: DataFrame, touched: DataFrame, keys: list[str] = GROUP) -> DataFrame:
+    """Newest content of the sensor files of the ``touched`` groups, or of other ``keys`` of files.
+
+    The uploads that count are found by their paths and stored first. Spark then knows
+    how few they are and sends them to the lines, which stay where they are read.
+    """
+    uploads = _on(sensor_file_lines(newest_deliveries(raw)), touched, keys, "left_semi").select("file_path", "delivery_id")
+    uploads = storage.written(uploads, storage.scratch_path(raw.sparkSession, "newest-uploads"), by=None)
+    return sensor_file_lines(raw.join(uploads, ["file_path", "delivery_id"], "left_semi"))
 
 
 def rebuild_groups(raw: DataFrame, touched: DataFrame) -> DataFrame:
     """Consolidated cycles (without index) of the ``touched`` groups only."""
-    return ingest.consolidate_cycles(lines_of(raw, touched), with_index=False).select(*STAGE_COLUMNS)
+    return consolidated(newest_lines_of(raw, touched))
+
+
+def consolidated(content: DataFrame) -> DataFrame:
+    """Rows of the stage from the newest content of whole groups."""
+    return ingest.consolidate_content(content, with_index=False).select(*STAGE_COLUMNS)
 
 
 def read_group_stage(spark: SparkSession, path: str) -> DataFrame:

@@ -24,11 +24,10 @@ from rockframe.operators import features as feats
 from rockframe.operators.cycles import KEY, SENSORS
 from rockframe.operators.ingest import LINE_KEY
 from rockframe.plans.upserts import (
-    GROUP, STAGE_COLUMNS, STAGE_SCHEMA, in_groups, lines_of, merge_rebuilt, read_stored, rebuild_groups,
-)
-from rockframe.sources.sensor_files import (
-    malformed, newest_content, parsed_lines, sensor_file_lines, with_file_keys,
+    GROUP, STAGE_COLUMNS, STAGE_SCHEMA, consolidated, in_groups, merge_rebuilt, newest_lines_of, read_stored, rebuild_groups,
 )
+from rockframe.sources import storage
+from rockframe.sources.sensor_files import malformed, parsed_lines, sensor_file_lines, with_file_keys
 
 BATCH, BUCKET = "batch_id", "bucket"
 MALFORMED_SCHEMA = ("file_path string, line_no bigint, first_bad_pos int, first_bad_token string, "
@@ -62,10 +61,13 @@ def land(batch: DataFrame, landing: str, batch_id: int) -> None:
 
     A batch holding a ``bucket`` column is also partitioned by that key
     bucket, so a later rebuild of a few keys reads only their buckets, not
-    every line that ever arrived.
+    every line that ever arrived. Its rows are brought together by bucket, so
+    that the table does not fall into a file for every task and bucket.
     """
     rows = batch.withColumn(BATCH, F.lit(batch_id))
     parts = [BUCKET, BATCH] if BUCKET in batch.columns else [BATCH]
+    if BUCKET in batch.columns:
+        rows = rows.hint("rebalance", BUCKET)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(landing))
 
@@ -79,6 +81,11 @@ def read_landed(spark: SparkSession, landing: str, buckets: DataFrame | None = N
     return rows.drop(BATCH)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once: a batch is read from its source again for every use."""
+    return storage.written(rows, storage.scratch_path(rows.sparkSession, name), by=None)
+
+
 def _group_bucket(lines: DataFrame, buckets: int) -> DataFrame:
     """Lines with the bucket of their recording group (NULL keys for
     non-sensor paths fall into one bucket)."""
@@ -100,20 +107,19 @@ def consolidate_stream(lines: DataFrame, sink: str, landing: str, checkpoint: st
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         land(_group_bucket(batch, buckets), landing, batch_id)
+        files = _stored(batch.groupBy("file_path").agg(F.count("*").alias("n_rows")), "batch-files")
         if quarantine:
-            rejected = (with_file_keys(batch.select("file_path", "delivery_id"))
-                        .where(~F.col("is_sensor_file"))
-                        .groupBy("file_path").agg(F.count("*").alias("n_rows")))
+            rejected = with_file_keys(files).where(~F.col("is_sensor_file")).select("file_path", "n_rows")
             land(rejected, f"{quarantine}/rejected_files", batch_id)
-        touched = sensor_file_lines(batch.select("file_path")).select(*GROUP).distinct()
+        files = sensor_file_lines(files)
+        touched = files.select(*GROUP).distinct()
         if touched.isEmpty():
             return
         wanted = touched.select(bucket_of(GROUP, buckets).alias(BUCKET)).distinct()
-        raw = read_landed(spark, landing, wanted)
-        merge_rebuilt(spark, sink, touched, GROUP, rebuild_groups(raw, touched))
+        content = newest_lines_of(read_landed(spark, landing, wanted), touched)
+        merge_rebuilt(spark, sink, touched, GROUP, consolidated(content))
         if quarantine:
-            files = sensor_file_lines(batch.select("file_path")).select("file_path").distinct()
-            _judge_files(spark, lines_of(raw, touched), files, f"{quarantine}/malformed_lines")
+            _judge_files(spark, content, files, f"{quarantine}/malformed_lines")
 
     return _start(lines, checkpoint, trigger, process)
 
@@ -163,9 +169,13 @@ def read_progress(spark: SparkSession, log: str, number: str = "batch_no") -> Da
     return spark.read.schema(schema).parquet(log).drop(BATCH)
 
 
-def _judge_files(spark: SparkSession, raw: DataFrame, files: DataFrame, sink: str) -> None:
-    """Replace the reports on ``files`` by those on their newest deliveries in ``raw``."""
-    content = newest_content(sensor_file_lines(raw.join(files, "file_path", "left_semi")))
+def _judge_files(spark: SparkSession, content: DataFrame, files: DataFrame, sink: str) -> None:
+    """Replace the reports on ``files`` (one row each, with ``n_rows``) by those on their newest ``content``.
+
+    The text is taken through ``n_rows``, so lines are parsed after the join. Else Spark
+    would look for malformed lines in everything that ever arrived.
+    """
+    content = content.join(files.select("file_path", "n_rows"), "file_path").withColumn("value", F.when(F.col("n_rows") > 0, F.col("value")))
     columns = spark.createDataFrame([], MALFORMED_SCHEMA).columns
     merge_rebuilt(spark, sink, files, ["file_path"], malformed(parsed_lines(content)).select(*columns))
 
@@ -185,11 +195,11 @@ def malformed_lines_stream(lines: DataFrame, sink: str, landing: str, checkpoint
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         land(batch.withColumn(BUCKET, bucket_of(["file_path"], buckets)), landing, batch_id)
-        touched = sensor_file_lines(batch.select("file_path")).select("file_path").distinct()
+        touched = _stored(sensor_file_lines(batch.groupBy("file_path").agg(F.count("*").alias("n_rows"))).select("file_path", "n_rows"), "batch-files")
         if touched.isEmpty():
             return
         wanted = touched.select(bucket_of(["file_path"], buckets).alias(BUCKET)).distinct()
-        _judge_files(spark, read_landed(spark, landing, wanted), touched, sink)
+        _judge_files(spark, newest_lines_of(read_landed(spark, landing, wanted), touched, ["file_path"]), touched, sink)
 
     return _start(lines, checkpoint, trigger, process)
 

@@ -65,3 +65,15 @@ def test_progress_log_tells_readers_every_change_also_after_a_stop(spark, scratc
         seen = spark.createDataFrame([r for r in feed if r[0] <= some[-1]], FEED)
         assert state == _cycles(ingest.consolidate_cycles(seen, with_index=False).collect()) == _cycles(upserts.read_group_stage(spark, f"{out}/stage").collect())
     assert os.listdir(f"{out}/stage/bases")
+
+
+def test_only_lines_of_touched_files_are_parsed(spark, scratch, monkeypatch):
+    # Made-up lines of two files; the second is malformed and was judged before.
+    raw = spark.createDataFrame([(1, "b1/data_pdmp5.csv", 1, 1, "1,2,x", 1), (1, "b1/data_pdmp6.csv", 1, 1, "1,y", 1)], FEED)
+    files = spark.createDataFrame([("b1/data_pdmp5.csv", 1)], "file_path string, n_rows long")
+    judged, merge = [], streams.merge_rebuilt
+    monkeypatch.setattr(streams, "merge_rebuilt", lambda *args: judged.append(args[-1]) or merge(*args))
+    streams._judge_files(spark, upserts.newest_lines_of(raw, files, ["file_path"]), files, os.path.join(scratch, "judged"))
+    assert [r.first_bad_token for r in streams.read_malformed(spark, os.path.join(scratch, "judged")).collect()] == ["x"]
+    plan = judged[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "split" in plan.partition("Join")[0] and "split" not in plan.partition("Join")[2].partition("\n")[2]
