@@ -221,7 +221,7 @@ def group_completion_stream(lines: DataFrame, sink: str, events: str, checkpoint
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        status = completion_status(batch)
+        status = _stored(completion_status(batch), "batch-groups")
         before = read_completion(spark, sink).where("complete").select(*GROUP)
         land(status.where("complete").join(before, GROUP, "left_anti"), events, batch_id)
         merge_rebuilt(spark, sink, status, GROUP, status)
