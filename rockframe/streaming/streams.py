@@ -151,13 +151,14 @@ def progress_stream(lines: DataFrame, sink: str, landing: str, log: str, checkpo
     def process(batch: DataFrame, batch_id: int) -> None:
         spark, version = batch.sparkSession, 2 * batch_id + 2
         land(_group_bucket(batch, buckets), landing, batch_id)
-        touched = sensor_file_lines(batch.select("file_path")).select(*GROUP).distinct()
+        files = _stored(batch.groupBy("file_path").agg(F.max(number).alias(number)), "batch-files")
+        touched = sensor_file_lines(files).select(*GROUP).distinct()
         if touched.isEmpty():
             return
         raw = read_landed(spark, landing, touched.select(bucket_of(GROUP, buckets).alias(BUCKET)).distinct())
         merge_rebuilt(spark, sink, touched, GROUP, rebuild_groups(raw, touched), version)
         before, after = (in_groups(read_stored(spark, sink, STAGE_SCHEMA, GROUP, before=v), touched) for v in (version, version + 1))
-        named = F.lit(batch.agg(F.max(number)).first()[0]).cast("long").alias(number)
+        named = F.lit(files.agg(F.max(number)).first()[0]).cast("long").alias(number)
         land(changed_cycles(before, after).select(named, "*"), log, batch_id)
 
     return _start(lines, checkpoint, trigger, process)
