@@ -27,7 +27,7 @@ from rockframe.plans.upserts import (
     GROUP, STAGE_COLUMNS, STAGE_SCHEMA, consolidated, in_groups, merge_rebuilt, newest_lines_of, read_stored, rebuild_groups,
 )
 from rockframe.sources import storage
-from rockframe.sources.sensor_files import malformed, parsed_lines, sensor_file_lines, with_file_keys
+from rockframe.sources.sensor_files import malformed, newest_deliveries, parsed_lines, sensor_file_lines, with_file_keys
 
 BATCH, BUCKET = "batch_id", "bucket"
 MALFORMED_SCHEMA = ("file_path string, line_no bigint, first_bad_pos int, first_bad_token string, "
@@ -186,21 +186,26 @@ def read_malformed(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def malformed_lines_stream(lines: DataFrame, sink: str, landing: str, checkpoint: str,
-                           trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Keep the malformed-line quarantine of the newest deliveries up to date.
 
-    Every sensor file a batch touches is judged again on its newest delivery
-    so far, which withdraws reports of a superseded delivery.
+    A line is judged by itself, so each is parsed once, when it arrives.
+    ``landing`` keeps the reports on every delivery, and which deliveries there
+    are, but no text. Every sensor file a batch touches then gets the reports on
+    its newest delivery so far, which withdraws those on a superseded one.
     """
+    uploads, reports = f"{landing}/uploads", f"{landing}/reports"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        land(batch.withColumn(BUCKET, bucket_of(["file_path"], buckets)), landing, batch_id)
-        touched = _stored(sensor_file_lines(batch.groupBy("file_path").agg(F.count("*").alias("n_rows"))).select("file_path", "n_rows"), "batch-files")
-        if touched.isEmpty():
-            return
-        wanted = touched.select(bucket_of(["file_path"], buckets).alias(BUCKET)).distinct()
-        _judge_files(spark, newest_lines_of(read_landed(spark, landing, wanted), touched, ["file_path"]), touched, sink)
+        spark, batch = batch.sparkSession, sensor_file_lines(batch)
+        columns = spark.createDataFrame([], MALFORMED_SCHEMA).columns
+        land(newest_deliveries(batch), uploads, batch_id)
+        land(malformed(parsed_lines(batch)).select("delivery_id", *columns), reports, batch_id)
+        arrived = spark.read.schema(f"file_path string, delivery_id bigint, {BATCH} int").parquet(uploads)
+        touched = arrived.where(F.col(BATCH) == batch_id).select("file_path")
+        newest = newest_deliveries(arrived.join(touched, "file_path", "left_semi"))
+        found = spark.read.schema(f"delivery_id bigint, {MALFORMED_SCHEMA}").parquet(reports)
+        merge_rebuilt(spark, sink, touched, ["file_path"], found.join(newest, ["file_path", "delivery_id"], "left_semi").select(*columns))
 
     return _start(lines, checkpoint, trigger, process)
 

@@ -77,3 +77,20 @@ def test_only_lines_of_touched_files_are_parsed(spark, scratch, monkeypatch):
     assert [r.first_bad_token for r in streams.read_malformed(spark, os.path.join(scratch, "judged")).collect()] == ["x"]
     plan = judged[0]._jdf.queryExecution().optimizedPlan().toString()
     assert "split" in plan.partition("Join")[0] and "split" not in plan.partition("Join")[2].partition("\n")[2]
+
+
+def test_each_line_is_judged_once_whatever_comes_later(spark, scratch, monkeypatch):
+    # Made-up uploads: a part of a delivery that comes later, a clean newer one, an older one that comes late, a stray file.
+    line = lambda batch, name, delivery, no, value: (batch, f"b1/data_{name}.csv", delivery, no, value, batch)
+    feed = [line(0, "notes", 1, 1, "1,x"), line(1, "pdmp5", 2, 1, "1,x"), line(1, "pdmp6", 1, 1, "1,2"), line(2, "pdmp5", 2, 2, "1,2,y"),
+            line(2, "pdmp5", 2, 2, "1,2,y"), line(3, "pdmp5", 4, 1, "1,2"), line(3, "pdmp6", 3, 7, "1,,z"), line(4, "pdmp5", 3, 1, "1,x")]
+    want = {0: [], 1: [("x", 5, 1)], 2: [("x", 5, 1), ("y", 5, 2), ("y", 5, 2)], 3: [("", 6, 7)], 4: [("", 6, 7)]}
+    out, parsed, parse = os.path.join(scratch, "judged-once"), [], streams.parsed_lines
+    monkeypatch.setattr(streams, "parsed_lines", lambda lines: parsed.append(lines.count()) or parse(lines))
+    for number in want:
+        spark.createDataFrame([r for r in feed if r[0] == number], FEED).coalesce(1).write.mode("append").parquet(f"{out}/inbox")
+        lines = spark.readStream.schema(spark.read.parquet(f"{out}/inbox").schema).parquet(f"{out}/inbox")
+        streams.malformed_lines_stream(lines, f"{out}/sink", f"{out}/landing", f"{out}/checkpoint").awaitTermination()
+        got = streams.read_malformed(spark, f"{out}/sink").collect()
+        assert sorted((r.first_bad_token, int(r.file_path[-5]), r.line_no) for r in got) == want[number]
+    assert parsed == [0, 2, 2, 2, 1]
