@@ -142,15 +142,19 @@ def _marks(phrases: DataFrame, length: int) -> np.ndarray:
     return marks
 
 
-def _longer(coded: DataFrame, phrases: pa.Table, length: int, marks: np.ndarray) -> DataFrame:
-    """How often each word follows each of ``phrases`` and ends a marked one: ``id, next, f``."""
+def _longer(coded: DataFrame, phrases: pa.Table, length: int, marks: np.ndarray, least: int) -> DataFrame:
+    """Words that follow one of ``phrases`` and end a marked one ``least`` times or more: ``id, next, f``.
+
+    Most pairs are rare, and all of them are shuffled. So they carry the phrase's place in
+    the block, a small number that compresses well, and only frequent ones get its ``id``.
+    """
     keys = phrases["keys"].combine_chunks().flatten().to_numpy()
     alphabet = np.unique(keys)
     trie = DoubleArray((np.searchsorted(alphabet, keys) + 1).reshape(-1, length))
     shared = coded.sparkSession.sparkContext.broadcast((trie, alphabet, phrases["id"].to_numpy(), marks))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, alphabet, names, marks = shared.value
+        trie, alphabet, _, marks = shared.value
         for batch in batches:
             for lang, ids, words in zip(*(batch.column(c) for c in ("lang", "ids", "words"))):
                 ids, keys = np.frombuffer(ids.as_py(), np.int32), _keys(lang.as_py(), words.values)
@@ -158,9 +162,15 @@ def _longer(coded: DataFrame, phrases: pa.Table, length: int, marks: np.ndarray)
                 at, phrase = trie.phrases(np.where(alphabet[place] == keys, place + 1, 0)[ids], length)
                 able = marks[windows(keys.view(np.uint64)[ids], length)[at + 1] % PLACES]
                 pairs, n = np.unique(phrase[able] * len(keys) + ids[at + length][able], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(names[pairs // len(keys)]), pa.array(keys[pairs % len(keys)]), pa.array(n)], ["id", "next", "f"])
+                yield pa.RecordBatch.from_arrays([pa.array((pairs // len(keys)).astype(np.int32)), pa.array(keys[pairs % len(keys)]), pa.array(n)], ["place", "next", "f"])
+
+    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = shared.value[2][batch.column("place").to_numpy()]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column("next"), batch.column("f")], ["id", "next", "f"])
 
-    return coded.select("lang", "ids", "words").mapInArrow(count, "id long, next long, f long").groupBy("id", "next").agg(F.sum("f").alias("f"))
+    pairs = coded.select("lang", "ids", "words").mapInArrow(count, "place int, next long, f long").groupBy("place", "next").agg(F.sum("f").alias("f"))
+    return pairs.where(F.col("f") >= least).mapInArrow(name, "id long, next long, f long")
 
 
 def frequent_phrases(coded: DataFrame, least: int, longest: int) -> list[str]:
@@ -177,7 +187,7 @@ def frequent_phrases(coded: DataFrame, least: int, longest: int) -> list[str]:
         for block in range(blocks):
             # The hash that deals them out is not the one that names them.
             own = known.where(F.pmod(F.hash("id"), F.lit(blocks)) == block).select("id", "keys").toArrow()
-            found.append(write_new(_longer(coded, own, length, marks).where(F.col("f") >= least)))
+            found.append(write_new(_longer(coded, own, length, marks, least)))
         if not found:
             break
         pairs = spark.read.schema("id long, next long, f long").parquet(*found)

@@ -72,3 +72,12 @@ def test_trie_finds_exactly_its_phrases():
         row = {tuple(p): k for k, p in enumerate(paths.tolist())}
         want = [(i, row[tuple(text[i:i + length].tolist())]) for i in range(len(text) - length) if tuple(text[i:i + length].tolist()) in row]
         assert list(zip(at.tolist(), phrase.tolist())) == want and want
+
+
+def test_rare_pairs_are_shuffled_by_small_numbers(spark, monkeypatch):
+    plans, write = [], collocations.write_new
+    monkeypatch.setattr(collocations, "write_new", lambda df, *rows: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, *rows))
+    docs = spark.createDataFrame([("a b c",), ("a b d",)], "text string").selectExpr("text", "'en' AS lang")
+    found = {r.phrase: r.a for r in collocations.find_collocations(docs, least=2).collect()}
+    assert found == {"a b": 2}
+    assert any("Aggregate [place#" in plan for plan in plans)
