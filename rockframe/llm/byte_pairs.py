@@ -11,7 +11,8 @@ of the rank file, so what comes before the point where their ways back meet is
 final, and long pieces are put out in parts.
 
 States and steps are worked out when a text first needs them, and kept for all
-later texts of the same Python worker.
+later texts of the same Python worker. Many texts are encoded together: each of
+their distinct words once, and all of these side by side, byte by byte.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import weakref
 from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F
 
@@ -35,10 +38,13 @@ PIECES = (r"'(?:[stmd]|re|ve|ll)| ?+\p{L}++| ?+\p{N}++| ?+[^\p{White_Space}\p{L}
 _CUT = regex.compile(r"(?<=\P{White_Space}) (?=\p{L})")
 #: A blank before other white space or the end, which may belong to the piece before it.
 _ODD_BLANK = regex.compile(r" (?:\p{White_Space}|\Z)")
-#: States a worker keeps before it starts anew, and encoded pieces before it drops those not used lately.
-MOST_STATES, MOST_PIECES = 130_000, 130_000
-#: Characters or tokens of one text handled at a time (about), and tokens put out at a time.
-AT_ONCE, TOKENS_AT_ONCE = 1 << 16, 1 << 20
+#: States a worker keeps before it starts anew, and distinct pieces it encodes side by side.
+MOST_STATES, MOST_PIECES = 250_000, 100_000
+#: Bytes of a piece up to which it is encoded beside others.
+SHORT = 128
+#: Characters or tokens of one text handled at a time (about), and bytes of many texts encoded together.
+AT_ONCE, TOGETHER = 1 << 16, 1 << 22
+
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """Tokens and their ids from a rank file; by default ``RANK_FILE`` in the folder ``TOKENIZER_DIR`` names."""
@@ -46,6 +52,12 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
+def _runs(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut a row of items of these sizes into runs of about ``most`` in all."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
+
+
 def merged(ranks: dict[bytes, int], text: bytes, most: int = 1) -> list[bytes]:
     """Encode by definition: join the pair of the lowest rank, the first of equals, until none or ``most`` tokens are left."""
     parts = [text[k:k + 1] for k in range(len(text))]
@@ -65,7 +77,8 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], pieces: str = PIECES) -> None:
         self.ranks, self.pieces = ranks, regex.compile(pieces)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.length = {rank: len(token) for token, rank in ranks.items()}
+        self.length = np.zeros(max(self.tokens) + 1, np.int64)
+        self.length[list(self.tokens)] = [len(token) for token in self.tokens.values()]
         # The tree of all tokens: a node and a byte lead to a node; some nodes are tokens.
         self.tree: dict[int, int] = {}
         self.token_at: dict[int, int] = {}
@@ -78,8 +91,7 @@ class Transducer:
                     self.depth.append(depth)
             self.token_at[node] = rank
         self.open = {step >> 8 for step in self.tree}
-        self.edges: dict[tuple[int, int], list[tuple[bytes, int]] | None] = {}
-        self.known, self.spaced = _Pieces(self, {}), _Spaced(self, {})
+        self.edges: tuple[dict[int, list[tuple[bytes, int]] | None], ...] = {}, {}
         self.forget()
 
     def __reduce__(self) -> tuple:
@@ -87,15 +99,23 @@ class Transducer:
 
     def forget(self) -> None:
         """Drop all states."""
-        self.states: dict[tuple, _State] = {}
-        self.start = self.state(((0, self.NONE),))
+        self.steps = _Steps(self)
+        self.numbers: dict[bytes, int] = {}
+        self.opens: list[bytes] = []
+        self.lasts: list[int] = []
+        self.state([], self.NONE)
+
+    def make_room(self) -> None:
+        """Drop all states if there are too many. None may be in use."""
+        if len(self.opens) > MOST_STATES:
+            self.forget()
 
-    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]] | None:
         """Parts that stand at one end of ``token`` while it is merged, and the rank that takes each away.
 
         None if merging never makes the token.
         """
-        if (token, side) not in self.edges:
+        if token not in self.edges[side]:
             part, until, edge = self.tokens[token], len(self.ranks), []
             while edge is not None:
                 edge.append((part, until))
@@ -103,8 +123,8 @@ class Transducer:
                     break
                 halves, until = merged(self.ranks, part, most=2), self.ranks[part]
                 part, edge = halves[side], edge if len(halves) == 2 else None
-            self.edges[token, side] = edge
-        return self.edges[token, side]
+            self.edges[side][token] = edge
+        return self.edges[side][token]
 
     def _may_follow(self, last: int, token: int) -> bool:
         """Whether ``token`` is made, and nothing merges across its border to the token before it.
@@ -115,110 +135,145 @@ class Transducer:
         right = self._edge(token, 0)
         if right is None or last == self.NONE:
             return right is not None
-        return not any((rank := self.ranks.get(a + b)) is not None and rank < a_until and rank <= b_until
-                       for a, a_until in self._edge(last, -1) for b, b_until in right)
-
-    def state(self, open_: tuple[tuple[int, int], ...]) -> _State:
-        if open_ not in self.states:
-            self.states[open_] = _State(self, open_)
-        return self.states[open_]
-
-    def step(self, open_: tuple[tuple[int, int], ...], byte: int) -> tuple[_State, int]:
-        """The next state, and the last token of what has been read."""
-        after, ended = [], None
-        for node, last in open_:
-            node = self.tree.get(node << 8 | byte)
+        ranks = self.ranks
+        for a, a_until in self._edge(last, -1):
+            for b, b_until in right:
+                if a + b in ranks and (rank := ranks[a + b]) < a_until and rank <= b_until:
+                    return False
+        return True
+
+    def state(self, begun: list[int], last: int) -> int:
+        """Number of the state after the token ``last`` in which longer tokens have also ``begun``.
+
+        Each beginning is a node of the tree in the upper 32 bits, and the token before it plus 1 in the lower.
+        """
+        open_ = array("q", [*begun, last + 1]).tobytes()  # the token to come begins at the root, node 0
+        if open_ not in self.numbers:
+            self.numbers[open_] = len(self.opens) << 8
+            self.opens.append(open_)
+            self.lasts.append(last)
+        return self.numbers[open_]
+
+    def beginnings(self, state: int) -> memoryview:
+        """Beginnings of tokens that the next bytes may complete, the longest first."""
+        return memoryview(self.opens[state >> 8]).cast("q")
+
+    def step(self, state: int, byte: int) -> int:
+        """The next state. Its last token is that of what has been read."""
+        begun, ended = [], None
+        for beginning in self.beginnings(state):
+            node = self.tree.get(beginning >> 32 << 8 | byte)
             if node is not None:
-                if ended is None and (token := self.token_at.get(node)) is not None and self._may_follow(last, token):
+                last = beginning & 0xFFFFFFFF
+                if ended is None and (token := self.token_at.get(node)) is not None and self._may_follow(last - 1, token):
                     ended = token
                 if node in self.open:
-                    after.append((node, last))
-        return self.state((*after, (0, ended))), ended  # every byte is a token, so one has ended
+                    begun.append(node << 32 | last)
+        return self.state(begun, ended)  # every byte is a token, so one has ended
 
     def transduce(self, piece: bytes) -> Iterator[list[int]]:
         """Tokens of one piece, in parts, each as soon as no later byte can change it."""
-        state, lasts = self.start, []
+        self.make_room()
+        state, passed, steps, lasts, tokens = 0, [], self.steps, self.lasts, self.tokens
         for at in range(0, len(piece), AT_ONCE):
             for byte in piece[at:at + AT_ONCE]:
-                state, last = state[byte]
-                lasts.append(last)
-            final = len(lasts)
+                state = steps[state | byte]
+                passed.append(state)
+            final = len(passed)
             if at + AT_ONCE < len(piece):
-                ways = {final - self.depth[node] for node, _ in state.open}
+                ways = {final - self.depth[beginning >> 32] for beginning in self.beginnings(state)}
                 while len(ways) > 1:
                     ways.remove(far := max(ways))
-                    ways.add(far - self.length[lasts[far - 1]])
+                    ways.add(far - len(tokens[lasts[passed[far - 1] >> 8]]))
                 final = ways.pop()
             way, end = [], final
             while end > 0:
-                way.append(last := lasts[end - 1])
-                end -= self.length[last]
+                way.append(last := lasts[passed[end - 1] >> 8])
+                end -= len(tokens[last])
             yield way[::-1]
-            del lasts[:final]
-
-    def whole(self, piece: str) -> bytes:
-        """Tokens of one piece, as bytes of 32-bit integers."""
-        return b"".join(array("i", part).tobytes() for part in self.transduce(piece.encode()))
+            del passed[:final]
+
+    def side_by_side(self, pieces: pa.StringArray) -> pa.ListArray:
+        """Tokens of each of many short pieces."""
+        self.make_room()
+        data = np.frombuffer("".join(pieces.to_pylist()).encode(), np.uint8)
+        sizes = pc.binary_length(pieces).to_numpy()
+        ends = np.cumsum(sizes, dtype=np.int64)
+        order = np.argsort(-sizes, kind="stable")  # the longest first, so that those not yet read to the end stand in front
+        starts, states, passed = (ends - sizes)[order], np.zeros(len(pieces), np.int64), np.empty(len(data), np.int64)
+        for at, left in enumerate(len(pieces) - np.cumsum(np.bincount(sizes))[:-1]):
+            # Many pieces begin alike, so few steps differ.
+            steps, which = np.unique(states[:left] | data[starts[:left] + at], return_inverse=True)
+            states[:left] = np.fromiter(map(self.steps.__getitem__, steps.tolist()), np.int64, len(steps))[which]
+            passed[starts[:left] + at] = states[:left]
+        lasts = np.array(self.lasts, np.int32)[passed >> 8]
+        final, way, starts = np.zeros(len(data) + 1, bool), ends, ends - sizes
+        while len(way):
+            on = way > starts
+            way, starts = way[on], starts[on]
+            final[way] = True
+            way = way - self.length[lasts[way - 1]]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(final)[ends]), pa.int32()), pa.array(lasts[final[1:]]))
+
+    def joined(self, pieces: list[str], sizes: np.ndarray) -> pa.ListArray:
+        """Tokens of texts of ``sizes`` bytes that consist of ``pieces``, one after the other."""
+        coded = pa.array(pieces, pa.string()).dictionary_encode()
+        distinct, found = coded.dictionary, [pa.array([], pa.list_(pa.int32()))]
+        long = pc.greater(pc.binary_length(distinct), SHORT)
+        short = distinct.filter(pc.invert(long))
+        found += [self.side_by_side(short.slice(at, MOST_PIECES)) for at in range(0, len(short), MOST_PIECES)]
+        for piece in distinct.filter(long):
+            tokens = np.concatenate([np.array(part, np.int32) for part in self.transduce(piece.as_py().encode())])
+            found.append(pa.ListArray.from_arrays(pa.array([0, len(tokens)], pa.int32()), pa.array(tokens)))
+        place = np.argsort(np.argsort(long.to_numpy(zero_copy_only=False), kind="stable"))
+        tokens = pa.concat_arrays(found).take(pa.array(place[coded.indices.to_numpy()])).flatten()
+        ends = np.searchsorted(np.cumsum(self.length[tokens.to_numpy()]), np.cumsum(sizes), side="right")
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), tokens)
+
+    def encode_parts(self, parts: list[str]) -> pa.ListArray:
+        """Tokens of each of many texts, or parts of texts that begin with a piece."""
+        # A blank before a word always begins a piece. What stands before the first one, and parts with odd blanks, are read as they are.
+        heads, _, rests = zip(*((part, "", "") if _ODD_BLANK.search(part) else part.partition(" ") for part in parts))
+        words = pc.split_pattern(pa.array([rest or None for rest in rests], pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
+        spaced = self.pieces.findall("".join([" " + word for word in coded.dictionary.to_pylist()]))
+        items = pa.concat_arrays([
+            self.joined([piece for head in heads for piece in self.pieces.findall(head)], pc.binary_length(pa.array(heads)).to_numpy()),
+            self.joined(spaced, pc.binary_length(coded.dictionary).to_numpy() + 1)])
+        ends, number = words.offsets.to_numpy(), np.arange(len(parts) + 1)
+        found = items.take(pa.array(np.insert(coded.indices.to_numpy() + len(parts), ends[:-1], number[:-1])))
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(ends + number)), found.flatten())
+
+    def encode_all(self, texts: list[str]) -> pa.ListArray:
+        """Tokens of each whole text."""
+        parts, ends = [], [0]
+        for text in texts:
+            start = 0
+            while start < len(text):
+                cut = _CUT.search(text, start + AT_ONCE)
+                end = cut.start() if cut else len(text)
+                parts.append(text[start:end])
+                start = end
+            ends.append(len(parts))
+        found = [self.encode_parts(parts[run]) for run in _runs(np.array([len(part) for part in parts], np.int64), TOGETHER)]
+        tokens = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *found])
+        return pa.ListArray.from_arrays(tokens.offsets.take(pa.array(ends)), tokens.values)
 
     def encode(self, text: str) -> np.ndarray:
         """Tokens of a whole text."""
-        if len(self.states) > MOST_STATES:
-            self.forget()
-        if len(self.known) + len(self.spaced) > MOST_PIECES:
-            self.known, self.spaced = _Pieces(self, dict(self.known)), _Spaced(self, dict(self.spaced))
-        start, found = 0, []
-        while start < len(text):
-            cut = _CUT.search(text, start + AT_ONCE)
-            end = cut.start() if cut else len(text)
-            first, *words = text[start:end].split(" ") if not _ODD_BLANK.search(text, start, end) else [text[start:end]]
-            found += map(self.known.__getitem__, self.pieces.findall(first))
-            found += map(self.spaced.__getitem__, words)
-            start = end
-        return np.frombuffer(b"".join(found), np.int32)
-
-
-class _State(dict):
-    """Leads from each byte seen here to the next state and the last token.
-
-    ``open`` holds the beginnings of tokens, the longest first: a node of the
-    token tree, and the token before.
-    """
-
-    __slots__ = ("transducer", "open")
-
-    def __init__(self, transducer: Transducer, open_: tuple[tuple[int, int], ...]) -> None:
-        self.transducer, self.open = transducer, open_
-
-    def __missing__(self, byte: int) -> tuple[_State, int]:
-        found = self[byte] = self.transducer.step(self.open, byte)
-        return found
+        return self.encode_all([text]).values.to_numpy()
 
 
-class _Pieces(dict):
-    """Encoded pieces by their text, as bytes of 32-bit integers; ``older`` holds those of before, which are taken over if used again."""
+class _Steps(dict):
+    """Leads from a state's number and a byte, added up, to the next state's number. The numbers are multiples of 256."""
 
-    def __init__(self, transducer: Transducer, older: dict[str, bytes]) -> None:
-        self.transducer, self.older = transducer, older
+    def __init__(self, transducer: Transducer) -> None:
+        self.transducer = weakref.proxy(transducer)  # a cycle would keep a transducer's memory after its last use
 
-    def __missing__(self, piece: str) -> bytes:
-        found = self.older.pop(piece, None) or self.encoded(piece)
-        if len(piece) <= 64:
-            self[piece] = found
+    def __missing__(self, step: int) -> int:
+        found = self[step] = self.transducer.step(step & ~0xFF, step & 0xFF)
         return found
 
-    def encoded(self, piece: str) -> bytes:
-        return self.transducer.whole(piece)
-
-
-class _Spaced(_Pieces):
-    """Encoded words with the blank before them, which always begins a piece."""
-
-    def encoded(self, word: str) -> bytes:
-        first, *rest = self.transducer.pieces.findall(" " + word)
-        if not rest:
-            return self.transducer.whole(first)
-        return b"".join([self[first[1:]], *map(self.transducer.known.__getitem__, rest)])
-
 
 def decoded(tokens: dict[int, bytes], ids: np.ndarray) -> Iterator[str]:
     """Text of ``ids`` in parts. A character whose bytes lie in several tokens comes with the last of them."""
@@ -239,15 +294,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, start, found, size = batch.column("text"), 0, [np.empty(0, np.int32)], 0
-            for row in range(len(batch)):
-                found.append(transducer.value.encode(texts[row].as_py() or ""))
-                size += len(found[-1])
-                if size >= TOKENS_AT_ONCE or row == len(batch) - 1:
-                    ends = pa.array(np.cumsum([len(x) for x in found]), pa.int32())
-                    tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, row + 1 - start), tokens], ["doc_id", "tokens"])
-                    start, found, size = row + 1, found[:1], 0
+            texts = batch.column("text").fill_null("")
+            for run in _runs(pc.binary_length(texts).to_numpy(), TOGETHER):
+                tokens = transducer.value.encode_all(texts[run].to_pylist())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[run], tokens], ["doc_id", "tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(apply, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, tokens array<int>")
 

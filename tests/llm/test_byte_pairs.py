@@ -1,5 +1,8 @@
 import hashlib
+import itertools
 import os
+import sys
+import weakref
 
 import numpy as np
 import tiktoken
@@ -22,6 +25,33 @@ def test_tokens_equal_those_of_the_tokenizer_library(text):
     assert TRANSDUCER.encode(text).tolist() == KNOWN.encode_ordinary(text)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.text("abehinorst' \n.ü", max_size=60)))
+def test_texts_encoded_together_do_not_touch(texts):
+    assert TRANSDUCER.encode_all(texts).to_pylist() == [KNOWN.encode_ordinary(text) for text in texts]
+
+
+def test_different_words_are_encoded_side_by_side():
+    """The number of calls grows with the states, not with the words."""
+    words, calls = ["".join(word) for word in itertools.product("ab", repeat=13)], []
+    text, transducer = " ".join(words), Transducer(RANKS)
+    before = sys.getprofile()
+    sys.setprofile(lambda frame, event, arg: calls.append(frame.f_code.co_name) if event == "call" else None)
+    try:
+        ids = transducer.encode(text)
+    finally:
+        sys.setprofile(before)
+    assert ids.tolist() == KNOWN.encode_ordinary(text) and len(calls) < len(words)
+
+
+def test_an_unused_transducer_is_freed_at_once():
+    transducer = Transducer({bytes([b]): b for b in range(256)})
+    transducer.encode("some words")
+    left = weakref.ref(transducer)
+    del transducer
+    assert left() is None
+
+
 def test_tokens_equal_the_definition_for_a_small_vocabulary():
     """With few merges, ties and repeated pairs decide more often."""
     ranks = {bytes([b]): b for b in range(256)}
